@@ -17,3 +17,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_closures() -> None:
+    """Pickle this package's functions by value when Spark ships them to workers.
+
+    Pandas UDFs defined here then run on executors where the package is not
+    installed; nothing changes when it is.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_closures()

@@ -52,10 +52,16 @@ def gram_stats(examples: DataFrame, slots: str, measures: list[str], label: str,
 
     s = F.col(slots)
     parts = [F.flatten(F.transform(s, lambda a: F.transform(s, lambda b: entry(a, b, F.col("n")))))]
+    def slot_with_measure(i: int, slot_first: bool):
+        col_i, total = F.lit(cat_width + i), F.col(f"s{i}")
+        if slot_first:
+            return F.transform(s, lambda a: entry(a, col_i, total))
+        return F.transform(s, lambda a: entry(col_i, a, total))
+
     for i in range(m):
         col_i = F.lit(cat_width + i)
-        parts.append(F.transform(s, lambda a, i=i, col_i=col_i: entry(a, col_i, F.col(f"s{i}"))))
-        parts.append(F.transform(s, lambda a, i=i, col_i=col_i: entry(col_i, a, F.col(f"s{i}"))))
+        parts.append(slot_with_measure(i, True))
+        parts.append(slot_with_measure(i, False))
         for j in range(i, m):
             col_j = F.lit(cat_width + j)
             parts.append(F.array(entry(col_i, col_j, F.col(f"s{i}_{j}"))))

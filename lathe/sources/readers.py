@@ -13,12 +13,24 @@ from pyspark.sql import types as T
 from lathe.session import table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    Large inputs arrive as many files or row groups and are left alone; a
+    small single-file input would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the Parquet table ``<data_dir>/<name>.parquet``, with a declared schema if given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return spread(reader.parquet(table_path(data_dir, name)))
 
 
 def read_text(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
