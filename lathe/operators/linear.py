@@ -67,6 +67,9 @@ def moments(df: DataFrame, features: list[str], label: str, group_cols: list[str
     return df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
 
 
+_CONSTANT_RTOL = 1e-9
+
+
 def solve_elastic_net(
     stats: dict,
     p: int,
@@ -87,7 +90,12 @@ def solve_elastic_net(
         for k in range(j, p):
             cov[j, k] = cov[k, j] = float(stats[f"cxx_{j}_{k}"] or 0.0)
     cxy = np.array([float(stats[f"cxy_{j}"] or 0.0) for j in range(p)])
-    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    var = np.clip(np.diag(cov), 0.0, None)
+    # Rounding leaves a tiny variance on a constant column; treat it as zero.
+    var[var <= (_CONSTANT_RTOL * np.maximum(np.abs(mean), 1e-12)) ** 2] = 0.0
+    if var_y <= (_CONSTANT_RTOL * max(abs(mean_y), 1e-12)) ** 2:
+        var_y = 0.0
+    sd = np.sqrt(var)
     w = np.zeros(p)
     sd_y = np.sqrt(var_y)
     if sd_y == 0.0:

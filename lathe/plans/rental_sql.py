@@ -59,7 +59,7 @@ current AS (
   SELECT """
     + _RECORD
     + """ FROM classified WHERE reason IS NULL
-  QUALIFY row_number() OVER (PARTITION BY system_id, instant ORDER BY delivered_at DESC, line DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY system_id, instant ORDER BY delivered_at DESC, line DESC, station_id DESC NULLS LAST) = 1)
 """
 )
 

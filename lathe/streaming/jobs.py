@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from lathe.operators import kmeans as KM
 from lathe.operators import ratings as RT
@@ -134,7 +134,14 @@ def demand_scores(spark: SparkSession, out_dir: str) -> DataFrame | None:
 # ------------------------------------------------------- bankruptcy scores
 
 
-BANKRUPTCY_SCHEMA = StructType.fromDDL("line_no bigint, real_result double, probability double, predict_result double")
+BANKRUPTCY_SCHEMA = StructType(
+    [
+        StructField("line_no", LongType()),
+        StructField("real_result", DoubleType()),
+        StructField("probability", DoubleType()),
+        StructField("predict_result", DoubleType()),
+    ]
+)
 
 
 def bankruptcy_score_handler(weights: np.ndarray, out_dir: str) -> Callable[[DataFrame, int], None]:
@@ -158,7 +165,9 @@ def bankruptcy_score_handler(weights: np.ndarray, out_dir: str) -> Callable[[Dat
 # --------------------------------------------------------- probe assignment
 
 
-ASSIGNMENT_SCHEMA = StructType.fromDDL("probe_id bigint, cluster int, dist double")
+ASSIGNMENT_SCHEMA = StructType(
+    [StructField("probe_id", LongType()), StructField("cluster", IntegerType()), StructField("dist", DoubleType())]
+)
 
 
 def probe_assign_handler(centers: np.ndarray, out_dir: str) -> Callable[[DataFrame, int], None]:
