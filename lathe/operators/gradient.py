@@ -67,22 +67,26 @@ def gram_stats(examples: DataFrame, slots: str, measures: list[str], label: str,
             parts.append(F.array(entry(col_i, col_j, F.col(f"s{i}_{j}"))))
             if j != i:
                 parts.append(F.array(entry(col_j, col_i, F.col(f"s{i}_{j}"))))
-    # X'y entries use j = -1.
+    # X'y entries use j = -1; n and y'y use i = -1 and i = -2.
     parts.append(F.transform(s, lambda a: entry(a, F.lit(-1), F.col("sy"))))
     for i in range(m):
         parts.append(F.array(entry(F.lit(cat_width + i), F.lit(-1), F.col(f"sy{i}"))))
+    parts.append(F.array(entry(F.lit(-1), F.lit(-1), F.col("n")), entry(F.lit(-2), F.lit(-2), F.col("syy"))))
     entries = compressed.select(F.inline(F.concat(*parts))).groupBy("i", "j").agg(F.sum("v").alias("v"))
-    totals = compressed.agg(F.sum("n").alias("n"), F.sum("syy").alias("syy")).first()
 
     gram = np.zeros((width, width))
     xty = np.zeros(width)
-    for r in entries.collect():  # at most width * (width + 1) rows
-        if r["j"] < 0:
+    n, yty = 0, 0.0
+    for r in entries.collect():  # at most width * (width + 1) + 2 rows
+        if r["i"] == -1:
+            n = int(r["v"])
+        elif r["i"] == -2:
+            yty = float(r["v"])
+        elif r["j"] < 0:
             xty[r["i"]] = r["v"]
         else:
             gram[r["i"], r["j"]] = r["v"]
-    n = int(totals["n"] or 0)
-    return GramStats(gram, xty, float(totals["syy"] or 0.0), n)
+    return GramStats(gram, xty, yty, n)
 
 
 @dataclass

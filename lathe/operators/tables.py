@@ -83,3 +83,15 @@ def merge_into(
     snap = f"{path}/snapshot={nxt:08d}"
     resolve(combined).write.mode("overwrite").parquet(snap)
     return snap
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back.
+
+    Jobs that make several passes over a derived table (a dictionary pass,
+    then a fit, then scoring) read it from this columnar copy instead of
+    recomputing it from the raw input each time; it also cuts the lineage, so
+    a lost executor re-reads the table rather than re-running the whole plan.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

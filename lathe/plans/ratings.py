@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from lathe.functions.text import split_literal
 from lathe.operators import ratings as RT
+from lathe.operators.evaluation import classification_summary
 from lathe.operators.logistic import fit_logistic, margin, predicted_class
 from lathe.operators.split import keyed_split
 from lathe.operators.tables import write_table
@@ -89,3 +90,9 @@ def bankruptcy_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("label").alias("real_result"),
         predicted_class(margin(RT.FEATURES, weights)).alias("predict_result"),
     )
+
+
+def bankruptcy_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 of the bankruptcy model on its held-out side."""
+    scored = bankruptcy_logistic_job(spark, data_dir).where(F.col("side") == "test")
+    return classification_summary(scored, "real_result", "predict_result")

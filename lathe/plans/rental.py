@@ -30,7 +30,7 @@ from lathe.operators.onehot import (
     slots_column,
 )
 from lathe.operators.split import keyed_split, unit_hash
-from lathe.operators.tables import merge_into, write_table
+from lathe.operators.tables import materialize, merge_into, write_table
 from lathe.session import fresh_dir
 from lathe.sources.readers import read_table
 
@@ -52,6 +52,11 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.current_records(raw_lines(spark, data_dir))
 
 
+def stored_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current records written once as a table, for jobs that read them several times."""
+    return materialize(spark, current(spark, data_dir), fresh_dir(spark, "rental-current-records"))
+
+
 def write_classified(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse once and write typed records and quarantined lines as one table.
 
@@ -80,6 +85,16 @@ def rental_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rejected_lines(R.classify_lines(raw_lines(spark, data_dir)))
 
 
+def rental_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines per (system_id, reason) with first and last delivery time."""
+    bad = R.rejected_lines(R.classify_lines(raw_lines(spark, data_dir)))
+    return bad.groupBy("system_id", "reason").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("delivered_at").alias("first_delivered_at"),
+        F.max("delivered_at").alias("last_delivered_at"),
+    )
+
+
 def merge_current(spark: SparkSession, data_dir: str, target: str, work_dir: str) -> DataFrame:
     """Merge all deliveries into the current-record target at ``target``.
 
@@ -136,13 +151,13 @@ def _layout(cur: DataFrame):
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot slot positions of the eight category blocks per current record."""
-    cur = current(spark, data_dir)
+    cur = stored_current(spark, data_dir)
     return one_hot_slots(cur, _layout(cur), R.KEY)
 
 
 def mixed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled examples: one-hot blocks then the four unscaled weather measures."""
-    cur = current(spark, data_dir)
+    cur = stored_current(spark, data_dir)
     return mixed_features_of(cur, _layout(cur), R.MEASURES, R.KEY, "cnt")
 
 
@@ -165,7 +180,7 @@ def assemble_rental_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _descent(spark: SparkSession, data_dir: str, iterations: int = 20, step: float = 0.5):
-    cur = current(spark, data_dir)
+    cur = stored_current(spark, data_dir)
     layout = _layout(cur)
     examples = cur.select(*R.KEY, *R.MEASURES, "cnt", slots_column(layout).alias("slots")).withColumn(
         "y", F.col("cnt").cast("double")
@@ -210,7 +225,7 @@ def elastic_net_model(examples: DataFrame):
 
 def demand_elastic_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic net fitted on all records, scoring a seeded ~30 % sample of them."""
-    examples = _examples(spark, data_dir)
+    examples = stored_current(spark, data_dir).withColumn("y", F.col("cnt").cast("double"))
     model = elastic_net_model(examples)
     sample = examples.where(unit_hash(SAMPLE_SEED, R.KEY, salt="sample:") < F.lit(0.3))
     return sample.select(*R.KEY, F.col("y").alias("cnt"), model.predict().alias("prediction"))
@@ -231,7 +246,7 @@ def score_all(examples: DataFrame, model) -> DataFrame:
 
 def elastic_net_score_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current record scored by the demand model; written as a score table."""
-    examples = _examples(spark, data_dir)
+    examples = stored_current(spark, data_dir).withColumn("y", F.col("cnt").cast("double"))
     out = fresh_dir(spark, "rental-scores")
     write_table(score_all(examples, elastic_net_model(examples)), out)
     return spark.read.parquet(out)

@@ -71,6 +71,14 @@ REJECTED_LINES_SQL = (
 
 CURRENT_HOURS_SQL = _CURRENT + "SELECT * FROM current"
 
+REJECT_SUMMARY_SQL = (
+    "WITH"
+    + _TOKENS
+    + """SELECT system_id, reason, count(*) AS n, min(delivered_at) AS first_delivered_at,
+  max(delivered_at) AS last_delivered_at
+FROM classified WHERE reason IS NOT NULL GROUP BY system_id, reason"""
+)
+
 COUNT_MISMATCH_SQL = (
     _CURRENT
     + """SELECT system_id, instant, casual, registered, cnt, cnt - casual - registered AS diff

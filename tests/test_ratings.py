@@ -91,3 +91,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_jobs_match_reference_sql(spark, odd, job, sql):
     assert as_multiset(job(spark, odd).collect()) == as_multiset(duck(odd).execute(sql).fetchall())
+
+
+def test_holdout_metrics_score_the_test_side(spark, sf01):
+    job = P.bankruptcy_logistic_job(spark, sf01).where("side = 'test'").collect()
+    m = P.bankruptcy_holdout_metrics(spark, sf01).first()
+    assert m["n"] == len(job)
+    assert m["accuracy"] == sum(r["real_result"] == r["predict_result"] for r in job) / len(job)
+    assert 0.0 <= m["weighted_f1"] <= 1.0

@@ -101,6 +101,7 @@ CASES = [
     (P.rental_rejected_lines, SQL.REJECTED_LINES_SQL),
     (P.rental_current_hours, SQL.CURRENT_HOURS_SQL),
     (P.rental_count_mismatch, SQL.COUNT_MISMATCH_SQL),
+    (P.rental_reject_summary, SQL.REJECT_SUMMARY_SQL),
     (P.preview_rows, SQL.PREVIEW_ROWS_SQL),
     (P.distinct_category_values, SQL.DISTINCT_CATEGORY_VALUES_SQL),
     (P.category_dictionary, SQL.CATEGORY_DICTIONARY_SQL),
