@@ -60,9 +60,9 @@ def frequency_index(df: DataFrame, columns: list[str], name_col: str = "col") ->
     return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("double"))
 
 
-def small_side(dictionary: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
-    """Broadcast hint for a dictionary whose row count is checked to be under ``limit``."""
-    return F.broadcast(dictionary) if dictionary.count() <= limit else dictionary
+def is_small(dictionary: DataFrame, limit: int = BROADCAST_LIMIT) -> bool:
+    """True when the dictionary has at most ``limit`` rows (counted, not guessed)."""
+    return dictionary.limit(limit + 1).count() <= limit
 
 
 def apply_index(
@@ -71,16 +71,23 @@ def apply_index(
     column: str,
     out_col: str,
     name_col: str = "col",
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Append ``out_col`` = the dictionary index of ``column``; null stays null.
 
     A value missing from the dictionary also gets null, so fit the dictionary
-    on the same rows (or a superset) when every value must be indexed.
+    on the same rows (or a superset) when every value must be indexed. The
+    lookup side is broadcast when ``broadcast`` is true, or, when it is None,
+    after a count shows it is under ``BROADCAST_LIMIT`` rows. Broadcasting
+    also keeps a very frequent value from landing whole in one join task.
     """
     lookup = dictionary.where(F.col(name_col) == column).select(
         F.col("value").alias(f"_{out_col}_value"), F.col("idx").alias(out_col)
     )
-    lookup = small_side(lookup)
+    if broadcast is None:
+        broadcast = is_small(lookup)
+    if broadcast:
+        lookup = F.broadcast(lookup)
     return df.join(lookup, df[column] == lookup[f"_{out_col}_value"], "left").drop(f"_{out_col}_value")
 
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.operators.dictionary import apply_index, frequency_index, melt_values
+from lathe.operators.dictionary import apply_index, frequency_index, is_small, melt_values
+from lathe.operators.tables import materialize
+from lathe.session import fresh_dir
 from lathe.sources.readers import read_table, string_schema
 
 TABLE = "category_rows"
@@ -31,11 +33,17 @@ def frequency_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Fit frequency indices of ``columns`` on ``df`` and append ``<col>_idx``."""
-    dictionary = frequency_index(df, columns, "col")
+    """Fit frequency indices of ``columns`` on ``df`` and append ``<col>_idx``.
+
+    The dictionary is computed once, written under the checkpoint folder and
+    read back for the size check and every lookup join.
+    """
+    spark = df.sparkSession
+    dictionary = materialize(spark, frequency_index(df, columns, "col"), fresh_dir(spark, "frequency-index"))
+    small = is_small(dictionary)
     out = df
     for c in columns:
-        out = apply_index(out, dictionary, c, f"{c}_idx", "col")
+        out = apply_index(out, dictionary, c, f"{c}_idx", "col", broadcast=small)
     return out
 
 

@@ -10,10 +10,16 @@ Exactly-once results come from idempotent batch writes:
 * appended outputs (scores, assignments, quarantine) are written to a folder
   named after the batch id with overwrite, so a batch replayed after a crash
   replaces its own earlier, partial output;
-* upserts merge the batch into a keyed target with the "latest delivery wins"
-  rule, a max per key, which gives the same table when a batch is applied
-  twice and does not depend on the order in which lines arrive. Late lines are
-  therefore applied whenever they come; nothing is dropped for lateness.
+* upserts follow the "latest delivery wins" rule, a max per key, which gives
+  the same table when a batch is applied twice and does not depend on the
+  order in which lines arrive; late lines are applied whenever they come and
+  nothing is dropped for lateness.
+
+An upserted table is kept as a change log plus a base snapshot (see
+:class:`UpsertTable`): a micro-batch writes only its own rows, reading merges
+the base with the newer changes, and every ``compact_every`` batches the log
+is folded into a new base. A batch therefore costs work in proportion to its
+own size, not to the size of the table.
 """
 
 from __future__ import annotations
@@ -32,7 +38,7 @@ from lathe.operators import rental as R
 from lathe.operators.linear import LinearModel
 from lathe.operators.logistic import margin, predicted_class, probability
 from lathe.operators.points import COORDS, classify_points, good_points, rejected_points
-from lathe.operators.tables import list_dirs, merge_into, read_target
+from lathe.operators.tables import list_dirs, path_exists
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
@@ -74,17 +80,74 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 
+# ------------------------------------------------------------ upsert table
+
+
+class UpsertTable:
+    """A keyed table fed by micro-batches: ``<path>/changes`` plus ``<path>/base``.
+
+    ``resolve`` reduces rows to one per key (a max per key); it must be
+    idempotent and order-independent. ``changes/batch=<id>`` holds each
+    batch's resolved rows; ``base/upto=<id>`` holds the resolved table of all
+    batches up to ``id``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame], compact_every: int = 16):
+        self.spark, self.path, self.resolve, self.compact_every = spark, path, resolve, compact_every
+
+    def _bases(self) -> list[int]:
+        out = []
+        for name in list_dirs(self.spark, f"{self.path}/base"):
+            if name.startswith("upto=") and path_exists(self.spark, f"{self.path}/base/{name}/_SUCCESS"):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        self.resolve(rows).write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id:010d}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def read(self) -> DataFrame | None:
+        """The current table: base merged with the changes written after it."""
+        bases = self._bases()
+        parts = []
+        upto = -1
+        if bases:
+            upto = bases[-1]
+            parts.append(self.spark.read.parquet(f"{self.path}/base/upto={upto:010d}"))
+        if list_dirs(self.spark, f"{self.path}/changes"):
+            changes = self.spark.read.parquet(f"{self.path}/changes").where(F.col("batch") > upto).drop("batch")
+            parts.append(changes)
+        if not parts:
+            return None
+        combined = parts[0]
+        for extra in parts[1:]:
+            combined = combined.unionByName(extra)
+        return self.resolve(combined) if len(parts) > 1 or not bases else combined
+
+    def compact(self, upto: int) -> None:
+        """Fold every change up to batch ``upto`` into a new base snapshot."""
+        current = self.read()
+        if current is not None:
+            current.write.mode("overwrite").parquet(f"{self.path}/base/upto={upto:010d}")
+
+
 # ----------------------------------------------------------- rental ingest
 
 
+def rental_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{out_dir}/current", R.latest_versions)
+
+
 def rental_ingest_handler(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
     """Quarantine bad lines and upsert good ones into ``<out_dir>/current``."""
+    table = rental_table(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = R.classify_lines(batch).persist()
         try:
             _append(R.rejected_lines(classified), f"{out_dir}/quarantine", batch_id)
-            merge_into(spark, f"{out_dir}/current", R.latest_versions(R.good_records(classified)), R.latest_versions)
+            table.upsert(R.good_records(classified), batch_id)
         finally:
             classified.unpersist()
 
@@ -93,8 +156,8 @@ def rental_ingest_handler(spark: SparkSession, out_dir: str) -> Callable[[DataFr
 
 def current_from_stream(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The upserted current-record table (contract columns), if any batch ran."""
-    target = read_target(spark, f"{out_dir}/current")
-    return None if target is None else target.select(*R.RECORD_COLUMNS)
+    current = rental_table(spark, out_dir).read()
+    return None if current is None else current.select(*R.RECORD_COLUMNS)
 
 
 # ------------------------------------------------------------ demand scores
@@ -103,12 +166,18 @@ def current_from_stream(spark: SparkSession, out_dir: str) -> DataFrame | None:
 SCORE_COLUMNS = ["system_id", "instant", "cnt", "prediction", "residual"]
 
 
+def _latest_score(df: DataFrame) -> DataFrame:
+    version = F.struct("delivered_at", "line", *SCORE_COLUMNS[2:])
+    return df.groupBy(*R.KEY).agg(F.max(version).alias("_v")).select(*R.KEY, "_v.*")
+
+
+def score_table(spark: SparkSession, out_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{out_dir}/scores", _latest_score)
+
+
 def demand_score_handler(spark: SparkSession, model: LinearModel, out_dir: str) -> Callable[[DataFrame, int], None]:
     """Score good lines and upsert the scores, latest delivery winning."""
-
-    def resolve(df: DataFrame) -> DataFrame:
-        version = F.struct("delivered_at", "line", *SCORE_COLUMNS[2:])
-        return df.groupBy(*R.KEY).agg(F.max(version).alias("_v")).select(*R.KEY, "_v.*")
+    table = score_table(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = R.classify_lines(batch).persist()
@@ -119,7 +188,7 @@ def demand_score_handler(spark: SparkSession, model: LinearModel, out_dir: str)
             scored = good.select(
                 *R.KEY, "delivered_at", "line", "cnt", pred.alias("prediction"), (F.col("cnt") - pred).alias("residual")
             )
-            merge_into(spark, f"{out_dir}/scores", resolve(scored), resolve)
+            table.upsert(scored, batch_id)
         finally:
             classified.unpersist()
 
@@ -127,8 +196,8 @@ def demand_score_handler(spark: SparkSession, model: LinearModel, out_dir: str)
 
 
 def demand_scores(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    target = read_target(spark, f"{out_dir}/scores")
-    return None if target is None else target.select(*SCORE_COLUMNS)
+    current = score_table(spark, out_dir).read()
+    return None if current is None else current.select(*SCORE_COLUMNS)
 
 
 # ------------------------------------------------------- bankruptcy scores

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lathe.operators import rental as R
 from lathe.operators import ratings as RT
 from lathe.operators.logistic import margin, predicted_class
-from lathe.operators.tables import read_target
 from lathe.session import fresh_dir
 from lathe.streaming import jobs as S
 from tests.conftest import as_multiset
@@ -58,9 +57,9 @@ def test_replayed_batch_changes_nothing(spark):
     handler = S.rental_ingest_handler(spark, out)
     batch = spark.createDataFrame(made_up_deliveries()[0], R.RAW_SCHEMA)
     handler(batch, 0)
-    first = as_multiset(read_target(spark, f"{out}/current").collect())
+    first = as_multiset(S.rental_table(spark, out).read().collect())
     handler(batch, 0)
-    assert as_multiset(read_target(spark, f"{out}/current").collect()) == first
+    assert as_multiset(S.rental_table(spark, out).read().collect()) == first
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
 
 
@@ -81,3 +80,19 @@ def test_bankruptcy_stream_equals_batch_scores(spark):
         (r["line_no"], r["label"], r["p"]) for r in want.collect()
     )
     assert S.read_batches(spark, f"{out}/quarantine", RT.rejected(spark.createDataFrame([], schema)).schema).count() == 2
+
+
+def test_compaction_keeps_the_same_table(spark):
+    out = fresh_dir(spark, "compact")
+    table = S.UpsertTable(spark, f"{out}/t", R.latest_versions, compact_every=2)
+    batches = made_up_deliveries()
+    for i, b in enumerate(batches):
+        good = R.good_records(R.classify_lines(spark.createDataFrame(b, R.RAW_SCHEMA)))
+        table.upsert(good, i)
+    assert table._bases() == [1, 3]
+    everything = spark.createDataFrame([r for b in batches for r in b], R.RAW_SCHEMA)
+    want = as_multiset(R.current_records(everything).collect())
+    assert as_multiset(table.read().select(*R.RECORD_COLUMNS).collect()) == want
+    good = R.good_records(R.classify_lines(spark.createDataFrame(batches[0], R.RAW_SCHEMA)))
+    table.upsert(good, 4)  # an old delivery arriving again after compaction
+    assert as_multiset(table.read().select(*R.RECORD_COLUMNS).collect()) == want
