@@ -39,9 +39,31 @@ def classification_summary(df: DataFrame, label: str = "label", prediction: str
     ).select("n", "accuracy", (F.col("_wsum") / F.col("n")).alias("weighted_f1"))
 
 
+def f1_from_counts(pairs: list[tuple[float, float, int]]) -> tuple[int, float, float]:
+    """(n, accuracy, weighted F1) from (label, prediction, count) triples."""
+    n = sum(c for _, _, c in pairs)
+    if n == 0:
+        return 0, 0.0, 0.0
+    support: dict[float, int] = {}
+    predicted: dict[float, int] = {}
+    hits: dict[float, int] = {}
+    for label, pred, c in pairs:
+        support[label] = support.get(label, 0) + c
+        predicted[pred] = predicted.get(pred, 0) + c
+        if label == pred:
+            hits[label] = hits.get(label, 0) + c
+    f1 = sum((n_c / n) * 2.0 * hits.get(c, 0) / (n_c + predicted.get(c, 0)) for c, n_c in support.items())
+    return n, sum(hits.values()) / n, f1
+
+
+def confusion_list(df: DataFrame, label: str = "label", prediction: str = "prediction") -> list[tuple[float, float, int]]:
+    """The confusion counts on the driver: one row per (label, prediction) pair that occurs."""
+    return [(r["label"], r["prediction"], int(r["n"])) for r in confusion_counts(df, label, prediction).collect()]
+
+
 def weighted_f1_value(df: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
-    row = classification_summary(df, label, prediction).first()
-    return float(row["weighted_f1"]) if row and row["weighted_f1"] is not None else 0.0
+    """Weighted F1 from a single aggregation (classes squared rows reach the driver)."""
+    return f1_from_counts(confusion_list(df, label, prediction))[2]
 
 
 def majority_baseline(df: DataFrame, label: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.operators.evaluation import weighted_f1_value
+from lathe.operators.evaluation import confusion_list, f1_from_counts, weighted_f1_value
 from lathe.operators.tables import path_exists
 
 
@@ -55,6 +55,20 @@ def default_grid(base: ForestParams = BASELINE) -> list[ForestParams]:
     ]
 
 
+# Rows per partition of a cached training set. Tree learners run one job per
+# level; with few rows per partition the task overhead dominates, so a small
+# training set is packed into fewer partitions and concurrent fits each use a
+# core, while a large one keeps one partition per this many rows.
+TRAIN_ROWS_PER_PARTITION = 200_000
+
+
+def sized_for_training(df: DataFrame, rows_per_partition: int = TRAIN_ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` coalesced to about one partition per ``rows_per_partition`` rows."""
+    n = df.count()
+    wanted = max(1, -(-n // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def label_index(df: DataFrame, column: str) -> DataFrame:
     """(value, n, label): label 0.0 for the most frequent value, ties by ascending value."""
     counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
@@ -121,15 +135,19 @@ class FoldResult:
     f1: float
 
 
-def cross_validate(df: DataFrame, fold_col: str, k: int, p: ForestParams, parallelism: int = 4) -> list[FoldResult]:
-    """Fit on k-1 folds and score the held-out fold, for every fold."""
+def cross_validate(df: DataFrame, fold_col: str, k: int, p: ForestParams, parallelism: int = 8) -> list[FoldResult]:
+    """Fit on k-1 folds and score the held-out fold, for every fold.
+
+    Each fold costs the forest fit plus one aggregation of confusion counts;
+    fold sizes come from those counts and one count of all rows.
+    """
+    total = df.count()
 
     def one(fold: int) -> FoldResult:
-        train = df.where(F.col(fold_col) != fold)
-        valid = df.where(F.col(fold_col) == fold)
-        model = fit(train, p)
-        f1 = score(model, valid)
-        return FoldResult(fold, train.count(), valid.count(), f1)
+        model = fit(df.where(F.col(fold_col) != fold), p)
+        pairs = confusion_list(predict(model, df.where(F.col(fold_col) == fold)), "label", "prediction")
+        n_validate, _, f1 = f1_from_counts(pairs)
+        return FoldResult(fold, total - n_validate, n_validate, f1)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(one, range(k)))

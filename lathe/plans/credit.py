@@ -140,7 +140,7 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-fold cross-validated weighted F1 of the baseline forest on the train side."""
-    train = examples(spark, data_dir).where(F.col("side") == "train").cache()
+    train = RF.sized_for_training(examples(spark, data_dir).where(F.col("side") == "train")).cache()
     try:
         folds = RF.cross_validate(train, "fold", FOLDS, RF.BASELINE)
     finally:
@@ -165,7 +165,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     Finished candidates are saved under the checkpoint folder, so a restarted
     search skips them.
     """
-    train = examples(spark, data_dir).where(F.col("side") == "train").cache()
+    train = RF.sized_for_training(examples(spark, data_dir).where(F.col("side") == "train")).cache()
     try:
         results = _search(spark, data_dir, train)
     finally:
@@ -180,7 +180,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline and grid-tuned forests scored by weighted F1 on one held-out side."""
     ex = examples(spark, data_dir)
-    train = ex.where(F.col("side") == "train").cache()
+    train = RF.sized_for_training(ex.where(F.col("side") == "train")).cache()
     test = ex.where(F.col("side") == "test")
     try:
         baseline = RF.score(RF.fit(train, RF.BASELINE), test)
