@@ -215,7 +215,7 @@ def gd_regression_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ elastic net
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(spark, data_dir).withColumn("y", F.col("cnt").cast("double"))
 
 
@@ -233,7 +233,7 @@ def demand_elastic_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and the twelve coefficients of the demand model."""
-    model = elastic_net_model(_examples(spark, data_dir))
+    model = elastic_net_model(demand_examples(spark, data_dir))
     return spark.createDataFrame(model.terms(), "term string, coefficient double")
 
 
@@ -254,7 +254,7 @@ def elastic_net_score_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on a keyed 70 % side, report rmse, mae and r2 on the 30 % side."""
-    sided = keyed_split(_examples(spark, data_dir), R.KEY, SPLIT_SEED)
+    sided = keyed_split(demand_examples(spark, data_dir), R.KEY, SPLIT_SEED)
     out = fresh_dir(spark, "rental-split")
     write_table(sided, out)  # each example's side is kept with it
     sided = spark.read.parquet(out)
@@ -277,7 +277,7 @@ def demand_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the demand model for a range of penalty strengths."""
-    fits = fit_elastic_net_path(_examples(spark, data_dir), R.NUMERIC_FEATURES, "y", PATH_REG_PARAMS, ELASTIC_NET_PARAM)
+    fits = fit_elastic_net_path(demand_examples(spark, data_dir), R.NUMERIC_FEATURES, "y", PATH_REG_PARAMS, ELASTIC_NET_PARAM)
     rows = [(float(reg), term, value) for reg, model in fits for term, value in model.terms()]
     return spark.createDataFrame(rows, "reg_param double, term string, coefficient double")
 
@@ -285,5 +285,5 @@ def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_system_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """One elastic-net demand model per rental system."""
     return fit_elastic_net_by_group(
-        _examples(spark, data_dir), ["system_id"], R.NUMERIC_FEATURES, "y", REG_PARAM, ELASTIC_NET_PARAM
+        demand_examples(spark, data_dir), ["system_id"], R.NUMERIC_FEATURES, "y", REG_PARAM, ELASTIC_NET_PARAM
     )

@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         # Local sessions only: no shared folder was configured.
         root = tempfile.mkdtemp(prefix="lathe-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
