@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.operators.dictionary import apply_index, frequency_index, is_small, melt_values
-from lathe.operators.tables import materialize
+from lathe.operators.tables import materialize, write_table
 from lathe.session import fresh_dir
 from lathe.sources.readers import read_table, string_schema
 
@@ -53,7 +53,12 @@ def index_first_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """c1, c2, c3 with frequency indices of c1 and c2 appended."""
+    """c1, c2, c3 with frequency indices of c1 and c2 appended.
+
+    The one-stage result (c1 indexed only) is written as a table first; both
+    stages fit their indices on the whole table before indexing any row.
+    """
+    write_table(index_first_column(spark, data_dir), fresh_dir(spark, "index-one-stage"))
     return index_columns(rows(spark, data_dir), INDEXED).select(*COLUMNS, "c1_idx", "c2_idx")
 
 

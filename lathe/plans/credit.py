@@ -118,18 +118,26 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return RF.assemble(sided, C.FEATURES)
 
 
+def fit_baseline(ex: DataFrame):
+    """The baseline forest fitted on the train side (cached only while fitting)."""
+    train = ex.where(F.col("side") == "train").cache()
+    try:
+        return RF.fit(train, RF.BASELINE)
+    finally:
+        train.unpersist()
+
+
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline forest fitted on the train side, applied to the test side."""
     ex = examples(spark, data_dir)
-    model = RF.fit(ex.where(F.col("side") == "train"), RF.BASELINE)
+    model = fit_baseline(ex)
     scored = RF.predict(model, ex.where(F.col("side") == "test"))
     return scored.select(C.REF, C.LABEL, "label", "probability_0", "probability_1", "prediction")
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline forest's trees: size, depth, weight and split structure."""
-    ex = examples(spark, data_dir)
-    model = RF.fit(ex.where(F.col("side") == "train"), RF.BASELINE)
+    model = fit_baseline(examples(spark, data_dir))
     weights = list(model.treeWeights)
     rows = [
         (i, int(t.numNodes), int(t.depth), float(weights[i]), t.toDebugString)
@@ -163,14 +171,16 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 10-fold weighted F1 of the 16 grid settings; the winner is marked.
 
     Finished candidates are saved under the checkpoint folder, so a restarted
-    search skips them.
+    search skips them; the winner is refitted on the whole train side and the
+    model saved next to them.
     """
     train = RF.sized_for_training(examples(spark, data_dir).where(F.col("side") == "train")).cache()
     try:
         results = _search(spark, data_dir, train)
+        best = RF.best_candidate(results)
+        RF.fit(train, best).write().overwrite().save(fresh_dir(spark, "credit-best-forest"))
     finally:
         train.unpersist()
-    best = RF.best_candidate(results)
     rows = [(p.max_bins, p.num_trees, p.max_depth, p.impurity, s, p == best) for p, s in results]
     return spark.createDataFrame(
         rows, "max_bins int, num_trees int, max_depth int, impurity string, avg_f1 double, is_best boolean"

@@ -52,9 +52,20 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.current_records(raw_lines(spark, data_dir))
 
 
-def stored_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current records written once as a table, for jobs that read them several times."""
-    return materialize(spark, current(spark, data_dir), fresh_dir(spark, "rental-current-records"))
+def stored_current(spark: SparkSession, data_dir: str, work_dir: str | None = None, quarantine: bool = True) -> DataFrame:
+    """Store the current records as a table, for jobs that read them several times.
+
+    With ``quarantine``, lines are parsed once into ``<work_dir>/lines`` (typed
+    and rejected rows, split by status) and merged from there; the merged
+    records go to ``<work_dir>/current``.
+    """
+    work = work_dir or fresh_dir(spark, "rental-current-records")
+    if quarantine:
+        good, _ = write_classified(spark, data_dir, work)
+        records = R.latest_versions(good).select(*R.RECORD_COLUMNS)
+    else:
+        records = current(spark, data_dir)
+    return materialize(spark, records, f"{work}/current")
 
 
 def write_classified(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -151,13 +162,13 @@ def _layout(cur: DataFrame):
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot slot positions of the eight category blocks per current record."""
-    cur = stored_current(spark, data_dir)
+    cur = stored_current(spark, data_dir, quarantine=False)
     return one_hot_slots(cur, _layout(cur), R.KEY)
 
 
 def mixed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled examples: one-hot blocks then the four unscaled weather measures."""
-    cur = stored_current(spark, data_dir)
+    cur = stored_current(spark, data_dir, quarantine=False)
     return mixed_features_of(cur, _layout(cur), R.MEASURES, R.KEY, "cnt")
 
 
@@ -180,8 +191,11 @@ def assemble_rental_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _descent(spark: SparkSession, data_dir: str, iterations: int = 20, step: float = 0.5):
-    cur = stored_current(spark, data_dir)
-    layout = _layout(cur)
+    work = fresh_dir(spark, "rental-descent")
+    cur = stored_current(spark, data_dir, work)
+    dictionary = materialize(spark, build_category_dictionary(cur, R.CATEGORICAL), f"{work}/dictionary")
+    write_table(dims_of(dictionary, len(R.MEASURES)), f"{work}/dimensions")
+    layout = block_layout(dictionary, R.CATEGORICAL)
     examples = cur.select(*R.KEY, *R.MEASURES, "cnt", slots_column(layout).alias("slots")).withColumn(
         "y", F.col("cnt").cast("double")
     )
