@@ -10,10 +10,10 @@ an intercept. A feature with ``s_j = 0`` gets ``w_j = 0``; with ``s_y = 0``
 all weights are 0 and ``b`` is the mean label.
 
 Fitting needs only the means, the feature covariances and the feature-label
-covariances. These come from one aggregation (``avg`` / ``covar_pop`` /
-``var_pop``, all merged map-side), optionally per group, so a fit reads the
-data once whatever the number of solver rounds, and a group holding a large
-share of the rows costs no more than its partial sums. The exact minimiser is
+covariances. These come from one aggregation of plain sums and sums of
+products (merged map-side), optionally per group, so a fit reads the data
+once whatever the number of solver rounds, and a group holding a large share
+of the rows costs no more than its partial sums. The exact minimiser is
 then found by cyclic coordinate descent on the standardised problem, which is
 a small dense problem (features x features). Per-group fits run that solve in
 ``applyInPandas`` over the moments table (one row per group).
@@ -49,25 +49,32 @@ class LinearModel:
 
 
 def moment_aggregates(features: list[str], label: str) -> list[Column]:
-    """Aggregates giving n, means, covariances and label variance."""
+    """Plain sums giving n, means and (co)variances: one buffer slot each.
+
+    Like Spark ML's normal-equation solver, covariances are derived from raw
+    sums of products, which aggregate several times faster than
+    ``covar_pop`` and merge map-side.
+    """
     x = [F.col(f).cast("double") for f in features]
     y = F.col(label).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean_y"), F.var_pop(y).alias("var_y")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
     for j, xj in enumerate(x):
-        aggs.append(F.avg(xj).alias(f"mean_{j}"))
-        aggs.append(F.covar_pop(xj, y).alias(f"cxy_{j}"))
+        aggs.append(F.sum(xj).alias(f"s_{j}"))
+        aggs.append(F.sum(xj * y).alias(f"sxy_{j}"))
         for k in range(j, len(x)):
-            aggs.append(F.covar_pop(xj, x[k]).alias(f"cxx_{j}_{k}"))
+            aggs.append(F.sum(xj * x[k]).alias(f"sxx_{j}_{k}"))
     return aggs
 
 
 def moments(df: DataFrame, features: list[str], label: str, group_cols: list[str] | None = None) -> DataFrame:
-    """One row of moments (per group, when ``group_cols`` is given)."""
+    """One row of sums (per group, when ``group_cols`` is given)."""
     aggs = moment_aggregates(features, label)
     return df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
 
 
-_CONSTANT_RTOL = 1e-9
+# A variance below this share of the mean square is rounding noise: the
+# column is treated as constant.
+_CONSTANT_RTOL = 1e-10
 
 
 def solve_elastic_net(
@@ -78,22 +85,23 @@ def solve_elastic_net(
     tol: float = 1e-13,
     max_sweeps: int = 1_000_000,
 ) -> tuple[float, np.ndarray]:
-    """Exact minimiser from a moments row; returns (intercept, weights)."""
+    """Exact minimiser from a row of sums; returns (intercept, weights)."""
     n = int(stats["n"] or 0)
     if n == 0:
         raise ValueError("no examples")
-    mean_y = float(stats["mean_y"])
-    var_y = max(float(stats["var_y"] or 0.0), 0.0)
-    mean = np.array([float(stats[f"mean_{j}"]) for j in range(p)])
-    cov = np.zeros((p, p))
+    mean_y = float(stats["sy"]) / n
+    sq_y = float(stats["syy"]) / n
+    mean = np.array([float(stats[f"s_{j}"]) / n for j in range(p)])
+    second = np.zeros((p, p))
     for j in range(p):
         for k in range(j, p):
-            cov[j, k] = cov[k, j] = float(stats[f"cxx_{j}_{k}"] or 0.0)
-    cxy = np.array([float(stats[f"cxy_{j}"] or 0.0) for j in range(p)])
-    var = np.clip(np.diag(cov), 0.0, None)
-    # Rounding leaves a tiny variance on a constant column; treat it as zero.
-    var[var <= (_CONSTANT_RTOL * np.maximum(np.abs(mean), 1e-12)) ** 2] = 0.0
-    if var_y <= (_CONSTANT_RTOL * max(abs(mean_y), 1e-12)) ** 2:
+            second[j, k] = second[k, j] = float(stats[f"sxx_{j}_{k}"]) / n
+    cov = second - np.outer(mean, mean)
+    cxy = np.array([float(stats[f"sxy_{j}"]) / n for j in range(p)]) - mean * mean_y
+    var = np.diag(cov).copy()
+    var[var <= _CONSTANT_RTOL * np.diag(second)] = 0.0
+    var_y = sq_y - mean_y * mean_y
+    if var_y <= _CONSTANT_RTOL * sq_y:
         var_y = 0.0
     sd = np.sqrt(var)
     w = np.zeros(p)
@@ -104,6 +112,7 @@ def solve_elastic_net(
     if active.size:
         s = sd[active]
         corr = cov[np.ix_(active, active)] / np.outer(s, s)
+        np.fill_diagonal(corr, 1.0)
         r = cxy[active] / s
         l1 = reg * alpha
         l2 = reg * (1.0 - alpha) / sd_y
@@ -112,8 +121,8 @@ def solve_elastic_net(
         for _ in range(max_sweeps):
             largest = 0.0
             for j in range(active.size):
-                rho = r[j] - corr[j] @ v + corr[j, j] * v[j]
-                new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (corr[j, j] + l2)
+                rho = r[j] - corr[j] @ v + v[j]
+                new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (1.0 + l2)
                 largest = max(largest, abs(new - v[j]))
                 v[j] = new
             if largest <= tol * scale:
