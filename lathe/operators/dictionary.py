@@ -4,7 +4,9 @@ All dictionaries are built with one aggregation over the data (partial
 aggregation first, so a very frequent value is collapsed on the map side and
 never sent whole to one task). A dictionary has one row per distinct value,
 so its size is bounded by the columns' cardinality, not by the row count.
-Numbering within a column is a window over that small table.
+Numbering within a column is a window over that small table when each
+column's dictionary is under ``SINGLE_TASK_LIMIT`` values, and a
+range-partitioned numbering with per-partition offsets beyond that.
 
 Indices are applied with a join. The dictionary side is broadcast only when a
 count shows it is below ``BROADCAST_LIMIT`` rows; otherwise a shuffle join is
@@ -13,10 +15,13 @@ planned and adaptive execution splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT = 1_000_000
+# Largest group numbered by a single window task; larger groups are numbered
+# by range partitions with per-partition offsets.
+SINGLE_TASK_LIMIT = 1_000_000
 # Largest dictionary that is brought to the driver to build literal lookups.
 DRIVER_DICTIONARY_LIMIT = 100_000
 
@@ -33,13 +38,52 @@ def distinct_values(df: DataFrame, columns: list[str], name_col: str = "field")
     return melted.where(F.col("value").isNotNull()).distinct()
 
 
+def rank_within(
+    df: DataFrame, group_col: str, order: list[Column], out_col: str, single_task_limit: int = SINGLE_TASK_LIMIT
+) -> DataFrame:
+    """Add ``out_col`` = 0, 1, ... within each group, by ``order`` (a total order).
+
+    Groups up to ``single_task_limit`` rows are numbered with one window per
+    group. Larger ones are range-partitioned on (group, order), stored once so
+    every reader sees the same partitions, numbered within each partition, and
+    shifted by the row counts of the partitions before them (a table of one
+    row per group and partition, small enough to broadcast).
+    """
+    largest = df.groupBy(group_col).count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_task_limit:
+        w = Window.partitionBy(group_col).orderBy(*order)
+        return df.withColumn(out_col, F.row_number().over(w) - 1)
+    from lathe.operators.tables import materialize
+    from lathe.session import fresh_dir
+
+    spark = df.sparkSession
+    parts = max(2, -(-df.count() // single_task_limit))
+    ranged = df.repartitionByRange(parts, F.col(group_col), *order).withColumn("_pid", F.spark_partition_id())
+    stored = materialize(spark, ranged, fresh_dir(spark, "ranked"))
+    local = stored.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(group_col, "_pid").orderBy(*order)) - 1
+    )
+    before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        stored.groupBy(group_col, "_pid")
+        .count()
+        .withColumn("_offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
+        .select(group_col, "_pid", "_offset")
+    )
+    return (
+        local.join(F.broadcast(offsets), [group_col, "_pid"])
+        .withColumn(out_col, F.col("_offset") + F.col("_local"))
+        .drop("_pid", "_local", "_offset")
+    )
+
+
 def text_order_index(values: DataFrame, name_col: str = "field") -> DataFrame:
     """Number each column's distinct values 0..k-1 in ascending text order.
 
     Text order is code-point order ('10' sorts before '2'). Adds ``idx`` (bigint).
     """
-    w = Window.partitionBy(name_col).orderBy("value")
-    return values.withColumn("idx", (F.row_number().over(w) - 1).cast("bigint"))
+    ranked = rank_within(values, name_col, [F.col("value").asc()], "idx")
+    return ranked.withColumn("idx", F.col("idx").cast("bigint"))
 
 
 def value_counts(df: DataFrame, columns: list[str], name_col: str = "col") -> DataFrame:
@@ -56,8 +100,8 @@ def frequency_index(df: DataFrame, columns: list[str], name_col: str = "col") ->
     exactly, so case, spaces and Unicode spelling make different values.
     """
     counts = value_counts(df, columns, name_col)
-    w = Window.partitionBy(name_col).orderBy(F.desc("n"), F.asc("value"))
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("double"))
+    ranked = rank_within(counts, name_col, [F.col("n").desc(), F.col("value").asc()], "idx")
+    return ranked.withColumn("idx", F.col("idx").cast("double")).select(name_col, "value", "n", "idx")
 
 
 def is_small(dictionary: DataFrame, limit: int = BROADCAST_LIMIT) -> bool:
