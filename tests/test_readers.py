@@ -9,6 +9,7 @@ import pytest
 
 def test_text_reader_keeps_inner_carriage_returns(spark):
     path = tempfile.mkdtemp(prefix="text-")
+    # Made-up lines with awkward characters.
     lines = ["a\rb", "c\r", "", "   ", "\ufeffinstant,x", "d" * 20000]
     with open(f"{path}/part-0.txt", "w", encoding="utf-8", newline="") as fh:
         fh.write("first\n" + "\n".join(lines) + "\n")

@@ -43,3 +43,30 @@ def test_number_patterns_reject_line_breaks_and_junk(spark):
     flt = {r["v"]: r["ok"] for r in df.select("v", matches(F.col("v"), FLOAT_RE).alias("ok")).collect()}
     assert flt["1.234e+00"] and flt["1e5"] and flt[".5"] and flt["-2"]
     assert not (flt["NaN"] or flt["inf"] or flt[" 1"] or flt["12\n"] or flt[""])
+
+
+def java_split(text: str, delimiter: str) -> list[str]:
+    """Plain-Python statement of the rule: cut at every delimiter, drop trailing empties."""
+    if text == "":
+        return [""]
+    parts = text.split(delimiter)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_literal_agrees_with_the_rule_on_random_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    lines: list[str] = []
+
+    @settings(max_examples=300, derandomize=True)
+    @given(st.text(alphabet=",ab \r\n\t\"", max_size=12))
+    def collect(text):
+        lines.append(text)
+
+    collect()
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["t"] for r in df.select("i", split_literal(F.col("line"), ",").alias("t")).collect()}
+    assert all(got[i] == java_split(t, ",") for i, t in enumerate(lines))
