@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lathe.operators.tables import materialize
+from lathe.session import fresh_dir
+
 BROADCAST_LIMIT = 1_000_000
 # Largest group numbered by a single window task; larger groups are numbered
 # by range partitions with per-partition offsets.
@@ -43,20 +46,21 @@ def rank_within(
 ) -> DataFrame:
     """Add ``out_col`` = 0, 1, ... within each group, by ``order`` (a total order).
 
-    Groups up to ``single_task_limit`` rows are numbered with one window per
-    group. Larger ones are range-partitioned on (group, order), stored once so
+    The input (a dictionary: one row per distinct value) is stored once under
+    the checkpoint folder. Groups up to ``single_task_limit`` rows are numbered
+    with one window per group. Larger ones are range-partitioned on (group, order), stored once so
     every reader sees the same partitions, numbered within each partition, and
     shifted by the row counts of the partitions before them (a table of one
     row per group and partition, small enough to broadcast).
     """
+    spark = df.sparkSession
+    # Stored once: the size check and the numbering then read this table
+    # instead of each recomputing the aggregation that produced it.
+    df = materialize(spark, df, fresh_dir(spark, "dictionary"))
     largest = df.groupBy(group_col).count().agg(F.max("count")).first()[0] or 0
     if largest <= single_task_limit:
         w = Window.partitionBy(group_col).orderBy(*order)
         return df.withColumn(out_col, F.row_number().over(w) - 1)
-    from lathe.operators.tables import materialize
-    from lathe.session import fresh_dir
-
-    spark = df.sparkSession
     parts = max(2, -(-df.count() // single_task_limit))
     ranged = df.repartitionByRange(parts, F.col(group_col), *order).withColumn("_pid", F.spark_partition_id())
     stored = materialize(spark, ranged, fresh_dir(spark, "ranked"))

@@ -14,10 +14,13 @@ lines only, one row per (system_id, instant), the latest delivery winning.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.operators import rental as R
+from lathe.operators.dictionary import distinct_values
 from lathe.operators.evaluation import regression_errors
 from lathe.operators.gradient import gradient_descent, gram_stats, predict_slots
 from lathe.operators.linear import fit_elastic_net, fit_elastic_net_by_group, fit_elastic_net_path
@@ -31,7 +34,7 @@ from lathe.operators.onehot import (
 )
 from lathe.operators.split import keyed_split, unit_hash
 from lathe.operators.tables import materialize, merge_into, write_table
-from lathe.session import fresh_dir
+from lathe.session import checkpoint_root, fresh_dir
 from lathe.sources.readers import read_table
 
 TABLE = "rental_hours"
@@ -118,10 +121,16 @@ def merge_current(spark: SparkSession, data_dir: str, target: str, work_dir: str
     return spark.read.parquet(snap)
 
 
+def current_target(spark: SparkSession, data_dir: str) -> str:
+    """The merge target of an input folder: the same path on every run, so
+    re-running the job merges into the table an earlier run left."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/rental-current-{digest}"
+
+
 def rental_current_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per (system_id, instant), later deliveries replacing earlier ones."""
-    work = fresh_dir(spark, "rental-current")
-    merged = merge_current(spark, data_dir, f"{work}/target", work)
+    merged = merge_current(spark, data_dir, current_target(spark, data_dir), fresh_dir(spark, "rental-lines"))
     return merged.select(*R.RECORD_COLUMNS)
 
 
@@ -140,8 +149,6 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def distinct_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of the eight categorical fields, in one pass."""
-    from lathe.operators.dictionary import distinct_values
-
     return distinct_values(current(spark, data_dir), R.CATEGORICAL, "field")
 
 

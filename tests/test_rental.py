@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lathe.operators import rental as R
-from lathe.operators.tables import merge_into, read_target
+from lathe.operators.tables import list_dirs, merge_into, read_target
 from lathe.plans import rental as P
 from lathe.plans import rental_sql as SQL
 from lathe.session import fresh_dir
@@ -128,3 +128,11 @@ def test_one_hot_blocks_hold_exactly_one_slot_each(spark, sf001):
     assert bad == 0
     ones = mixed.select(F.aggregate(F.slice("features", 1, dims["cat_len"]), F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert ones.where(F.col("s") != 8.0).count() == 0
+
+
+def test_rerun_merges_into_the_same_target_without_change(spark, sf001):
+    first = as_multiset(P.rental_current_hours(spark, sf001).collect())
+    second = as_multiset(P.rental_current_hours(spark, sf001).collect())
+    assert first == second
+    snapshots = [d for d in list_dirs(spark, P.current_target(spark, sf001)) if d.startswith("snapshot=")]
+    assert len(snapshots) >= 2
