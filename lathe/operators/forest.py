@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lathe.operators.evaluation import confusion_list, f1_from_counts, weighted_f1_value
 from lathe.operators.tables import path_exists
+from lathe.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,16 @@ def assemble(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def classifier(p: ForestParams) -> RandomForestClassifier:
+    """Spark ML forest with these settings.
+
+    Node ids are cached per row between levels (``cacheNodeIds``), which saves
+    walking every tree from the root at each level of deep trees; the fitted
+    model is the same. The cache is checkpointed to the session's checkpoint
+    folder every 10 levels.
+    """
     return RandomForestClassifier(
+        cacheNodeIds=True,
+        checkpointInterval=10,
         featuresCol="features",
         labelCol="label",
         numTrees=p.num_trees,
@@ -108,6 +118,7 @@ def classifier(p: ForestParams) -> RandomForestClassifier:
 
 
 def fit(df: DataFrame, p: ForestParams = BASELINE):
+    checkpoint_root(df.sparkSession)  # the node-id cache checkpoints there
     return classifier(p).fit(df)
 
 
