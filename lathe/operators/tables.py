@@ -4,12 +4,15 @@ Tables are Parquet folders on whatever file system the path names (local,
 HDFS, S3, ...); folder listing goes through Hadoop's FileSystem API rather than
 the local OS, so the same code works on a cluster.
 
-A merged target is kept as numbered snapshots ``<path>/snapshot=<n>``. A
-merge reads the newest complete snapshot (one with Spark's ``_SUCCESS``
-marker), combines it with the new rows and writes the next snapshot; readers
-always take the newest complete one. A failed write leaves the previous
-snapshot in place, and re-running a merge over rows already merged yields the
-same content.
+Two kinds of keyed target are offered. ``merge_into`` keeps numbered
+snapshots ``<path>/snapshot=<n>``: a merge reads the newest complete snapshot
+(one with Spark's ``_SUCCESS`` marker), combines it with the new rows and
+writes the next one, so each merge rewrites the table. ``UpsertTable`` keeps
+a change log plus a base snapshot: each batch writes only its own resolved
+rows, reads merge the base with newer changes, and the log is folded into a
+new base every few batches, so a batch costs work in proportion to its size.
+Both resolve rows with an idempotent, order-independent rule (a max per key),
+so re-applying rows already merged leaves the content unchanged.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -95,3 +99,57 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class UpsertTable:
+    """A keyed table fed by micro-batches: ``<path>/changes`` plus ``<path>/base``.
+
+    ``resolve`` reduces rows to one per key (a max per key); it must be
+    idempotent and order-independent. ``changes/batch=<id>`` holds each
+    batch's resolved rows; ``base/upto=<id>`` holds the resolved table of all
+    batches up to ``id``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame], compact_every: int = 16):
+        self.spark, self.path, self.resolve, self.compact_every = spark, path, resolve, compact_every
+
+    def _bases(self) -> list[int]:
+        out = []
+        for name in list_dirs(self.spark, f"{self.path}/base"):
+            if name.startswith("upto=") and path_exists(self.spark, f"{self.path}/base/{name}/_SUCCESS"):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def next_batch(self) -> int:
+        """The id after the highest batch written so far (0 for a new table)."""
+        ids = [int(n.split("=", 1)[1]) for n in list_dirs(self.spark, f"{self.path}/changes") if n.startswith("batch=")]
+        return max(ids, default=-1) + 1
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        self.resolve(rows).write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id:010d}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def read(self) -> DataFrame | None:
+        """The current table: base merged with the changes written after it."""
+        bases = self._bases()
+        parts = []
+        upto = -1
+        if bases:
+            upto = bases[-1]
+            parts.append(self.spark.read.parquet(f"{self.path}/base/upto={upto:010d}"))
+        if list_dirs(self.spark, f"{self.path}/changes"):
+            changes = self.spark.read.parquet(f"{self.path}/changes").where(F.col("batch") > upto).drop("batch")
+            parts.append(changes)
+        if not parts:
+            return None
+        combined = parts[0]
+        for extra in parts[1:]:
+            combined = combined.unionByName(extra)
+        return self.resolve(combined) if len(parts) > 1 or not bases else combined
+
+    def compact(self, upto: int) -> None:
+        """Fold every change up to batch ``upto`` into a new base snapshot."""
+        current = self.read()
+        if current is not None:
+            current.write.mode("overwrite").parquet(f"{self.path}/base/upto={upto:010d}")

@@ -33,7 +33,7 @@ from lathe.operators.onehot import (
     slots_column,
 )
 from lathe.operators.split import keyed_split, unit_hash
-from lathe.operators.tables import materialize, merge_into, write_table
+from lathe.operators.tables import UpsertTable, materialize, write_table
 from lathe.session import checkpoint_root, fresh_dir
 from lathe.sources.readers import read_table
 
@@ -110,15 +110,17 @@ def rental_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_current(spark: SparkSession, data_dir: str, target: str, work_dir: str) -> DataFrame:
-    """Merge all deliveries into the current-record target at ``target``.
+    """Merge all deliveries into the current-record table at ``target``.
 
-    Bad lines go to the quarantine partition under ``work_dir``. The merge keeps,
-    per (system_id, instant), the latest delivery (ties: greatest line), so
-    merging the same deliveries again leaves the target's content unchanged.
+    Bad lines go to the quarantine partition under ``work_dir``. Each run adds
+    its resolved records to the table's change log; reading keeps, per
+    (system_id, instant), the latest delivery (ties: greatest line), so a
+    re-run over the same deliveries leaves the table's content unchanged.
     """
     good, _ = write_classified(spark, data_dir, work_dir)
-    snap = merge_into(spark, target, good, R.latest_versions)
-    return spark.read.parquet(snap)
+    table = UpsertTable(spark, target, R.latest_versions)
+    table.upsert(good, table.next_batch())
+    return table.read()
 
 
 def current_target(spark: SparkSession, data_dir: str) -> str:

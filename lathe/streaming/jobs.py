@@ -16,10 +16,11 @@ Exactly-once results come from idempotent batch writes:
   nothing is dropped for lateness.
 
 An upserted table is kept as a change log plus a base snapshot (see
-:class:`UpsertTable`): a micro-batch writes only its own rows, reading merges
-the base with the newer changes, and every ``compact_every`` batches the log
-is folded into a new base. A batch therefore costs work in proportion to its
-own size, not to the size of the table.
+:class:`lathe.operators.tables.UpsertTable`): a micro-batch writes only its
+own rows, reading merges the base with the newer changes, and every
+``compact_every`` batches the log is folded into a new base. A batch
+therefore costs work in proportion to its own size, not to the size of the
+table.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from lathe.operators import rental as R
 from lathe.operators.linear import LinearModel
 from lathe.operators.logistic import margin, predicted_class, probability
 from lathe.operators.points import COORDS, classify_points, good_points, rejected_points
-from lathe.operators.tables import list_dirs, path_exists
+from lathe.operators.tables import UpsertTable, list_dirs
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
@@ -80,58 +81,6 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 
-# ------------------------------------------------------------ upsert table
-
-
-class UpsertTable:
-    """A keyed table fed by micro-batches: ``<path>/changes`` plus ``<path>/base``.
-
-    ``resolve`` reduces rows to one per key (a max per key); it must be
-    idempotent and order-independent. ``changes/batch=<id>`` holds each
-    batch's resolved rows; ``base/upto=<id>`` holds the resolved table of all
-    batches up to ``id``.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame], compact_every: int = 16):
-        self.spark, self.path, self.resolve, self.compact_every = spark, path, resolve, compact_every
-
-    def _bases(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, f"{self.path}/base"):
-            if name.startswith("upto=") and path_exists(self.spark, f"{self.path}/base/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.resolve(rows).write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id:010d}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def read(self) -> DataFrame | None:
-        """The current table: base merged with the changes written after it."""
-        bases = self._bases()
-        parts = []
-        upto = -1
-        if bases:
-            upto = bases[-1]
-            parts.append(self.spark.read.parquet(f"{self.path}/base/upto={upto:010d}"))
-        if list_dirs(self.spark, f"{self.path}/changes"):
-            changes = self.spark.read.parquet(f"{self.path}/changes").where(F.col("batch") > upto).drop("batch")
-            parts.append(changes)
-        if not parts:
-            return None
-        combined = parts[0]
-        for extra in parts[1:]:
-            combined = combined.unionByName(extra)
-        return self.resolve(combined) if len(parts) > 1 or not bases else combined
-
-    def compact(self, upto: int) -> None:
-        """Fold every change up to batch ``upto`` into a new base snapshot."""
-        current = self.read()
-        if current is not None:
-            current.write.mode("overwrite").parquet(f"{self.path}/base/upto={upto:010d}")
-
-
 # ----------------------------------------------------------- rental ingest
 
 

@@ -134,5 +134,5 @@ def test_rerun_merges_into_the_same_target_without_change(spark, sf001):
     first = as_multiset(P.rental_current_hours(spark, sf001).collect())
     second = as_multiset(P.rental_current_hours(spark, sf001).collect())
     assert first == second
-    snapshots = [d for d in list_dirs(spark, P.current_target(spark, sf001)) if d.startswith("snapshot=")]
-    assert len(snapshots) >= 2
+    runs = [d for d in list_dirs(spark, P.current_target(spark, sf001) + "/changes") if d.startswith("batch=")]
+    assert len(runs) >= 2
