@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the category jobs over ``category_rows``."""
+"""DuckDB SQL stating the exact results of the category jobs over ``category_rows``."""
 
 _DICT = """
 dict AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the credit jobs over ``credit_rows``."""
+"""DuckDB SQL stating the exact results of the credit jobs over ``credit_rows``."""
 
 _TYPED = [
     "creditability", "balance", "duration", "history", "purpose", "amount", "savings", "employment",

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for point parsing over ``point_lines``."""
+"""DuckDB SQL stating the exact results of point parsing over ``point_lines``."""
 
 _NUM = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
 

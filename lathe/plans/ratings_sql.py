@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rating jobs over ``rating_lines``."""
+"""DuckDB SQL stating the exact results of the rating jobs over ``rating_lines``."""
 
 _TOKENS = """
 tok AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the rental jobs return.
+"""DuckDB SQL stating exactly what the rental jobs return.
 
 Each constant is a complete query over the input table ``rental_hours``; the
 tests run it in DuckDB and compare with the Spark job. They restate the

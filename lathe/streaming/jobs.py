@@ -104,7 +104,7 @@ def rental_ingest_handler(spark: SparkSession, out_dir: str) -> Callable[[DataFr
 
 
 def current_from_stream(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The upserted current-record table (contract columns), if any batch ran."""
+    """The upserted current-record table (record columns), if any batch ran."""
     current = rental_table(spark, out_dir).read()
     return None if current is None else current.select(*R.RECORD_COLUMNS)
 

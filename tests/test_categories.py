@@ -34,7 +34,7 @@ def test_text_order_puts_10_before_2(spark):
     [(P.frequency_dictionary, SQL.FREQUENCY_DICTIONARY_SQL), (P.index_categories_job, SQL.INDEX_CATEGORIES_SQL)],
     ids=["frequency_dictionary", "index_categories_job"],
 )
-def test_jobs_match_reference_sql(spark, odd, job, sql):
+def test_jobs_match_duckdb_sql(spark, odd, job, sql):
     assert as_multiset(job(spark, odd).collect()) == as_multiset(duck(odd).execute(sql).fetchall())
 
 

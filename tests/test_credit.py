@@ -132,7 +132,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_jobs_match_reference_sql(spark, odd, job, sql):
+def test_jobs_match_duckdb_sql(spark, odd, job, sql):
     assert as_multiset(job(spark, odd).collect()) == as_multiset(duck(odd).execute(sql).fetchall())
 
 

@@ -112,7 +112,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_jobs_match_reference_sql(spark, odd, job, sql):
+def test_jobs_match_duckdb_sql(spark, odd, job, sql):
     got = job(spark, odd).collect()
     want = duck(odd).execute(sql).fetchall()
     assert as_multiset(got) == as_multiset(want)
