@@ -164,6 +164,19 @@ def cross_validate(df: DataFrame, fold_col: str, k: int, p: ForestParams, parall
         return list(pool.map(one, range(k)))
 
 
+def fingerprint(df: DataFrame, columns: list[str]) -> str:
+    """Row count and an order-independent sum of row hashes of ``columns``.
+
+    Saved grid candidates are keyed by it, so a search restarted over changed
+    training data does not reuse scores computed on the old data.
+    """
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{row['n']}:{row['h']}"
+
+
 def candidate_id(p: ForestParams, tag: str) -> str:
     return hashlib.sha1(json.dumps([asdict(p), tag], sort_keys=True).encode()).hexdigest()[:16]
 

@@ -164,7 +164,8 @@ def _resume_dir(spark: SparkSession, data_dir: str) -> str:
 
 def _search(spark: SparkSession, data_dir: str, train: DataFrame):
     grid = RF.default_grid()
-    return RF.grid_search(spark, train, "fold", FOLDS, grid, _resume_dir(spark, data_dir), parallelism=8)
+    tag = RF.fingerprint(train, [*C.ALL_COLUMNS, "fold"])
+    return RF.grid_search(spark, train, "fold", FOLDS, grid, _resume_dir(spark, data_dir), tag=tag, parallelism=8)
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

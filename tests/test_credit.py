@@ -145,3 +145,26 @@ def test_quantiles_are_within_rank_error(spark, sf01):
         lo = values.index(r["value"]) + 1
         hi = len(values) - values[::-1].index(r["value"])
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_fingerprint_changes_with_the_data(spark):
+    a = spark.createDataFrame([(1.0, "x"), (2.0, "y")], "v double, s string")
+    b = spark.createDataFrame([(2.0, "y"), (1.0, "x")], "v double, s string")
+    c = spark.createDataFrame([(1.0, "x"), (2.0, "z")], "v double, s string")
+    assert RF.fingerprint(a, ["v", "s"]) == RF.fingerprint(b, ["v", "s"])
+    assert RF.fingerprint(a, ["v", "s"]) != RF.fingerprint(c, ["v", "s"])
+
+
+def test_grid_and_tuned_job_laws(spark, sf001):
+    grid = P.grid_search(spark, sf001).collect()
+    assert len(grid) == 16 and sum(r["is_best"] for r in grid) == 1
+    best = next(r for r in grid if r["is_best"])
+    assert best["avg_f1"] == max(r["avg_f1"] for r in grid)
+    first_best = next(r for r in grid if r["avg_f1"] == best["avg_f1"])
+    assert first_best == best
+    job = P.credit_forest_job(spark, sf001).first()
+    assert 0.0 <= job["baseline_f1"] <= 1.0 and 0.0 <= job["tuned_f1"] <= 1.0
+    assert (job["best_max_bins"], job["best_num_trees"], job["best_max_depth"], job["best_impurity"]) == (
+        best["max_bins"], best["num_trees"], best["max_depth"], best["impurity"]
+    )
+    assert job["n_train"] + job["n_test"] == P.typed_rows(spark, sf001).count()
