@@ -48,6 +48,15 @@ def encode(df: DataFrame, key: str = "line_no", line_col: str = "line") -> DataF
     return tok.select(key, *cols, label)
 
 
+def classify(df: DataFrame, key: str = "line_no", line_col: str = "line") -> tuple[DataFrame, Column]:
+    """Every line with its field count and encoded values, and the good-line test."""
+    tok = tokenize(df, line_col)
+    cols = [ordinal_encode(token(F.col("tokens"), i)).alias(name) for i, name in enumerate(FEATURES)]
+    label = ordinal_encode(token(F.col("tokens"), len(FEATURES))).alias("label")
+    out = tok.select(key, line_col, F.size("tokens").alias("n_fields"), *cols, label)
+    return out, F.col("n_fields") >= N_FIELDS
+
+
 def rejected(df: DataFrame, key: str = "line_no", line_col: str = "line") -> DataFrame:
     """Lines with fewer than 7 fields (empty lines included)."""
     tok = tokenize(df, line_col)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -153,3 +153,15 @@ class UpsertTable:
         current = self.read()
         if current is not None:
             current.write.mode("overwrite").parquet(f"{self.path}/base/upto={upto:010d}")
+
+
+def write_by_status(spark: SparkSession, df: DataFrame, good: Column, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` once, partitioned by ``status`` ('good' where ``good`` holds,
+    else 'rejected'), and return readers of the two partitions.
+
+    One scan of the input serves both the typed table and its quarantine.
+    """
+    status = F.when(good, F.lit("good")).otherwise(F.lit("rejected"))
+    df.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("status") == "good").drop("status"), stored.where(F.col("status") == "rejected").drop("status")

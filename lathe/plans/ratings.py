@@ -17,7 +17,7 @@ from lathe.operators import ratings as RT
 from lathe.operators.evaluation import classification_summary
 from lathe.operators.logistic import fit_logistic, margin, predicted_class
 from lathe.operators.split import keyed_split
-from lathe.operators.tables import write_table
+from lathe.operators.tables import write_by_status
 from lathe.session import fresh_dir
 from lathe.sources.readers import read_table
 
@@ -32,10 +32,13 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Encode good lines; write rejected ones to ``<out_dir>/quarantine``."""
-    raw = raw_lines(spark, data_dir)
-    write_table(RT.rejected(raw), f"{out_dir}/quarantine")
-    return RT.encode(raw)
+    """Encode good lines; rejected ones land in the 'rejected' partition of ``<out_dir>/lines``.
+
+    One scan writes both; the encoded good lines are read back from the table.
+    """
+    lines, good = RT.classify(raw_lines(spark, data_dir))
+    encoded, _ = write_by_status(spark, lines, good, f"{out_dir}/lines")
+    return encoded.select("line_no", *RT.FEATURES, "label")
 
 
 def rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
