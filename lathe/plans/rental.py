@@ -109,6 +109,28 @@ def rental_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LATE_AFTER_SECONDS = 3600
+
+
+def rental_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per system: good deliveries, those arriving over an hour after their
+    record hour, their share, and the largest delay in hours.
+
+    The record hour is dteday at hr:00 (UTC). Sizes how long a stream must
+    keep accepting corrections and how far back reruns reach.
+    """
+    good = R.good_records(R.classify_lines(raw_lines(spark, data_dir)))
+    record_hour = F.unix_date("dteday").cast("bigint") * 86400 + F.col("hr").cast("bigint") * 3600
+    delay = F.unix_seconds("delivered_at") - record_hour
+    late = F.when(delay > LATE_AFTER_SECONDS, 1).otherwise(0)
+    return good.groupBy("system_id").agg(
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.sum(late).cast("bigint").alias("n_late"),
+        (F.sum(late) / F.count(F.lit(1))).alias("late_share"),
+        (F.max(delay) / F.lit(3600.0)).alias("max_delay_hours"),
+    )
+
+
 def merge_current(spark: SparkSession, data_dir: str, target: str, work_dir: str) -> DataFrame:
     """Merge all deliveries into the current-record table at ``target``.
 

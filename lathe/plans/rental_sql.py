@@ -71,6 +71,17 @@ REJECTED_LINES_SQL = (
 
 CURRENT_HOURS_SQL = _CURRENT + "SELECT * FROM current"
 
+LATE_ARRIVALS_SQL = (
+    "WITH"
+    + _TOKENS
+    + """, d AS (
+  SELECT system_id, epoch(delivered_at) - (epoch(CAST(dteday AS TIMESTAMP)) + hr * 3600) AS delay
+  FROM classified WHERE reason IS NULL)
+SELECT system_id, count(*) AS n_deliveries, CAST(sum(CASE WHEN delay > 3600 THEN 1 ELSE 0 END) AS BIGINT) AS n_late,
+  sum(CASE WHEN delay > 3600 THEN 1 ELSE 0 END) / count(*) AS late_share, max(delay) / 3600.0 AS max_delay_hours
+FROM d GROUP BY system_id"""
+)
+
 REJECT_SUMMARY_SQL = (
     "WITH"
     + _TOKENS

@@ -102,6 +102,7 @@ CASES = [
     (P.rental_current_hours, SQL.CURRENT_HOURS_SQL),
     (P.rental_count_mismatch, SQL.COUNT_MISMATCH_SQL),
     (P.rental_reject_summary, SQL.REJECT_SUMMARY_SQL),
+    (P.rental_late_arrivals, SQL.LATE_ARRIVALS_SQL),
     (P.preview_rows, SQL.PREVIEW_ROWS_SQL),
     (P.distinct_category_values, SQL.DISTINCT_CATEGORY_VALUES_SQL),
     (P.category_dictionary, SQL.CATEGORY_DICTIONARY_SQL),
@@ -136,3 +137,17 @@ def test_rerun_merges_into_the_same_target_without_change(spark, sf001):
     assert first == second
     runs = [d for d in list_dirs(spark, P.current_target(spark, sf001) + "/changes") if d.startswith("batch=")]
     assert len(runs) >= 2
+
+
+def test_late_arrivals_on_made_up_deliveries(spark, tmp_path):
+    # Made-up deliveries of one record (hour 06:00 on 2025-01-01) and a junk line.
+    rows = [
+        (1, None, dt.datetime(2025, 1, 1, 6, 30), GOOD),
+        (1, None, dt.datetime(2025, 1, 2, 8, 0), GOOD),
+        (2, None, T0, "#junk"),
+    ]
+    raw(spark, rows).write.parquet(str(tmp_path / "rental_hours.parquet"))
+    got = {r["system_id"]: r for r in P.rental_late_arrivals(spark, str(tmp_path)).collect()}
+    assert set(got) == {1}
+    r = got[1]
+    assert (r["n_deliveries"], r["n_late"], r["late_share"], r["max_delay_hours"]) == (2, 1, 0.5, 26.0)
