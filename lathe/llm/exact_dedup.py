@@ -49,9 +49,10 @@ class DigestIndex:
         return cls(spark, f"text_digests_{uuid.uuid4().hex[:12]}", buckets)
 
     def _append(self, rows: DataFrame) -> None:
+        # Dealt by bucket number, so that each append adds one file to a bucket however many tasks write.
         (
             rows.select("digest", "keep_id")
-            .repartition(self.buckets, "digest")
+            .repartition(self.buckets, F.pmod(F.hash("digest"), F.lit(self.buckets)))
             .write.bucketBy(self.buckets, "digest")
             .sortBy("digest")
             .mode("append")
