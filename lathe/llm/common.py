@@ -115,3 +115,17 @@ def map_sorted_groups(
             yield flush()
 
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """A 64-bit name for a row made from its id and text; rows repeated whole share it."""
+    return F.xxhash64(docs[id_col], docs[text_col])
+
+
+def take_rows(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row of ``docs`` for each row of ``wanted`` (``row_key``, ``repeats``: rows that share the key)."""
+    rows = docs.withColumn("_row_key", row_key(docs, id_col, text_col))
+    wanted = wanted.select(F.col("row_key").alias("_row_key"), F.col("repeats").alias("_repeats"))
+    kept = rows.join(wanted, "_row_key")
+    kept = kept.where("_repeats = 1").unionByName(kept.where("_repeats > 1").dropDuplicates(["_row_key"]))
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import exact_dedup
+from lathe.llm import exact_dedup, simhash
 from lathe.session import table_path
 
 
@@ -19,3 +19,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.label_duplicates(index, documents(spark, data_dir)).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fingerprint over four-word shingles and the set linked within four bits."""
+    rows = simhash.near_duplicates(documents(spark, data_dir), shingle_words=4, distance=4)
+    return rows.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
