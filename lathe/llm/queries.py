@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import exact_dedup, simhash
+from lathe.llm import exact_dedup, mixing, packing, simhash, token_files
+from lathe.llm.common import Scratch
 from lathe.session import table_path
 
 
@@ -13,6 +16,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def tokenizer_path() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: which document keeps its text, how many hold it, and the text's SHA-256."""
     index = exact_dedup.DigestIndex.temporary(spark)
@@ -25,3 +33,22 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its fingerprint over four-word shingles and the set linked within four bits."""
     rows = simhash.near_duplicates(documents(spark, data_dir), shingle_words=4, distance=4)
     return rows.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words a mix of all sources at target weights takes."""
+    mixed = mixing.mix(documents(spark, data_dir))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: its place in training sequences of 1024 tokens."""
+    return packing.pack(packing.cut(documents(spark, data_dir), tokenizer_path(), capacity=1024, end_id=2), capacity=1024)
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary token files and list each document as read back from them."""
+    path = Scratch(spark, "token-files").path("files")
+    token_files.write_tokens(documents(spark, data_dir), path, tokenizer_path(), end_id=0)
+    return token_files.read_tokens(spark, path)
