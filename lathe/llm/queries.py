@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import exact_dedup, mixing, packing, simhash, token_files
+from lathe.llm import exact_dedup, mixing, packing, simhash, token_files, toxicity
 from lathe.llm.common import Scratch
 from lathe.session import table_path
 
@@ -52,3 +52,12 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = Scratch(spark, "token-files").path("files")
     token_files.write_tokens(documents(spark, data_dir), path, tokenizer_path(), end_id=0)
     return token_files.read_tokens(spark, path)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity score; a third of the documents is held out from learning."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.learn(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
