@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import exact_dedup, mixing, packing, simhash, token_files, toxicity
+from lathe.llm import exact_dedup, mixing, near_vectors, packing, simhash, token_files, toxicity
 from lathe.llm.common import Scratch
 from lathe.session import table_path
 
@@ -61,3 +61,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn(docs, labels.where(~held_out))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: how many others have a cosine of 0.95 or more with it, and their connected set."""
+    return near_vectors.near_duplicates(spark.read.parquet(table_path(data_dir, "embeddings")), threshold=0.95)

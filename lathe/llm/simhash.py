@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lathe.llm.common import WORD, Scratch, map_sorted_groups, row_key, take_rows
-from lathe.llm.graph import components
+from lathe.llm.graph import components, merge_sets
 
 #: Rows that one search of the index takes at most; larger groups are searched page against page.
 PAGE_ROWS = 16_384
@@ -106,13 +106,7 @@ def link_codes(codes: np.ndarray, distance: int) -> np.ndarray:
             if len(a := a[valid]):
                 todo.append((level - 1, a, b[valid]))
             continue
-        while len(a):
-            ra, rb = parent[a], parent[b]
-            apart = ra != rb
-            a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
-            np.minimum.at(parent, np.maximum(ra, rb), np.minimum(ra, rb))
-            while not np.array_equal(up := parent[parent], parent):
-                parent = up
+        parent = merge_sets(parent, a, b)
     out = np.empty(len(codes), np.int64)
     out[order] = order[parent]
     return out
