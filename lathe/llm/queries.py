@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import exact_dedup, mixing, near_vectors, packing, simhash, token_files, toxicity
+from lathe.llm import exact_dedup, mixing, near_vectors, packing, repeats, simhash, token_files, toxicity
 from lathe.llm.common import Scratch
 from lathe.session import table_path
 
@@ -66,3 +66,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per embedding: how many others have a cosine of 0.95 or more with it, and their connected set."""
     return near_vectors.near_duplicates(spark.read.parquet(table_path(data_dir, "embeddings")), threshold=0.95)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left without passages of 35 words or more that occur again."""
+    left = repeats.without_repeats(documents(spark, data_dir), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
