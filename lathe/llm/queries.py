@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import exact_dedup, mixing, near_vectors, packing, repeats, simhash, token_files, toxicity
+from lathe.llm import exact_dedup, mixing, near_vectors, packing, repeats, simhash, token_files, toxicity, warc
 from lathe.llm.common import Scratch
 from lathe.session import table_path
 
@@ -72,3 +72,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: what is left without passages of 35 words or more that occur again."""
     left = repeats.without_repeats(documents(spark, data_dir), window=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list each page as read back from them."""
+    path = Scratch(spark, "archives").path("warc")
+    warc.write_archives(spark.read.parquet(table_path(data_dir, "pages")), path)
+    return warc.read_archives(spark, path)
