@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import exact_dedup, mixing, near_vectors, packing, repeats, simhash, token_files, toxicity, warc
+from lathe.llm import exact_dedup, mixing, near_vectors, packing, personal_data, repeats, simhash, token_files, toxicity, warc
 from lathe.llm.common import Scratch
 from lathe.session import table_path
 
@@ -79,3 +79,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = Scratch(spark, "archives").path("warc")
     warc.write_archives(spark.read.parquet(table_path(data_dir, "pages")), path)
     return warc.read_archives(spark, path)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: personal data by kind, the spans found by rules, and all spans."""
+    found = personal_data.find(documents(spark, data_dir))
+    count = lambda k: F.size(F.filter("rule_spans", lambda s: s["kind"] == personal_data.KINDS.index(k))).cast("long").alias(f"n_{k}")
+    digest = F.sha2(personal_data.listed(F.col("rule_spans")), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, personal_data.KINDS), digest, personal_data.listed(F.col("all_spans")).alias("spans"))
