@@ -56,18 +56,17 @@ def default_grid(base: ForestParams = BASELINE) -> list[ForestParams]:
     ]
 
 
-# Rows per partition of a cached training set. Tree learners run one job per
-# level; with few rows per partition the task overhead dominates, so a small
-# training set is packed into fewer partitions and concurrent fits each use a
-# core, while a large one keeps one partition per this many rows.
-TRAIN_ROWS_PER_PARTITION = 200_000
-
-
-def sized_for_training(df: DataFrame, rows_per_partition: int = TRAIN_ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` coalesced to about one partition per ``rows_per_partition`` rows."""
-    n = df.count()
-    wanted = max(1, -(-n // rows_per_partition))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+# Partitions of a training set. Tree learners draw their samples per partition,
+# so the number is fixed: the same rows and seed give the same trees however the
+# input was laid out. Raise it for training sets of more than some 100 GB.
+TRAIN_PARTITIONS = 8
+
+
+def training_rows(df: DataFrame, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
+    """``df`` dealt by row hash into a fixed number of partitions, in a fixed order within each."""
+    columns = [c for c, kind in df.dtypes if kind != "vector"]
+    place = F.xxhash64(*columns)
+    return df.repartition(partitions, place).sortWithinPartitions(place, *columns)
 
 
 def label_index(df: DataFrame, column: str) -> DataFrame:

@@ -120,7 +120,7 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_baseline(ex: DataFrame):
     """The baseline forest fitted on the train side (cached only while fitting)."""
-    train = ex.where(F.col("side") == "train").cache()
+    train = RF.training_rows(ex.where(F.col("side") == "train")).cache()
     try:
         return RF.fit(train, RF.BASELINE)
     finally:
@@ -148,7 +148,7 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-fold cross-validated weighted F1 of the baseline forest on the train side."""
-    train = RF.sized_for_training(examples(spark, data_dir).where(F.col("side") == "train")).cache()
+    train = RF.training_rows(examples(spark, data_dir).where(F.col("side") == "train")).cache()
     try:
         folds = RF.cross_validate(train, "fold", FOLDS, RF.BASELINE)
     finally:
@@ -175,7 +175,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     search skips them; the winner is refitted on the whole train side and the
     model saved next to them.
     """
-    train = RF.sized_for_training(examples(spark, data_dir).where(F.col("side") == "train")).cache()
+    train = RF.training_rows(examples(spark, data_dir).where(F.col("side") == "train")).cache()
     try:
         results = _search(spark, data_dir, train)
         best = RF.best_candidate(results)
@@ -191,7 +191,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline and grid-tuned forests scored by weighted F1 on one held-out side."""
     ex = examples(spark, data_dir)
-    train = RF.sized_for_training(ex.where(F.col("side") == "train")).cache()
+    train = RF.training_rows(ex.where(F.col("side") == "train")).cache()
     test = ex.where(F.col("side") == "test")
     try:
         baseline = RF.score(RF.fit(train, RF.BASELINE), test)

@@ -168,3 +168,9 @@ def test_grid_and_tuned_job_laws(spark, sf001):
         best["max_bins"], best["num_trees"], best["max_depth"], best["impurity"]
     )
     assert job["n_train"] + job["n_test"] == P.typed_rows(spark, sf001).count()
+
+
+def test_trees_do_not_depend_on_partitions(spark, sf001):
+    train = P.examples(spark, sf001).where("side = 'train'")
+    fits = [RF.fit(RF.training_rows(train.repartition(n)), RF.BASELINE) for n in (1, 5)]
+    assert fits[0].toDebugString.split("\n")[1:] == fits[1].toDebugString.split("\n")[1:]
