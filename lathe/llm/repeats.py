@@ -81,7 +81,7 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_windows(scratch: Scratch, docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """(row_key, start) of each window of words that also starts elsewhere."""
+    """(row_key, starts): where in a text windows of words start that also start elsewhere."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -124,14 +124,16 @@ def repeated_windows(scratch: Scratch, docs: DataFrame, window: int, id_col: str
     rows = docs.select(row_key(docs, id_col, text_col), docs[text_col])
     windows = scratch.store(rows.mapInArrow(extend, "row_key long, start int, name long"), "windows")
     again = windows.groupBy("name").count().where("count > 1").select("name")
-    return windows.join(again, "name").select("row_key", "start")
+    found = windows.join(again, "name").groupBy("row_key").agg(F.collect_set("start").alias("starts"))
+    found = scratch.store(found, "repeated")
+    scratch.drop(windows)  # the largest table of the run
+    return found
 
 
 def without_repeats(docs: DataFrame, window: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_words, n_removed, kept) per document; ``kept``: the words left, joined by a space."""
     scratch = Scratch(docs.sparkSession, "repeats")
-    found = repeated_windows(scratch, docs, window, id_col, text_col)
-    by_row = scratch.store(found.groupBy("row_key").agg(F.collect_set("start").alias("starts")), "repeated")
+    by_row = repeated_windows(scratch, docs, window, id_col, text_col)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
