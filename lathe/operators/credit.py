@@ -61,10 +61,11 @@ ONE_BASED_CODES = [
 
 
 def classify_rows(raw: DataFrame) -> DataFrame:
-    """All input rows with the 21 typed values, ``bad_column`` and ``bad_value``.
+    """All input rows with the 21 typed values, ``bad_column``, ``bad_value`` and ``cells``.
 
     ``bad_column`` is null for a good row, else the first of the 21 columns (in
     table order) whose cell is null or not numeric; ``bad_value`` is that cell.
+    ``cells`` holds all original cells of a bad row, so that it can be repaired.
     Binding is by position over the first 21 columns of ``raw``.
     """
     cells = raw.columns[: len(TYPED)]
@@ -79,7 +80,8 @@ def classify_rows(raw: DataFrame) -> DataFrame:
         bad_value = F.when(~good, F.col(cell)).otherwise(bad_value)
     typed = [t.try_cast("double").alias(name) for name, t in zip(TYPED, trimmed)]
     ref = F.col(REF) if REF in raw.columns else F.lit(None).cast("string")
-    parsed = F.struct(*typed, ref.alias(REF), bad_column.alias("bad_column"), bad_value.alias("bad_value"))
+    cells = F.when(bad_column.isNotNull(), F.struct(*raw.columns)).alias("cells")
+    parsed = F.struct(*typed, ref.alias(REF), bad_column.alias("bad_column"), bad_value.alias("bad_value"), cells)
     # One-row generator: filters on bad_column stay above the parse.
     return raw.select(F.inline(F.array(parsed)))
 

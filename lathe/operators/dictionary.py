@@ -4,13 +4,11 @@ All dictionaries are built with one aggregation over the data (partial
 aggregation first, so a very frequent value is collapsed on the map side and
 never sent whole to one task). A dictionary has one row per distinct value,
 so its size is bounded by the columns' cardinality, not by the row count.
-Numbering within a column is a window over that small table when each
-column's dictionary is under ``SINGLE_TASK_LIMIT`` values, and a
-range-partitioned numbering with per-partition offsets beyond that.
+A column's values are numbered by ranges: each partition numbers its own, and
+adds the counts of the partitions before it.
 
-Indices are applied with a join. The dictionary side is broadcast only when a
-count shows it is below ``BROADCAST_LIMIT`` rows; otherwise a shuffle join is
-planned and adaptive execution splits skewed partitions.
+Indices are applied with a join, which Spark broadcasts where the dictionary's
+stored size allows it; otherwise adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -21,10 +19,6 @@ from pyspark.sql import functions as F
 from lathe.operators.tables import materialize
 from lathe.session import fresh_dir
 
-BROADCAST_LIMIT = 1_000_000
-# Largest group numbered by a single window task; larger groups are numbered
-# by range partitions with per-partition offsets.
-SINGLE_TASK_LIMIT = 1_000_000
 # Largest dictionary that is brought to the driver to build literal lookups.
 DRIVER_DICTIONARY_LIMIT = 100_000
 
@@ -41,44 +35,23 @@ def distinct_values(df: DataFrame, columns: list[str], name_col: str = "field")
     return melted.where(F.col("value").isNotNull()).distinct()
 
 
-def rank_within(
-    df: DataFrame, group_col: str, order: list[Column], out_col: str, single_task_limit: int = SINGLE_TASK_LIMIT
-) -> DataFrame:
+def rank_within(df: DataFrame, group_col: str, order: list[Column], out_col: str) -> DataFrame:
     """Add ``out_col`` = 0, 1, ... within each group, by ``order`` (a total order).
 
-    The input (a dictionary: one row per distinct value) is stored once under
-    the checkpoint folder. Groups up to ``single_task_limit`` rows are numbered
-    with one window per group. Larger ones are range-partitioned on (group, order), stored once so
-    every reader sees the same partitions, numbered within each partition, and
-    shifted by the row counts of the partitions before them (a table of one
-    row per group and partition, small enough to broadcast).
+    The input (a dictionary: one row per distinct value) is range-partitioned
+    on (group, order) and stored once, so that every reader sees the same
+    partitions. Rows are numbered within their partition and shifted by the
+    counts of the partitions before it.
     """
     spark = df.sparkSession
-    # Stored once: the size check and the numbering then read this table
-    # instead of each recomputing the aggregation that produced it.
-    df = materialize(spark, df, fresh_dir(spark, "dictionary"))
-    largest = df.groupBy(group_col).count().agg(F.max("count")).first()[0] or 0
-    if largest <= single_task_limit:
-        w = Window.partitionBy(group_col).orderBy(*order)
-        return df.withColumn(out_col, F.row_number().over(w) - 1)
-    parts = max(2, -(-df.count() // single_task_limit))
-    ranged = df.repartitionByRange(parts, F.col(group_col), *order).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(F.col(group_col), *order).withColumn("_part", F.spark_partition_id())
     stored = materialize(spark, ranged, fresh_dir(spark, "ranked"))
-    local = stored.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(group_col, "_pid").orderBy(*order)) - 1
-    )
-    before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        stored.groupBy(group_col, "_pid")
-        .count()
-        .withColumn("_offset", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .select(group_col, "_pid", "_offset")
-    )
-    return (
-        local.join(F.broadcast(offsets), [group_col, "_pid"])
-        .withColumn(out_col, F.col("_offset") + F.col("_local"))
-        .drop("_pid", "_local", "_offset")
-    )
+    own = F.row_number().over(Window.partitionBy(group_col, "_part").orderBy(*order)) - 1
+    before = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy(group_col, "_part").count()
+    offsets = offsets.select(group_col, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    numbered = stored.withColumn("_own", own).join(offsets, [group_col, "_part"])
+    return numbered.withColumn(out_col, F.col("_offset") + F.col("_own")).select(*df.columns, out_col)
 
 
 def text_order_index(values: DataFrame, name_col: str = "field") -> DataFrame:
@@ -108,34 +81,15 @@ def frequency_index(df: DataFrame, columns: list[str], name_col: str = "col") ->
     return ranked.withColumn("idx", F.col("idx").cast("double")).select(name_col, "value", "n", "idx")
 
 
-def is_small(dictionary: DataFrame, limit: int = BROADCAST_LIMIT) -> bool:
-    """True when the dictionary has at most ``limit`` rows (counted, not guessed)."""
-    return dictionary.limit(limit + 1).count() <= limit
-
-
-def apply_index(
-    df: DataFrame,
-    dictionary: DataFrame,
-    column: str,
-    out_col: str,
-    name_col: str = "col",
-    broadcast: bool | None = None,
-) -> DataFrame:
+def apply_index(df: DataFrame, dictionary: DataFrame, column: str, out_col: str, name_col: str = "col") -> DataFrame:
     """Append ``out_col`` = the dictionary index of ``column``; null stays null.
 
     A value missing from the dictionary also gets null, so fit the dictionary
-    on the same rows (or a superset) when every value must be indexed. The
-    lookup side is broadcast when ``broadcast`` is true, or, when it is None,
-    after a count shows it is under ``BROADCAST_LIMIT`` rows. Broadcasting
-    also keeps a very frequent value from landing whole in one join task.
+    on the same rows (or a superset) when every value must be indexed.
     """
     lookup = dictionary.where(F.col(name_col) == column).select(
         F.col("value").alias(f"_{out_col}_value"), F.col("idx").alias(out_col)
     )
-    if broadcast is None:
-        broadcast = is_small(lookup)
-    if broadcast:
-        lookup = F.broadcast(lookup)
     return df.join(lookup, df[column] == lookup[f"_{out_col}_value"], "left").drop(f"_{out_col}_value")
 
 

@@ -137,6 +137,26 @@ def score(model, df: DataFrame) -> float:
     return weighted_f1_value(predict(model, df), "label", "prediction")
 
 
+def accepted_at(scored: DataFrame, cutoffs: range) -> DataFrame:
+    """Rows of (good, p) with p at or above each cut-off, in percent, and below it; one pass for all cut-offs."""
+    sums = []
+    for c in cutoffs:
+        accepted = F.col("p") >= F.lit(c / 100)
+        sums += [F.count_if(F.col("good") & accepted).alias(f"good_{c}"), F.count_if(~F.col("good") & accepted).alias(f"bad_{c}")]
+    sums += [F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")]
+    rows = [
+        F.struct(
+            F.lit(c).alias("cutoff_pct"),
+            F.col(f"good_{c}").alias("good_accepted"),
+            F.col(f"bad_{c}").alias("bad_accepted"),
+            (F.col("good") - F.col(f"good_{c}")).alias("good_declined"),
+            (F.col("bad") - F.col(f"bad_{c}")).alias("bad_declined"),
+        )
+        for c in cutoffs
+    ]
+    return scored.agg(*sums).select(F.inline(F.array(*rows)))
+
+
 @dataclass
 class FoldResult:
     fold: int

@@ -5,22 +5,20 @@ The model maximises ``sum(y log s + (1 - y) log(1 - s))`` with
 
 Low-cardinality features (ordinal codes, say) repeat the same (x, y) pairs
 many times. The fit first aggregates the examples to distinct (x, y) with a
-count, in one partial-aggregation pass; the weighted likelihood of that table
-is the same function of ``w``. When the compressed table is within
-``DRIVER_ROWS_LIMIT`` (it is bounded by the product of the feature domains)
-Newton's method runs on it directly; otherwise Spark ML's
-``LogisticRegression`` fits it with the counts as instance weights.
+count; the weighted likelihood of that table is the same function of ``w``.
+Each Newton step is then one aggregation of the table to the likelihood, its
+gradient and its Hessian, so the driver holds d x d numbers however many
+distinct rows there are.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DRIVER_ROWS_LIMIT = 200_000
+MAX_STEPS = 100
+TOLERANCE = 1e-10
 
 
 def compress(df: DataFrame, features: list[str], label: str) -> DataFrame:
@@ -28,52 +26,43 @@ def compress(df: DataFrame, features: list[str], label: str) -> DataFrame:
     return df.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def _newton(x: np.ndarray, y: np.ndarray, w8: np.ndarray, max_iter: int = 200, tol: float = 1e-12) -> np.ndarray:
-    beta = np.zeros(x.shape[1])
-    for _ in range(max_iter):
-        m = x @ beta
-        p = 1.0 / (1.0 + np.exp(-m))
-        grad = x.T @ (w8 * (y - p))
-        h = (x * (w8 * p * (1 - p))[:, None]).T @ x
-        try:
-            step = np.linalg.solve(h, grad)
-        except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(h, grad, rcond=None)[0]
-        # Halve the step until the log-likelihood does not fall.
-        def loglik(b):
-            mm = x @ b
-            return float(np.sum(w8 * (y * mm - np.logaddexp(0.0, mm))))
-
-        base, t = loglik(beta), 1.0
-        while t > 1e-8 and loglik(beta + t * step) < base - 1e-12 * abs(base):
-            t /= 2
-        beta = beta + t * step
-        if np.max(np.abs(t * step)) <= tol * max(1.0, np.max(np.abs(beta))):
-            break
-    return beta
+def _derivatives(table: DataFrame, features: list[str], label: str, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-likelihood, gradient and negated Hessian at ``beta``."""
+    m, y, w = F.col("_m"), F.col(label), F.col("w")
+    p = probability(m)
+    gain = y * m - F.greatest(m, F.lit(0.0)) - F.log1p(F.exp(-F.abs(m)))
+    pairs = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
+    sums = [F.sum(w * gain), *[F.sum(w * (y - p) * F.col(f)) for f in features]]
+    sums += [F.sum(w * p * (1 - p) * F.col(features[i]) * F.col(features[j])) for i, j in pairs]
+    found = [v or 0.0 for v in table.withColumn("_m", margin(features, beta)).agg(*sums).first()]
+    hessian = np.zeros((len(features), len(features)))
+    for (i, j), v in zip(pairs, found[1 + len(features) :]):
+        hessian[i, j] = hessian[j, i] = v
+    return found[0], np.array(found[1 : 1 + len(features)]), hessian
 
 
 def fit_logistic(df: DataFrame, features: list[str], label: str) -> np.ndarray:
-    """Weights of the no-intercept, unpenalised logistic model."""
-    table = compress(df, features, label)
-    rows = table.limit(DRIVER_ROWS_LIMIT + 1).collect()
-    if len(rows) <= DRIVER_ROWS_LIMIT:
-        x = np.array([[float(r[f]) for f in features] for r in rows]).reshape(len(rows), len(features))
-        y = np.array([float(r[label]) for r in rows])
-        w8 = np.array([float(r["w"]) for r in rows])
-        return _newton(x, y, w8)
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(table)
-    model = LogisticRegression(
-        featuresCol="_features",
-        labelCol=label,
-        weightCol="w",
-        fitIntercept=False,
-        regParam=0.0,
-        family="binomial",
-        maxIter=1000,
-        tol=1e-12,
-    ).fit(assembled)
-    return model.coefficients.toArray()
+    """Weights of the no-intercept, unpenalised logistic model.
+
+    Raises where the steps do not settle, as when the classes can be separated
+    without error and the weights grow without bound.
+    """
+    table = compress(df, features, label).persist()
+    try:
+        beta = np.zeros(len(features))
+        value, gradient, hessian = _derivatives(table, features, label, beta)
+        for _ in range(MAX_STEPS):
+            step = np.linalg.lstsq(hessian, gradient, rcond=None)[0]
+            if np.max(np.abs(step)) <= TOLERANCE * max(1.0, np.max(np.abs(beta))):
+                return beta + step
+            following = _derivatives(table, features, label, beta + step)
+            while following[0] < value - 1e-12 * abs(value):  # too far: go half the way
+                step = step / 2
+                following = _derivatives(table, features, label, beta + step)
+            beta, (value, gradient, hessian) = beta + step, following
+    finally:
+        table.unpersist()
+    raise ValueError(f"the logistic fit did not settle in {MAX_STEPS} steps")
 
 
 def margin(features: list[str], weights: np.ndarray) -> Column:

@@ -15,7 +15,7 @@ task, and the result does not depend on the order or batching of deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,6 +134,39 @@ def latest_versions(records: DataFrame) -> DataFrame:
     return latest.select(*KEY, "_v.*").select(*RECORD_COLUMNS, "line")
 
 
+def newer_versions(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``records`` (one per key) that are new or outrank the stored version of their key."""
+    rank = ("delivered_at", "line", "station_id")
+    old = stored.select(*[F.col(c).alias(f"_{c}") for c in KEY], F.struct(*rank).alias("_rank"))
+    same = F.col("system_id").eqNullSafe(F.col("_system_id")) & F.col("instant").eqNullSafe(F.col("_instant"))
+    return records.join(old, same & (F.col("_rank") >= F.struct(*rank)), "left_anti")
+
+
+def feed_gaps(current: DataFrame) -> DataFrame:
+    """Runs of hours without a record between two recorded hours of a station.
+
+    A station's hours are made distinct first, so a window holds one row per
+    hour of its span, however many records there are.
+    """
+    hour = F.unix_date("dteday").cast("long") * 24 + F.col("hr")
+    hours = current.where("station_id IS NOT NULL AND hr BETWEEN 0 AND 23")
+    hours = hours.select("system_id", "station_id", hour.alias("hour")).distinct()
+    following = F.lead("hour").over(Window.partitionBy("system_id", "station_id").orderBy("hour"))
+    gaps = hours.withColumn("following", following).where("following > hour + 1")
+    first, last = F.col("hour") + 1, F.col("following") - 1
+    day = lambda h: F.date_from_unix_date(F.floor(h / 24).cast("int"))
+    hr = lambda h: F.pmod(h, F.lit(24)).cast("int")
+    return gaps.select(
+        "system_id",
+        "station_id",
+        day(first).alias("from_day"),
+        hr(first).alias("from_hr"),
+        day(last).alias("to_day"),
+        hr(last).alias("to_hr"),
+        (last - first + 1).alias("missing_hours"),
+    )
+
+
 def current_records(raw: DataFrame) -> DataFrame:
     """Current typed record per (system_id, instant) from raw deliveries."""
     return latest_versions(good_records(classify_lines(raw))).select(*RECORD_COLUMNS)

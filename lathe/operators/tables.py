@@ -4,15 +4,11 @@ Tables are Parquet folders on whatever file system the path names (local,
 HDFS, S3, ...); folder listing goes through Hadoop's FileSystem API rather than
 the local OS, so the same code works on a cluster.
 
-Two kinds of keyed target are offered. ``merge_into`` keeps numbered
-snapshots ``<path>/snapshot=<n>``: a merge reads the newest complete snapshot
-(one with Spark's ``_SUCCESS`` marker), combines it with the new rows and
-writes the next one, so each merge rewrites the table. ``UpsertTable`` keeps
-a change log plus a base snapshot: each batch writes only its own resolved
-rows, reads merge the base with newer changes, and the log is folded into a
-new base every few batches, so a batch costs work in proportion to its size.
-Both resolve rows with an idempotent, order-independent rule (a max per key),
-so re-applying rows already merged leaves the content unchanged.
+``UpsertTable`` is a keyed target: a change log plus a base snapshot. Each batch
+writes only its own resolved rows, reads merge the base with newer changes, and
+the log is folded into a new base every few batches, so a batch costs work in
+proportion to its size. Rows are resolved with an idempotent, order-independent
+rule (a max per key), so re-applying rows already merged changes nothing.
 """
 
 from __future__ import annotations
@@ -50,45 +46,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    """Path of the newest complete snapshot of a merged target, if any."""
-    numbers = []
-    for name in list_dirs(spark, path):
-        if name.startswith("snapshot="):
-            snap = f"{path}/{name}"
-            if path_exists(spark, f"{snap}/_SUCCESS"):
-                numbers.append(int(name.split("=", 1)[1]))
-    if not numbers:
-        return None
-    return f"{path}/snapshot={max(numbers):08d}"
-
-
-def read_target(spark: SparkSession, path: str) -> DataFrame | None:
-    snap = latest_snapshot(spark, path)
-    return spark.read.parquet(snap) if snap else None
-
-
-def merge_into(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    resolve: Callable[[DataFrame], DataFrame],
-) -> str:
-    """Merge ``updates`` into the target at ``path`` and return the new snapshot.
-
-    ``resolve`` reduces a union of stored and new rows to one row per key; it
-    must be idempotent and order-independent (a max per key, for instance),
-    which makes a re-run over already merged rows change nothing.
-    """
-    current = read_target(spark, path)
-    combined = updates if current is None else current.unionByName(updates)
-    numbers = [int(n.split("=", 1)[1]) for n in list_dirs(spark, path) if n.startswith("snapshot=")]
-    nxt = max(numbers, default=0) + 1
-    snap = f"{path}/snapshot={nxt:08d}"
-    resolve(combined).write.mode("overwrite").parquet(snap)
-    return snap
-
-
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back.
 
@@ -102,57 +59,60 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 class UpsertTable:
-    """A keyed table fed by micro-batches: ``<path>/changes`` plus ``<path>/base``.
+    """A keyed table fed by batches: ``<path>/changes`` plus ``<path>/base``.
 
     ``resolve`` reduces rows to one per key (a max per key); it must be
     idempotent and order-independent. ``changes/batch=<id>`` holds each
     batch's resolved rows; ``base/upto=<id>`` holds the resolved table of all
-    batches up to ``id``.
+    batches up to ``id``. Folders that this object wrote are deleted once two
+    newer bases have made them needless, so a read begun before the last
+    compaction still finds its files.
     """
 
     def __init__(self, spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame], compact_every: int = 16):
         self.spark, self.path, self.resolve, self.compact_every = spark, path, resolve, compact_every
+        #: Folders written by this object, each with the base id that replaces it.
+        self.written: dict[str, int] = {}
 
-    def _bases(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, f"{self.path}/base"):
-            if name.startswith("upto=") and path_exists(self.spark, f"{self.path}/base/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+    def _complete(self, kind: str) -> dict[int, str]:
+        """Completely written folders of ``kind`` ('base' or 'changes') by id, ascending."""
+        folders = {int(name.split("=", 1)[1]): f"{self.path}/{kind}/{name}" for name in list_dirs(self.spark, f"{self.path}/{kind}") if "=" in name}
+        return {i: f for i, f in sorted(folders.items()) if path_exists(self.spark, f"{f}/_SUCCESS")}
 
     def next_batch(self) -> int:
         """The id after the highest batch written so far (0 for a new table)."""
-        ids = [int(n.split("=", 1)[1]) for n in list_dirs(self.spark, f"{self.path}/changes") if n.startswith("batch=")]
-        return max(ids, default=-1) + 1
+        return max([*self._complete("changes"), *self._complete("base")], default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.resolve(rows).write.mode("overwrite").parquet(f"{self.path}/changes/batch={batch_id:010d}")
+        folder = f"{self.path}/changes/batch={batch_id:010d}"
+        self.resolve(rows).write.mode("overwrite").parquet(folder)
+        self.written[folder] = batch_id
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
     def read(self) -> DataFrame | None:
         """The current table: base merged with the changes written after it."""
-        bases = self._bases()
-        parts = []
-        upto = -1
-        if bases:
-            upto = bases[-1]
-            parts.append(self.spark.read.parquet(f"{self.path}/base/upto={upto:010d}"))
-        if list_dirs(self.spark, f"{self.path}/changes"):
-            changes = self.spark.read.parquet(f"{self.path}/changes").where(F.col("batch") > upto).drop("batch")
-            parts.append(changes)
-        if not parts:
+        bases = self._complete("base")
+        upto = max(bases, default=-1)
+        folders = [*[bases[upto] for _ in bases][:1], *[f for i, f in self._complete("changes").items() if i > upto]]
+        if not folders:
             return None
-        combined = parts[0]
-        for extra in parts[1:]:
-            combined = combined.unionByName(extra)
-        return self.resolve(combined) if len(parts) > 1 or not bases else combined
+        rows = self.spark.read.parquet(*folders)
+        return rows if len(folders) == 1 else self.resolve(rows)
 
     def compact(self, upto: int) -> None:
-        """Fold every change up to batch ``upto`` into a new base snapshot."""
-        current = self.read()
-        if current is not None:
-            current.write.mode("overwrite").parquet(f"{self.path}/base/upto={upto:010d}")
+        """Fold every change up to batch ``upto`` into a new base; a complete base stays as it is."""
+        bases = self._complete("base")
+        if upto in bases or (current := self.read()) is None:
+            return
+        folder = f"{self.path}/base/upto={upto:010d}"
+        current.write.mode("overwrite").parquet(folder)
+        before = max(bases, default=-1)
+        for old in [f for f, replaced_by in self.written.items() if replaced_by <= before]:
+            fs, path = _fs(self.spark, old)
+            fs.delete(path, True)
+            del self.written[old]
+        self.written[folder] = upto + 1
 
 
 def write_by_status(spark: SparkSession, df: DataFrame, good: Column, path: str) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.operators.dictionary import apply_index, frequency_index, is_small, melt_values
+from lathe.operators.dictionary import apply_index, frequency_index, melt_values
 from lathe.operators.tables import materialize, write_table
 from lathe.session import fresh_dir
 from lathe.sources.readers import read_table, string_schema
@@ -36,14 +36,13 @@ def index_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fit frequency indices of ``columns`` on ``df`` and append ``<col>_idx``.
 
     The dictionary is computed once, written under the checkpoint folder and
-    read back for the size check and every lookup join.
+    read back for every lookup join.
     """
     spark = df.sparkSession
     dictionary = materialize(spark, frequency_index(df, columns, "col"), fresh_dir(spark, "frequency-index"))
-    small = is_small(dictionary)
     out = df
     for c in columns:
-        out = apply_index(out, dictionary, c, f"{c}_idx", "col", broadcast=small)
+        out = apply_index(out, dictionary, c, f"{c}_idx", "col")
     return out
 
 
@@ -55,11 +54,13 @@ def index_first_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """c1, c2, c3 with frequency indices of c1 and c2 appended.
 
-    The one-stage result (c1 indexed only) is written as a table first; both
-    stages fit their indices on the whole table before indexing any row.
+    The one-stage result (c1 indexed only) is written as a table beside it.
+    Indices are fitted on the whole table before any row is indexed.
     """
-    write_table(index_first_column(spark, data_dir), fresh_dir(spark, "index-one-stage"))
-    return index_columns(rows(spark, data_dir), INDEXED).select(*COLUMNS, "c1_idx", "c2_idx")
+    indexed = index_columns(rows(spark, data_dir), INDEXED).select(*COLUMNS, "c1_idx", "c2_idx")
+    indexed = materialize(spark, indexed, fresh_dir(spark, "index-two-stages"))
+    write_table(indexed.drop("c2_idx"), fresh_dir(spark, "index-one-stage"))
+    return indexed
 
 
 def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

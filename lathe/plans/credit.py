@@ -42,7 +42,11 @@ def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good rows typed to doubles (copies kept); bad rows written to quarantine."""
-    out = fresh_dir(spark, "credit-ingest")
+    return ingest(spark, data_dir, fresh_dir(spark, "credit-ingest"))
+
+
+def ingest(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Good rows; the 'rejected' part of ``<out>/rows`` keeps bad rows with their original cells."""
     classified = C.classify_rows(raw_rows(spark, data_dir))
     status = F.when(F.col("bad_column").isNull(), F.lit("good")).otherwise(F.lit("rejected"))
     write_table(classified.withColumn("status", status), f"{out}/rows", ["status"])
@@ -188,6 +192,35 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fit_tuned(spark: SparkSession, data_dir: str, ex: DataFrame):
+    """The forest with the best grid settings, fitted on the whole train side."""
+    train = RF.training_rows(ex.where(F.col("side") == "train")).cache()
+    try:
+        return RF.fit(train, RF.best_candidate(_search(spark, data_dir, train)))
+    finally:
+        train.unpersist()
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature contributes to the tuned forest's decisions; shares of 1."""
+    model = fit_tuned(spark, data_dir, examples(spark, data_dir))
+    rows = list(zip(C.FEATURES, model.featureImportances.toArray().tolist()))
+    return spark.createDataFrame(rows, "feature string, importance double")
+
+
+CUTOFFS = range(0, 101, 5)
+
+
+def credit_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good and bad held-out applications accepted and declined at each probability cut-off, in percent."""
+    ex = examples(spark, data_dir)
+    test = ex.where(F.col("side") == "test")
+    scored = RF.predict(fit_tuned(spark, data_dir, ex), test)
+    labels = RF.label_mapping(RF.label_index(typed_rows(spark, data_dir), C.LABEL), C.LABEL)
+    good, p = F.col(C.LABEL) == 1, F.col(f"probability_{int(labels[1.0])}")
+    return RF.accepted_at(scored.select(good.alias("good"), p.alias("p")), CUTOFFS)
+
+
 def credit_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline and grid-tuned forests scored by weighted F1 on one held-out side."""
     ex = examples(spark, data_dir)

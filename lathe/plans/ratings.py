@@ -17,7 +17,7 @@ from lathe.operators import ratings as RT
 from lathe.operators.evaluation import classification_summary
 from lathe.operators.logistic import fit_logistic, margin, predicted_class
 from lathe.operators.split import keyed_split
-from lathe.operators.tables import write_by_status
+from lathe.operators.tables import write_by_status, write_table
 from lathe.session import fresh_dir
 from lathe.sources.readers import read_table
 
@@ -79,12 +79,22 @@ def bankruptcy_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def bankruptcy_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on the keyed 70 % side; actual and predicted class of every good line.
+    """Fit on the keyed 70 % side; actual and predicted class of every good line."""
+    return predict_bankruptcy(spark, data_dir, fresh_dir(spark, "bankruptcy"))
 
-    Rejected lines are quarantined under the checkpoint folder; the held-out
-    rows are those with side = 'test'.
+
+def predict_bankruptcy(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Actual and predicted class of every good line, by a model of the train side.
+
+    Rejected lines are quarantined in ``<out_dir>/lines``; the held-out rows go
+    to ``<out_dir>/held-out`` as (real_result, predict_result).
     """
-    examples = ingest(spark, data_dir, fresh_dir(spark, "bankruptcy"))
+    scored = _scored_sides(ingest(spark, data_dir, out_dir))
+    write_table(scored.where(F.col("side") == "test").select("real_result", "predict_result"), f"{out_dir}/held-out")
+    return scored
+
+
+def _scored_sides(examples: DataFrame) -> DataFrame:
     sided = keyed_split(examples, ["line_no"], SPLIT_SEED, TRAIN_WEIGHT)
     weights = fit_logistic(sided.where(F.col("side") == "train"), RT.FEATURES, "label")
     return sided.select(
@@ -95,7 +105,12 @@ def bankruptcy_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bankruptcy_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted class of every held-out rating line."""
+    scored = _scored_sides(RT.encode(raw_lines(spark, data_dir)))
+    return scored.where(F.col("side") == "test").drop("side")
+
+
 def bankruptcy_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of the bankruptcy model on its held-out side."""
-    scored = bankruptcy_logistic_job(spark, data_dir).where(F.col("side") == "test")
-    return classification_summary(scored, "real_result", "predict_result")
+    return classification_summary(bankruptcy_holdout_predictions(spark, data_dir), "real_result", "predict_result")

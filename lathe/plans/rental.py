@@ -14,8 +14,6 @@ lines only, one row per (system_id, instant), the latest delivery winning.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +32,7 @@ from lathe.operators.onehot import (
 )
 from lathe.operators.split import keyed_split, unit_hash
 from lathe.operators.tables import UpsertTable, materialize, write_table
-from lathe.session import checkpoint_root, fresh_dir
+from lathe.session import fresh_dir
 from lathe.sources.readers import read_table
 
 TABLE = "rental_hours"
@@ -134,28 +132,33 @@ def rental_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_current(spark: SparkSession, data_dir: str, target: str, work_dir: str) -> DataFrame:
     """Merge all deliveries into the current-record table at ``target``.
 
-    Bad lines go to the quarantine partition under ``work_dir``. Each run adds
-    its resolved records to the table's change log; reading keeps, per
-    (system_id, instant), the latest delivery (ties: greatest line), so a
-    re-run over the same deliveries leaves the table's content unchanged.
+    Bad lines go to the quarantine partition under ``work_dir``. A run adds to
+    the table's change log only the records that are newer than the table's
+    own, so a re-run over deliveries already merged adds nothing.
     """
     good, _ = write_classified(spark, data_dir, work_dir)
     table = UpsertTable(spark, target, R.latest_versions)
-    table.upsert(good, table.next_batch())
+    stored = table.read()
+    if stored is not None:
+        good = materialize(spark, R.newer_versions(R.latest_versions(good), stored), f"{work_dir}/newer")
+    if stored is None or not good.isEmpty():
+        table.upsert(good, table.next_batch())
     return table.read()
 
 
-def current_target(spark: SparkSession, data_dir: str) -> str:
-    """The merge target of an input folder: the same path on every run, so
-    re-running the job merges into the table an earlier run left."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/rental-current-{digest}"
+def rental_current_hours(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One current record per (system_id, instant), later deliveries replacing earlier ones.
+
+    Name the ``target`` table to merge into what earlier runs left there; by
+    default the records are merged into a new one.
+    """
+    target = target or fresh_dir(spark, "rental-current")
+    return merge_current(spark, data_dir, target, fresh_dir(spark, "rental-lines")).select(*R.RECORD_COLUMNS)
 
 
-def rental_current_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per (system_id, instant), later deliveries replacing earlier ones."""
-    merged = merge_current(spark, data_dir, current_target(spark, data_dir), fresh_dir(spark, "rental-lines"))
-    return merged.select(*R.RECORD_COLUMNS)
+def rental_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of hours missing between two recorded hours of a station."""
+    return R.feed_gaps(current(spark, data_dir))
 
 
 def rental_count_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,6 +323,31 @@ def demand_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def demand_day_ahead_job(spark: SparkSession, data_dir: str, cutoff: str = "2026-07-01") -> DataFrame:
+    """Each station's hourly rentals from ``cutoff`` on, predicted a day ahead."""
+    return forecast_day_ahead(spark, data_dir, fresh_dir(spark, "rental-day-ahead"), cutoff)
+
+
+def forecast_day_ahead(spark: SparkSession, data_dir: str, out_dir: str, cutoff: str) -> DataFrame:
+    """Elastic net on the demand fields and the same hour's rentals the day before.
+
+    Fitted on records before ``cutoff``; records from then on are predicted.
+    Their errors go to ``<out_dir>/errors``, beside those of repeating the day before.
+    """
+    records = stored_current(spark, data_dir, out_dir).where(F.col("station_id").isNotNull())
+    hour = ["system_id", "station_id", "hr", "dteday"]
+    before = records.groupBy(*hour).agg(F.sum("cnt").cast("double").alias("cnt_day_before"))
+    pairs = records.join(before.withColumn("dteday", F.date_add("dteday", 1)), hour)
+    pairs = materialize(spark, pairs.withColumn("y", F.col("cnt").cast("double")), f"{out_dir}/pairs")
+    features = [*R.NUMERIC_FEATURES, "cnt_day_before"]
+    day = F.lit(cutoff).cast("date")
+    model = fit_elastic_net(pairs.where(F.col("dteday") < day), features, "y", REG_PARAM, ELASTIC_NET_PARAM)
+    test = pairs.where(F.col("dteday") >= day).withColumn("prediction", model.predict())
+    errors = [regression_errors(test, "y", p).withColumn("forecast", F.lit(p)) for p in ("prediction", "cnt_day_before")]
+    write_table(errors[0].unionByName(errors[1]), f"{out_dir}/errors")
+    return test.select(*R.KEY, F.col("y").alias("cnt"), "cnt_day_before", "prediction")
+
+
 def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the demand model for a range of penalty strengths."""
     fits = fit_elastic_net_path(demand_examples(spark, data_dir), R.NUMERIC_FEATURES, "y", PATH_REG_PARAMS, ELASTIC_NET_PARAM)

@@ -96,6 +96,22 @@ COUNT_MISMATCH_SQL = (
 FROM current WHERE cnt <> casual + registered"""
 )
 
+FEED_GAPS_SQL = (
+    _CURRENT
+    + """SELECT system_id, station_id,
+  CAST(DATE '1970-01-01' + CAST((h + 1) // 24 AS INTEGER) AS DATE) AS from_day, CAST((h + 1) % 24 AS INTEGER) AS from_hr,
+  CAST(DATE '1970-01-01' + CAST((following - 1) // 24 AS INTEGER) AS DATE) AS to_day, CAST((following - 1) % 24 AS INTEGER) AS to_hr,
+  following - h - 1 AS missing_hours
+FROM (
+  SELECT *, lead(h) OVER (PARTITION BY system_id, station_id ORDER BY h) AS following
+  FROM (
+    SELECT DISTINCT system_id, station_id, date_diff('day', DATE '1970-01-01', dteday) * 24 + hr AS h
+    FROM current WHERE station_id IS NOT NULL AND hr BETWEEN 0 AND 23
+  )
+)
+WHERE following > h + 1"""
+)
+
 PREVIEW_ROWS_SQL = _CURRENT + "SELECT system_id, instant, dteday, hr, cnt FROM current ORDER BY system_id, instant LIMIT 20"
 
 _CATEGORICAL = ["season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit"]

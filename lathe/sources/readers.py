@@ -6,6 +6,8 @@ types of a job do not depend on what a sample of the data looks like.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,14 +16,13 @@ from lathe.session import table_path
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
+    """Deal out a scan that is a single partition, which one task would parse alone.
 
-    Large inputs arrive as many files or row groups and are left alone; a
-    small single-file input would otherwise be parsed by one task.
+    Such a scan holds ``spark.sql.files.maxPartitionBytes`` at most, or one row
+    group. Inputs of several partitions are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
@@ -48,8 +49,9 @@ def read_text(spark: SparkSession, path: str, column: str = "line") -> DataFrame
 # CSV dialect: RFC 4180 quoting (quotes doubled inside quoted cells), cells may
 # span lines, no trimming, an empty unquoted cell is null and "" is empty text.
 # Spark turns both kinds of empty cell into null when they read as the same
-# text, so a quoted "" is read as a marker first and mapped back to "".
-_EMPTY_MARK = "\u0000"
+# text, so a quoted "" is read as a marker first and mapped back to "". The
+# marker is drawn anew in each process, so no cell can hold it.
+_EMPTY_MARK = uuid.uuid4().hex
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',

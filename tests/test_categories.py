@@ -53,16 +53,18 @@ def test_approx_cardinality_within_error(spark, odd):
         assert abs(approx[col] - e) <= 0.05 * e + 1
 
 
-def test_distributed_numbering_equals_single_window(spark):
+def test_numbering_over_many_partitions(spark):
     from lathe.operators.dictionary import rank_within
 
-    rows = [("a" if i % 3 else "b", f"v{i % 97:03d}", i % 7) for i in range(600)]
-    df = spark.createDataFrame(rows, "col string, value string, n int").dropDuplicates(["col", "value"])
-    order = [F.col("n").desc(), F.col("value").asc()]
-    one = sorted(tuple(r) for r in rank_within(df, "col", order, "idx").collect())
-    many = sorted(tuple(r) for r in rank_within(df, "col", order, "idx", single_task_limit=10).collect())
-    assert one == many
-    by_col = {}
-    for c, _, _, idx in many:
-        by_col.setdefault(c, []).append(idx)
-    assert all(sorted(v) == list(range(len(v))) for v in by_col.values())
+    rows = sorted({("a" if i % 3 else "b", f"v{i % 97:03d}", i % 97 % 7) for i in range(600)})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame(rows, "col string, value string, n int")
+        got = rank_within(df, "col", [F.col("n").desc(), F.col("value").asc()], "idx").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = []
+    for col in "ab":
+        own = sorted((r for r in rows if r[0] == col), key=lambda r: (-r[2], r[1]))
+        want += [(*r, i) for i, r in enumerate(own)]
+    assert sorted(map(tuple, got)) == sorted(want)

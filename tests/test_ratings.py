@@ -11,6 +11,7 @@ from lathe.operators.logistic import fit_logistic, margin, predicted_class, prob
 from lathe.operators.split import keyed_split
 from lathe.plans import ratings as P
 from lathe.plans import ratings_sql as SQL
+from lathe.session import fresh_dir
 from tests.conftest import as_multiset, duck
 
 
@@ -99,3 +100,16 @@ def test_holdout_metrics_score_the_test_side(spark, sf01):
     assert m["n"] == len(job)
     assert m["accuracy"] == sum(r["real_result"] == r["predict_result"] for r in job) / len(job)
     assert 0.0 <= m["weighted_f1"] <= 1.0
+
+
+def test_held_out_rows_are_written(spark, sf01):
+    out = fresh_dir(spark, "held-out-test")
+    job = P.predict_bankruptcy(spark, sf01, out).where("side = 'test'").select("line_no", "real_result", "predict_result")
+    assert as_multiset(spark.read.parquet(f"{out}/held-out").collect()) == as_multiset(job.drop("line_no").collect())
+    assert as_multiset(P.bankruptcy_holdout_predictions(spark, sf01).collect()) == as_multiset(job.collect())
+
+
+def test_separable_classes_raise(spark):
+    df = spark.createDataFrame([(1.0, 1.0), (-1.0, 0.0)], "x double, y double")
+    with pytest.raises(ValueError):
+        fit_logistic(df, ["x"], "y")

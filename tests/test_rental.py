@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lathe.operators import rental as R
-from lathe.operators.tables import list_dirs, merge_into, read_target
+from lathe.operators.tables import UpsertTable, list_dirs
 from lathe.plans import rental as P
 from lathe.plans import rental_sql as SQL
 from lathe.session import fresh_dir
@@ -81,11 +81,27 @@ def test_current_records_do_not_depend_on_order_or_batches(spark):
     expected = as_multiset(R.current_records(raw(spark, rows)).collect())
     shuffled = raw(spark, list(reversed(rows))).repartition(3)
     assert as_multiset(R.current_records(shuffled).collect()) == expected
-    target = fresh_dir(spark, "merge-test")
-    for chunk in (rows[:2], rows[2:4], rows[4:], rows[:3]):  # the last batch is a re-delivery
-        merge_into(spark, target, R.good_records(R.classify_lines(raw(spark, chunk))), R.latest_versions)
-    merged = read_target(spark, target).select(*R.RECORD_COLUMNS)
-    assert as_multiset(merged.collect()) == expected
+    table = UpsertTable(spark, fresh_dir(spark, "merge-test"), R.latest_versions, compact_every=2)
+    for i, chunk in enumerate((rows[:2], rows[2:4], rows[4:], rows[:3])):  # the last batch is a re-delivery
+        table.upsert(R.good_records(R.classify_lines(raw(spark, chunk))), i)
+    assert as_multiset(table.read().select(*R.RECORD_COLUMNS).collect()) == expected
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_replayed_and_folded_batches(spark, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        table = UpsertTable(spark, fresh_dir(spark, "replay-test"), R.latest_versions, compact_every=2)
+        for i in range(8):
+            batch = R.good_records(R.classify_lines(raw(spark, [(i % 3, 1, T0 + dt.timedelta(minutes=i), GOOD)])))
+            table.upsert(batch, i)
+            table.upsert(batch, i)  # a batch replayed after a stop
+        got = {r["system_id"]: r["delivered_at"] for r in table.read().collect()}
+        assert got == {s: T0 + dt.timedelta(minutes=m) for s, m in ((0, 6), (1, 7), (2, 5))}
+        assert len(list_dirs(spark, f"{table.path}/base")) == 2 and len(list_dirs(spark, f"{table.path}/changes")) == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
 def test_mismatch_and_preview(spark):
@@ -101,6 +117,7 @@ CASES = [
     (P.rental_rejected_lines, SQL.REJECTED_LINES_SQL),
     (P.rental_current_hours, SQL.CURRENT_HOURS_SQL),
     (P.rental_count_mismatch, SQL.COUNT_MISMATCH_SQL),
+    (P.rental_feed_gaps, SQL.FEED_GAPS_SQL),
     (P.rental_reject_summary, SQL.REJECT_SUMMARY_SQL),
     (P.rental_late_arrivals, SQL.LATE_ARRIVALS_SQL),
     (P.preview_rows, SQL.PREVIEW_ROWS_SQL),
@@ -131,12 +148,33 @@ def test_one_hot_blocks_hold_exactly_one_slot_each(spark, sf001):
     assert ones.where(F.col("s") != 8.0).count() == 0
 
 
-def test_rerun_merges_into_the_same_target_without_change(spark, sf001):
-    first = as_multiset(P.rental_current_hours(spark, sf001).collect())
-    second = as_multiset(P.rental_current_hours(spark, sf001).collect())
-    assert first == second
-    runs = [d for d in list_dirs(spark, P.current_target(spark, sf001) + "/changes") if d.startswith("batch=")]
-    assert len(runs) >= 2
+def test_reruns_into_one_target_add_nothing(spark, sf001):
+    target = fresh_dir(spark, "rerun-test")
+    runs = [as_multiset(P.rental_current_hours(spark, sf001, target).collect()) for _ in range(3)]
+    assert runs[0] == runs[1] == runs[2] == as_multiset(P.current(spark, sf001).collect())
+    assert len(list_dirs(spark, f"{target}/changes")) == 1
+
+
+def test_replaced_input_leaves_no_stale_records(spark, tmp_path):
+    path = str(tmp_path / "rental_hours.parquet")
+    for rows in ([(1, 1, T0, GOOD), (2, 1, T0, GOOD)], [(3, 1, T0, GOOD)]):
+        raw(spark, rows).write.mode("overwrite").parquet(path)
+        got = P.rental_current_hours(spark, str(tmp_path)).collect()
+        assert sorted(r["system_id"] for r in got) == [r[0] for r in rows]
+
+
+def test_day_ahead_pairs_and_errors(spark, sf01):
+    out = fresh_dir(spark, "day-ahead-test")
+    got = {(r["system_id"], r["instant"]): r["cnt_day_before"] for r in P.forecast_day_ahead(spark, sf01, out, "2026-07-01").collect()}
+    records = [r for r in P.current(spark, sf01).collect() if r["station_id"] is not None]
+    total = {}
+    for r in records:
+        key = (r["system_id"], r["station_id"], r["hr"], r["dteday"] + dt.timedelta(days=1))
+        total[key] = total.get(key, 0) + r["cnt"]
+    late = [r for r in records if r["dteday"] >= dt.date(2026, 7, 1)]
+    keys = {(r["system_id"], r["instant"]): (r["system_id"], r["station_id"], r["hr"], r["dteday"]) for r in late}
+    assert got == {k: total[v] for k, v in keys.items() if v in total}
+    assert spark.read.parquet(f"{out}/errors").count() == 2
 
 
 def test_late_arrivals_on_made_up_deliveries(spark, tmp_path):

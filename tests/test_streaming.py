@@ -89,7 +89,7 @@ def test_compaction_keeps_the_same_table(spark):
     for i, b in enumerate(batches):
         good = R.good_records(R.classify_lines(spark.createDataFrame(b, R.RAW_SCHEMA)))
         table.upsert(good, i)
-    assert table._bases() == [1, 3]
+    assert list(table._complete("base")) == [1, 3]
     everything = spark.createDataFrame([r for b in batches for r in b], R.RAW_SCHEMA)
     want = as_multiset(R.current_records(everything).collect())
     assert as_multiset(table.read().select(*R.RECORD_COLUMNS).collect()) == want
