@@ -32,6 +32,8 @@ from lathe.llm.tokens import WordEncoder, tokenizer_json
 #: Ids per word and their bits, by selector.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = 60 // COUNTS
+#: Ids below ``WIDTHS[s]`` fit selector ``s``.
+WIDTHS = np.uint64(1) << BITS.astype(np.uint64)
 HEADER = "<4sQIIII"
 DOC = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("ids", "<u4"), ("ends", "u1")])
 BLOCK_IDS = 65_536
@@ -41,18 +43,16 @@ FILE_CHARS = 16_000_000
 
 def encode_words(ids: np.ndarray) -> np.ndarray:
     """Pack ids below 2**60 into Simple-8b words, as many per word as fit."""
-    need = np.ones(len(ids), np.int64)
-    for bits in BITS[1:]:
-        need[ids >= (1 << int(bits_before(bits)))] = bits
-    # How far each selector reaches from each place: the next id that needs more bits than it gives.
-    n = len(ids)
-    fits = []
-    for count, bits in zip(COUNTS.tolist(), BITS.tolist()):
-        wide = np.append(np.flatnonzero(need > bits), n)
-        fits.append(wide[np.searchsorted(wide, np.arange(n))] - np.arange(n) >= min(count, n))
-    choice = np.full(n, len(COUNTS) - 1)
-    for s in range(len(COUNTS) - 2, -1, -1):
-        choice[fits[s] & (np.arange(n) + COUNTS[s] <= n)] = s
+    n, size = len(ids), 1
+    # The selector that each id needs, and from it the greatest need among the next ``size`` ids.
+    need = np.searchsorted(WIDTHS, ids.astype(np.uint64), side="right").astype(np.uint8)
+    choice = np.full(n, len(COUNTS) - 1, np.uint8)
+    for s, count in reversed(list(enumerate(COUNTS.tolist()))):
+        if count > n:
+            break
+        need = np.maximum(need[: len(need) - (count - size)], need[count - size :])
+        choice[: len(need)][need <= s] = s
+        size = count
     steps, starts, at = COUNTS[choice].tolist(), [], 0
     while at < n:
         starts.append(at)
@@ -66,11 +66,6 @@ def encode_words(ids: np.ndarray) -> np.ndarray:
     return words
 
 
-def bits_before(bits: int) -> int:
-    """The next smaller width that a selector offers."""
-    return int(BITS[BITS < bits].max())
-
-
 def decode_words(words: np.ndarray) -> np.ndarray:
     """The ids that ``encode_words`` packed."""
     choice = (words & np.uint64(15)).astype(np.int64)
