@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lathe.llm.common import Scratch
 from lathe.llm.rounds import settle
-from lathe.llm.tokens import WordEncoder, tokenizer_json
+from lathe.llm.tokens import tokenizer_json, worker_encoder
 
 GROUP_ROWS = 4_000
 NO_ID = -(2**63)
@@ -37,7 +37,7 @@ def cut(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_col
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = worker_encoder(definition)
         for b in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(b.column(0).to_pylist(), b.column(1)):

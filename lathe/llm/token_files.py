@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lathe.llm.tokens import WordEncoder, tokenizer_json
+from lathe.llm.tokens import tokenizer_json, worker_encoder
 
 #: Ids per word and their bits, by selector.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -109,7 +109,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
     definition = tokenizer_json(tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = worker_encoder(definition)
         held, parts, room = [], [], BLOCK_IDS
 
         def block() -> pa.RecordBatch:

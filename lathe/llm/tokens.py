@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import struct
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
 
-#: Cached words per task, about 150 bytes each.
+#: Cached words per Python worker, about 150 bytes each.
 CACHED_WORDS = 1_200_000
 #: The byte-level pre-tokenizer's split pattern.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -80,6 +81,12 @@ class WordEncoder:
         return [" ".join(x) for x in out]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its encoded words from task to task."""
+    return WordEncoder(tokenizer_json)
+
+
 def tokenizer_json(path: str) -> str:
     """The tokenizer's definition, read where the job is started; a few MB that tasks get with their code."""
     with open(path, encoding="utf-8") as f:
