@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lathe.llm.common import Scratch
 from lathe.llm.tokens import tokenizer_json, worker_encoder
 
 #: Ids per word and their bits, by selector.
@@ -157,6 +158,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(path).select(F.element_at(F.split("path", "/"), -1), "content")
     rows = files.mapInArrow(run, "file string, doc_id long, start long, n_tokens long, ids_crc32 long")
+    rows = Scratch(spark, "token-rows").store(rows, "rows")
     # One row per file, so the running total over all files is a small table.
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("ids"))
     before = F.coalesce(F.sum("ids").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

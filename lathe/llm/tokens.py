@@ -35,14 +35,16 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
+        #: Ids of pieces and their parts; those that begin with a space stand without it in ``spaced``.
+        self.spaced: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
+        known, key = (self.spaced, part[1:]) if part[0] == " " else (self.parts, part)
+        ids = known.get(key)
         if ids is None:
             name = part.encode().decode("latin-1").translate(BYTE_NAMES)
-            ids = self.parts[part] = _packed([t.id for t in self.model.tokenize(name)])
+            ids = known[key] = _packed([t.id for t in self.model.tokenize(name)])
         return ids
 
     def _piece(self, piece: str) -> bytes:
@@ -57,7 +59,7 @@ class WordEncoder:
         pieces = text.split(" ")
         if ODD_SPACES.search(text) or text[-1] == " ":
             pieces = self._whole_spaces(pieces)
-        known = self.pieces
+        known = self.spaced
         if len(known) + len(self.parts) > CACHED_WORDS:
             known.clear()
             self.parts.clear()
