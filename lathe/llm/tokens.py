@@ -15,7 +15,8 @@ CACHED_WORDS = 1_200_000
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Byte-level vocabularies write a printable byte as itself and the others, in order, as characters from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+OTHERS = [b for b in range(256) if b not in PRINTABLE]
+BYTE_NAMES = [chr(256 + OTHERS.index(b) if b in OTHERS else b) for b in range(256)]
 ODD_SPACES = re.compile(r" \s")
 
 
@@ -43,12 +44,12 @@ class WordEncoder:
         known, key = (self.spaced, part[1:]) if part[0] == " " else (self.parts, part)
         ids = known.get(key)
         if ids is None:
-            name = part.encode().decode("latin-1").translate(BYTE_NAMES)
+            name = "".join(map(BYTE_NAMES.__getitem__, part.encode()))
             ids = known[key] = _packed([t.id for t in self.model.tokenize(name)])
         return ids
 
-    def _piece(self, piece: str) -> bytes:
-        if any(a in piece for a in self.added):
+    def _piece(self, piece: str, added: bool) -> bytes:
+        if added and any(a in piece for a in self.added):
             return _packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         return b"".join(map(self._part, PARTS.findall(piece)))
 
@@ -63,10 +64,12 @@ class WordEncoder:
         if len(known) + len(self.parts) > CACHED_WORDS:
             known.clear()
             self.parts.clear()
-        first = self._piece(pieces[0])
+        added = any(a in text for a in self.added)
+        first = self._piece(pieces[0], added)
         del pieces[0]
         for p in set(pieces).difference(known):
-            known[p] = self._piece(" " + p)
+            # A word of letters alone is one part.
+            known[p] = self._part(" " + p) if p.isalpha() and not added else self._piece(" " + p, added)
         return first + b"".join(map(known.__getitem__, pieces))
 
     @staticmethod
