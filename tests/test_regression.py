@@ -6,6 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from lathe.operators import rental as R
 from lathe.operators.gradient import gradient_descent, gram_stats, predict_slots
 from lathe.operators.linear import fit_elastic_net, fit_elastic_net_by_group, fit_elastic_net_path
 from lathe.plans import rental as P
@@ -72,23 +73,89 @@ def test_descent_matches_dense_recurrence(spark, sf001):
     mixed = P.mixed_features(spark, sf001).collect()
     x = np.array([r["features"] for r in mixed])
     y = np.array([r["label"] for r in mixed])
-    w = np.zeros(x.shape[1])
+    w, steps = np.zeros(x.shape[1]), []
     for t in range(1, 21):
         new = w - 0.5 / np.sqrt(t) * (x.T @ (x @ w - y)) / len(y)
         done = np.linalg.norm(new - w) < 0.001 * max(np.linalg.norm(new), 1.0)
+        steps.append((t, 0.5 / np.sqrt(t), np.mean((x @ new - y) ** 2), np.linalg.norm(new), np.linalg.norm(new - w)))
         w = new
         if done:
             break
     got = np.array([r["weight"] for r in P.gd_regression_weights(spark, sf001).orderBy("slot").collect()])
     assert np.allclose(got, w, rtol=1e-9, atol=1e-9 * np.abs(w).max())
     trace = P.gd_regression_trace(spark, sf001).orderBy("t").collect()
-    assert trace[-1]["t"] == t
+    assert np.allclose([tuple(r) for r in trace], steps, rtol=1e-7)
     preds = {(r["system_id"], r["instant"]): r["prediction"] for r in P.demand_one_hot_gd_job(spark, sf001).collect()}
     want = x @ w
     keys = [(r["system_id"], r["instant"]) for r in mixed]
     assert np.allclose([preds[k] for k in keys], want, rtol=1e-9, atol=1e-9 * np.abs(want).max())
 
 
+def assert_minimiser(x, y, terms, reg, alpha):
+    """The optimality conditions of the elastic net at intercept and weights ``terms``."""
+    w = np.array([terms[f] for f in R.NUMERIC_FEATURES])
+    sd, sd_y = x.std(axis=0), y.std()
+    rest = y - terms["intercept"] - x @ w
+    close = 1e-6 * (1 + sd_y)
+    assert abs(rest.mean()) < close
+    varies = sd > 1e-5 * np.sqrt((x**2).mean(axis=0))
+    assert not w[~varies].any()
+    if sd_y == 0:
+        assert not w.any()
+        return
+    x, sd, w = x[:, varies], sd[varies], w[varies]
+    pull = ((x - x.mean(axis=0)) / sd * rest[:, None]).mean(axis=0) - reg * (1 - alpha) / sd_y * sd * w
+    assert np.allclose(pull[w != 0], reg * alpha * np.sign(w[w != 0]), rtol=0, atol=close)
+    assert (np.abs(pull[w == 0]) <= reg * alpha + close).all()
+
+
+@pytest.fixture(scope="module")
+def demand(spark, sf001):
+    """Current records by key: (system_id, features, cnt)."""
+    rows = P.current(spark, sf001).select(*R.KEY, *R.NUMERIC_FEATURES, "cnt").collect()
+    return {(r["system_id"], r["instant"]): (r["system_id"], [float(r[f]) for f in R.NUMERIC_FEATURES], float(r["cnt"])) for r in rows}
+
+
+def test_demand_models_are_minimisers(spark, sf001, demand):
+    systems, x, y = (np.array(c) for c in zip(*demand.values()))
+    terms = {r["term"]: r["coefficient"] for r in P.elastic_net_coefficients(spark, sf001).collect()}
+    assert_minimiser(x, y, terms, 0.3, 0.8)
+
+    path = {}
+    for r in P.elastic_net_path(spark, sf001).collect():
+        path.setdefault(r["reg_param"], {})[r["term"]] = r["coefficient"]
+    assert sorted(path) == sorted(P.PATH_REG_PARAMS)
+    for reg, fitted in path.items():
+        assert_minimiser(x, y, fitted, reg, 0.8)
+
+    by_system = {}
+    for r in P.per_system_elastic_net(spark, sf001).collect():
+        by_system.setdefault((r["system_id"], r["n_records"]), {})[r["term"]] = r["coefficient"]
+    assert sorted(by_system) == sorted(zip(*(c.tolist() for c in np.unique(systems, return_counts=True))))
+    for (system, _), fitted in by_system.items():
+        assert_minimiser(x[systems == system], y[systems == system], fitted, 0.3, 0.8)
+
+    weights = np.array([terms[f] for f in R.NUMERIC_FEATURES])
+    scored = P.demand_elastic_net_job(spark, sf001).collect()
+    assert abs(len(scored) / len(demand) - 0.3) < 4 * np.sqrt(0.21 / len(demand))
+    everything = P.elastic_net_score_all(spark, sf001).collect()
+    assert len(everything) == len(demand)
+    for r in scored + everything:
+        _, features, cnt = demand[r["system_id"], r["instant"]]
+        assert r["cnt"] == cnt and r["prediction"] == pytest.approx(terms["intercept"] + weights @ features, abs=1e-6)
+
+
+def test_mixed_features_hold_each_value_in_its_slot(spark, sf001):
+    records = {(r["system_id"], r["instant"]): r for r in P.current(spark, sf001).collect()}
+    slots = [(f, v) for f in R.CATEGORICAL for v in sorted({str(r[f]) for r in records.values()})]
+    mixed = P.mixed_features(spark, sf001).collect()
+    assert len(mixed) == len(records)
+    for m in mixed:
+        r = records[m["system_id"], m["instant"]]
+        want = [float(str(r[f]) == v) for f, v in slots] + [float(r[c]) for c in R.MEASURES]
+        assert (m["features"], m["label"]) == (want, r["cnt"])
+
+
 def test_predict_slots_sums_hot_weights(spark):
     df = spark.createDataFrame([([0, 2], 0.5)], "slots array<int>, m double")
     got = df.select(predict_slots(df, np.array([1.0, 10.0, 100.0, 4.0]), "slots", ["m"], 3)).first()[0]
