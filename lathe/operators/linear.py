@@ -127,6 +127,8 @@ def solve_elastic_net(
                 v[j] = new
             if largest <= tol * scale:
                 break
+        else:
+            raise RuntimeError(f"the elastic net did not converge in {max_sweeps} sweeps")
         w[active] = v / s
     return float(mean_y - w @ mean), w
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lathe.operators import rental as R
 from lathe.operators.gradient import gradient_descent, gram_stats, predict_slots
-from lathe.operators.linear import fit_elastic_net, fit_elastic_net_by_group, fit_elastic_net_path
+from lathe.operators.linear import fit_elastic_net, fit_elastic_net_by_group, fit_elastic_net_path, moments, solve_elastic_net
 from lathe.plans import rental as P
 
 
@@ -47,6 +47,12 @@ def test_constant_label_gives_mean_and_zero_weights(spark):
     assert model.intercept == pytest.approx(4.0) and not model.coefficients.any()
 
 
+def test_unconverged_fit_is_an_error(spark):
+    stats = moments(synthetic(spark), FEATURES, "y").first().asDict()
+    with pytest.raises(RuntimeError, match="converge"):
+        solve_elastic_net(stats, len(FEATURES), 0.3, 0.8, max_sweeps=1)
+
+
 def test_group_fits_equal_separate_fits(spark):
     df = synthetic(spark)
     grouped = {(r["g"], r["term"]): r["coefficient"] for r in fit_elastic_net_by_group(df, ["g"], FEATURES, "y").collect()}
