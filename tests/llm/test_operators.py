@@ -193,6 +193,22 @@ def test_personal_data(spark, empty):
     assert personal_data.find(empty).count() == 0
 
 
+def test_personal_data_without_the_marks_of_rules(spark):
+    """Made-up addresses and numbers; most phone numbers lack the country code."""
+    r = random.Random(2)
+    n = lambda k: "".join(r.choice("123456789") for _ in range(k))
+    known = [f"{w} +49 {n(3)} {n(7)}" for w in ["call", "or", "from"] * 30] + [f"{w} ann{n(2)}@host{n(1)}.example.com" for w in ["mail", "or", "from"] * 30]
+    known += [f"{w} {r.randrange(1, 255)}.{n(2)}.{n(2)}.{n(1)}" for w in ["host", "or", "from"] * 30]
+    known += ["paid by card 4111 1111 1111 1111", "paid by card 5500 0000 0000 0004", "paid by card 4012 8888 8888 1881", "paid by card 4222 2222 2222 2220"] * 5
+    known += [f"on {r.randrange(1990, 2030)}-0{n(1)}-1{n(1)} version {n(1)}.{n(2)}.{n(3)}.9{n(2)}" for _ in range(60)]
+    open_ones = [f"call 0{n(3)} {n(7)}" for _ in range(300)] + ["mail eve12 [at] host3.example.com", "from 10[.]20[.]30[.]4", "paid by card 4111.1111.1111.1111", "on 2024-05-17", "version 2.14.330.999"]
+    found = personal_data.find(spark.createDataFrame(list(enumerate(known + open_ones)), "doc_id long, text string"))
+    got = dict(found.select("doc_id", personal_data.listed(found["all_spans"])).collect())
+    got = [got[len(known) + i] for i in range(len(open_ones))]
+    assert got[:300] == ["phone:5:17"] * 300
+    assert got[300:] == ["email:5:33", "ip:5:21", "card:13:32", "", ""]
+
+
 def test_toxicity(spark):
     """Made-up insults: a labelled word, a disguised one, and a quotation."""
     r = random.Random(1)
