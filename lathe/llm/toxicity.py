@@ -32,8 +32,26 @@ SHORTEST, LONGEST = 4, 12
 #: common words, so for them the edited word must hold a digit, as in a disguised spelling.
 FUZZY_LENGTH = 6
 WORDS = re.compile(r"[^\W_]+")
-QUOTES = "\"'“”„«»‘’`"
-CONTEXT = 60
+#: Marks that open a quotation, with those that close it.
+QUOTES = {'"': '"', "'": "'", "`": "`'", "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "‚": "‘’"}
+MARKS = re.compile("[" + "".join(sorted({*QUOTES, *"".join(QUOTES.values())})) + "]")
+#: Marks that open and close alike, or stand for something else; the characters beside them tell.
+UNSURE = "\"'`”’"
+
+
+def quoted_places(text: str) -> bytearray:
+    """1 for each character inside a quotation that is opened and closed, else 0."""
+    inside, opened = bytearray(len(text)), {}
+    for m in MARKS.finditer(text):
+        mark, i = m[0], m.start()
+        before, after = text[i - 1 : i] or " ", text[i + 1 : i + 2] or " "
+        closing = [o for o in opened if mark in QUOTES[o]]
+        if closing and (mark not in UNSURE or not (before.isspace() or after.isalnum())):
+            start = max(opened.pop(o) for o in closing)
+            inside[start:i] = b"\1" * (i - start)
+        elif mark in QUOTES and (mark not in UNSURE or not (before.isalnum() or after.isspace())):
+            opened[mark] = i
+    return inside
 
 
 @dataclass
@@ -103,26 +121,16 @@ class Reader:
         self.seen |= words
         plain = misspelled = quoted = 0
         if found := words & self.hits.keys():
+            inside = quoted_places(low)
             for m in WORDS.finditer(low):
                 if m[0] in found:
-                    before, after = low[max(0, m.start() - CONTEXT) : m.start()], low[m.end() : m.end() + CONTEXT]
-                    if self._open_quote(before) and any(q in after for q in QUOTES):
+                    if inside[m.start()]:
                         quoted += 1
                     else:
                         plain += 1
                         misspelled += self.hits[m[0]]
         return min(plain, 3), min(misspelled, 3), min(quoted, 3)
 
-    @staticmethod
-    def _open_quote(before: str) -> bool:
-        """Whether a quotation that opens at a word's start is still open."""
-        state = False
-        for i, c in enumerate(before):
-            if c in QUOTES:
-                inside = 0 < i < len(before) - 1 and before[i - 1].isalnum() and before[i + 1].isalnum()
-                state = state if inside else not state
-        return state
-
 
 def _choose_terms(rows: list, toxic: int) -> list[str]:
     """Longest forms that still stand for what their beginnings stand for, without overlaps."""

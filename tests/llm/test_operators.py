@@ -218,3 +218,13 @@ def test_toxicity(spark):
     new = [plain() + " grumblewit", plain() + " grumblewjt", 'they wrote "grumblewit" once', plain(), "", None]
     scores = [x[0] for x in spark.createDataFrame([(t,) for t in new], "text string").coalesce(1).select(toxicity.score(model, F.col("text"))).collect()]
     assert [s >= 0.7 for s in scores] == [True, True, False, False, False, False]
+
+
+def test_quotations_are_paired_over_the_whole_text():
+    """Made-up speech around a made-up insult."""
+    reader = toxicity.Reader(toxicity.Lexicon(["grumblewit"]))
+    speech = "we walked along the river until the evening came and then we all went home again"
+    abuse = [f'"{speech}" You grumblewit, don\'t come back', 'a 5" pipe, grumblewit, and "more"', "the dogs' grumblewit isn't 'here'"]
+    reports = [f'"{speech} grumblewit {speech}"', "« grumblewit »", "„grumblewit“", "»grumblewit«", "she said 'you don't, grumblewit' twice"]
+    assert [reader.counts(x) for x in abuse] == [(1, 0, 0)] * 3
+    assert [reader.counts(x) for x in reports] == [(0, 0, 1)] * 5
