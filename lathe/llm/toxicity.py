@@ -15,6 +15,7 @@ are no input of a score. Without toxic and clean examples every score is 0.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,11 +24,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lathe.llm.common import Scratch
+
 #: Labelled documents that a lexicon and its weights are learned from, at most about.
 TRAINING_ROWS = 12_000
 #: Terms a lexicon may hold.
 LEXICON_TERMS = 1_000
 SHORTEST, LONGEST = 4, 12
+#: A term is so many times as frequent in toxic texts as in clean ones, outside quotations.
+RATIO = 20
+#: Words in a row by which near copies of a text are known.
+SHINGLE = 4
 #: Terms of this length or more may be one edit away. Shorter ones are an edit from many
 #: common words, so for them the edited word must hold a digit, as in a disguised spelling.
 FUZZY_LENGTH = 6
@@ -132,6 +139,17 @@ class Reader:
         return min(plain, 3), min(misspelled, 3), min(quoted, 3)
 
 
+def _plain_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(word, toxic, alike) for each word that a text holds outside quotations; near copies mostly share ``alike``."""
+    for p in parts:
+        for text, toxic in zip(p["text"], p["toxic"]):
+            low = (text or "").lower()
+            inside = quoted_places(low)
+            words = [m[0] for m in WORDS.finditer(low) if not inside[m.start()]]
+            alike = min((zlib.crc32(" ".join(words[i : i + SHINGLE]).encode()) for i in range(max(1, len(words) - SHINGLE + 1))), default=0)
+            yield pd.DataFrame({"word": sorted({w for w in words if len(w) >= SHORTEST})}).assign(toxic=toxic, alike=alike)
+
+
 def _choose_terms(rows: list, toxic: int) -> list[str]:
     """Longest forms that still stand for what their beginnings stand for, without overlaps."""
     starts = {r["term"]: r["toxic"] for r in rows if r["term"].endswith("*")}
@@ -163,15 +181,20 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < part * 1_000_000)
     sample = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text")).join(F.broadcast(chosen), "doc_id")
     # Copies would make the words of one document look telling.
-    sample = sample.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    of_word = sample.select("toxic", F.explode(words).alias("word")).where(F.length("word") >= SHORTEST)
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    sample = scratch.store(sample.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic")), "sample")  # TRAINING_ROWS rows
+    known = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = known.get(1, 0), known.get(0, 0)
+    if not n_toxic or not n_clean:
+        return Model(Lexicon([]), None)
+    of_word = sample.mapInPandas(_plain_words, "word string, toxic int, alike long").distinct()
     of_word = of_word.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    of_word = scratch.store(of_word, "words")
     starts = F.transform(F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST))), lambda n: F.concat(F.substring("word", F.lit(1), n), F.lit("*")))
     terms = of_word.select("toxic", "clean", F.explode(F.concat(F.array("word"), starts)).alias("term"))
     terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = terms.where("toxic >= 5 AND clean <= 0.01 * toxic").orderBy(F.desc("toxic"), "term").limit(20 * LEXICON_TERMS)
-    n_toxic = sample.agg(F.sum("toxic")).first()[0] or 0
+    ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * ((n_clean + 1) / (n_toxic + 1))
+    telling = terms.where((F.col("toxic") >= 5) & (ratio >= RATIO)).orderBy(F.desc("toxic"), "term").limit(20 * LEXICON_TERMS)
     lexicon = Lexicon(_choose_terms(telling.collect(), n_toxic)[:LEXICON_TERMS])
 
     def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -228,3 +228,24 @@ def test_quotations_are_paired_over_the_whole_text():
     reports = [f'"{speech} grumblewit {speech}"', "« grumblewit »", "„grumblewit“", "»grumblewit«", "she said 'you don't, grumblewit' twice"]
     assert [reader.counts(x) for x in abuse] == [(1, 0, 0)] * 3
     assert [reader.counts(x) for x in reports] == [(0, 0, 1)] * 5
+
+
+def learn_from(spark, rows):
+    """A toxicity model of (text, toxic) rows."""
+    docs = spark.createDataFrame([(i, x) for i, (x, _) in enumerate(rows)], "doc_id long, text string")
+    return toxicity.learn(docs, spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)], "doc_id long, toxic int"))
+
+
+def filler(r, n=30):
+    return " ".join(r.choice(["river", "stone", "lamp", "green", "walks", "paper", "cloud", "seven"]) for _ in range(n))
+
+
+def test_toxic_terms_may_stand_in_clean_texts(spark):
+    """A made-up insult that clean texts quote often and use once."""
+    r = random.Random(3)
+    rows = [(filler(r) + " you grumblewit", 1) for _ in range(40)] + [(filler(r) + ' he wrote "grumblewit" there', 0) for _ in range(30)]
+    rows += [(filler(r) + " grumblewit " + filler(r), 0)] + [(filler(r), 0) for _ in range(200)]
+    model = learn_from(spark, rows)
+    assert model.lexicon.match("grumblewit") == 0
+    texts = spark.createDataFrame([(filler(r) + " you grumblewit",), (filler(r) + ' he wrote "grumblewit" there',)], "text string").coalesce(1)
+    assert [x[0] >= 0.7 for x in texts.select(toxicity.score(model, F.col("text"))).collect()] == [True, False]
