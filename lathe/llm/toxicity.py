@@ -28,8 +28,9 @@ from lathe.llm.common import Scratch
 
 #: Labelled documents that a lexicon and its weights are learned from, at most about.
 TRAINING_ROWS = 12_000
-#: Terms a lexicon may hold.
-LEXICON_TERMS = 1_000
+#: A term stands in so many toxic texts at least, and its deviance from an even spread
+#: over toxic and clean texts is one that chance reaches about once in a million terms.
+LEAST_TEXTS, DEVIANCE = 5, 24
 SHORTEST, LONGEST = 4, 12
 #: A term is so many times as frequent in toxic texts as in clean ones, outside quotations.
 RATIO = 20
@@ -76,6 +77,9 @@ class Lexicon:
                 node = node.setdefault(c, {})
             node["*" if term[-1] == "*" else ""] = len(term.rstrip("*"))
 
+    def __reduce__(self):
+        return Lexicon, (self.terms,)  # the trie of a long word is too deep to be pickled
+
     def match(self, word: str) -> int | None:
         """Edits between ``word`` and the nearest term (0 or 1), or None."""
         best = None
@@ -150,24 +154,23 @@ def _plain_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"word": sorted({w for w in words if len(w) >= SHORTEST})}).assign(toxic=toxic, alike=alike)
 
 
-def _choose_terms(rows: list, toxic: int) -> list[str]:
+def _choose_terms(rows: list) -> list[str]:
     """Longest forms that still stand for what their beginnings stand for, without overlaps."""
-    starts = {r["term"]: r["toxic"] for r in rows if r["term"].endswith("*")}
+    starts = {r["term"][:-1]: r["toxic"] for r in rows if r["term"].endswith("*")}
     words = {r["term"]: r["toxic"] for r in rows if not r["term"].endswith("*")}
-    least = max(5, 0.02 * toxic)
+    # The most uses that one longer form has of each beginning.
+    longer: dict[str, int] = {}
+    for start, n in starts.items():
+        longer[start[:-1]] = max(n, longer.get(start[:-1], 0))
+    for word, n in words.items():
+        for i in range(SHORTEST, min(len(word), LONGEST) + 1):
+            longer[word[:i]] = max(n, longer.get(word[:i], 0))
     chosen: set[str] = set()
+    covered = lambda term, end: any(term[:i] in chosen for i in range(SHORTEST, end))
     for start in sorted(starts, key=len):
-        if starts[start] < least or any(start[:i] + "*" in chosen for i in range(SHORTEST, len(start))):
-            continue
-        chosen.add(start)
-    terms = set()
-    for start in chosen:
-        grown = start
-        while more := [s for s in starts if len(s) == len(grown) + 1 and s.startswith(grown[:-1]) and starts[s] >= 0.95 * starts[grown]]:
-            grown = more[0]
-        whole = [w for w in words if w.startswith(grown[:-1]) and words[w] >= 0.95 * starts[grown]]
-        terms.add(whole[0] if whole else grown)
-    return sorted(terms | {w for w, n in words.items() if n >= least and not any(w.startswith(c[:-1]) for c in chosen)})
+        if longer.get(start, 0) < 0.95 * starts[start] and not covered(start, len(start)):
+            chosen.add(start)
+    return sorted({start + "*" for start in chosen} | {w for w in words if not covered(w, len(w) + 1)})
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
@@ -194,8 +197,10 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     terms = of_word.select("toxic", "clean", F.explode(F.concat(F.array("word"), starts)).alias("term"))
     terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * ((n_clean + 1) / (n_toxic + 1))
-    telling = terms.where((F.col("toxic") >= 5) & (ratio >= RATIO)).orderBy(F.desc("toxic"), "term").limit(20 * LEXICON_TERMS)
-    lexicon = Lexicon(_choose_terms(telling.collect(), n_toxic)[:LEXICON_TERMS])
+    share = n_toxic / (n_toxic + n_clean)
+    deviance = F.expr(f"2 * (toxic * ln(toxic / (toxic + clean) / {share}D) + if(clean = 0, 0, clean * ln(clean / (toxic + clean) / {1 - share}D)))")
+    telling = terms.where(F.col("toxic") >= LEAST_TEXTS).where((ratio >= RATIO) & (deviance >= DEVIANCE))
+    lexicon = Lexicon(_choose_terms(telling.collect()))
 
     def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = Reader(lexicon)

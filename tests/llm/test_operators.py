@@ -249,3 +249,12 @@ def test_toxic_terms_may_stand_in_clean_texts(spark):
     assert model.lexicon.match("grumblewit") == 0
     texts = spark.createDataFrame([(filler(r) + " you grumblewit",), (filler(r) + ' he wrote "grumblewit" there',)], "text string").coalesce(1)
     assert [x[0] >= 0.7 for x in texts.select(toxicity.score(model, F.col("text"))).collect()] == [True, False]
+
+
+def test_rare_toxic_terms_are_learned(spark):
+    """1,200 toxic texts, each with one of 100 made-up insults."""
+    r = random.Random(4)
+    insults = ["".join(r.choice("bcdfgklmnprstvz") + r.choice("aeiou") for _ in range(5)) for _ in range(100)]
+    rows = [(filler(r) + " you " + insults[i % 100], 1) for i in range(1_200)] + [(filler(r), 0) for _ in range(4_800)]
+    model = learn_from(spark, rows)
+    assert [w for w in insults if model.lexicon.match(w) != 0] == []
