@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +37,10 @@ SHORTEST, LONGEST = 4, 12
 RATIO = 20
 #: Words in a row by which near copies of a text are known.
 SHINGLE = 4
-#: Terms of this length or more may be one edit away. Shorter ones are an edit from many
-#: common words, so for them the edited word must hold a digit, as in a disguised spelling.
+#: Word beginnings of this length or more may be one edit away; shorter ones begin too many words.
 FUZZY_LENGTH = 6
+#: A word in so many clean texts is no misspelled term.
+USUAL_TEXTS = 2
 WORDS = re.compile(r"[^\W_]+")
 #: Marks that open a quotation, with those that close it.
 QUOTES = {'"': '"', "'": "'", "`": "`'", "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "‚": "‘’"}
@@ -64,9 +66,13 @@ def quoted_places(text: str) -> bytearray:
 
 @dataclass
 class Lexicon:
-    """Terms in a trie; a term ending in ``*`` stands for all words that begin so."""
+    """Terms in a trie; a term ending in ``*`` stands for all words that begin so.
+
+    ``usual`` holds the words that are an edit from a term but common in clean texts.
+    """
 
     terms: list[str]
+    usual: frozenset[str] = frozenset()
     trie: dict = field(init=False)
 
     def __post_init__(self):
@@ -78,7 +84,7 @@ class Lexicon:
             node["*" if term[-1] == "*" else ""] = len(term.rstrip("*"))
 
     def __reduce__(self):
-        return Lexicon, (self.terms,)  # the trie of a long word is too deep to be pickled
+        return Lexicon, (self.terms, self.usual)  # the trie of a long word is too deep to be pickled
 
     def match(self, word: str) -> int | None:
         """Edits between ``word`` and the nearest term (0 or 1), or None."""
@@ -88,13 +94,16 @@ class Lexicon:
         n = len(word)
         while todo:
             node, i, edits = todo.pop()
-            if "*" in node and not edits:
-                return 0
+            if "*" in node:
+                if not edits:
+                    return 0
+                if node["*"] >= FUZZY_LENGTH:
+                    best = 1
             if "" in node:
                 total = edits + n - i
                 if not total:
                     return 0
-                if total == 1 and (node[""] >= FUZZY_LENGTH or not word.isalpha()):
+                if total == 1:
                     best = 1
             if i < n and (child := node.get(word[i])):
                 todo.append((child, i + 1, edits))
@@ -105,7 +114,7 @@ class Lexicon:
                         todo.append((child, i, 1))
                         if i < n and c != word[i]:
                             todo.append((child, i + 1, 1))
-        return best
+        return None if word in self.usual else best
 
 
 @dataclass
@@ -143,15 +152,17 @@ class Reader:
         return min(plain, 3), min(misspelled, 3), min(quoted, 3)
 
 
-def _plain_words(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _plain_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(word, toxic, alike) for each word that a text holds outside quotations; near copies mostly share ``alike``."""
-    for p in parts:
-        for text, toxic in zip(p["text"], p["toxic"]):
-            low = (text or "").lower()
+    for b in batches:
+        for text, toxic in zip(b.column("text"), b.column("toxic").to_pylist()):
+            low = (text.as_py() or "").lower()
             inside = quoted_places(low)
             words = [m[0] for m in WORDS.finditer(low) if not inside[m.start()]]
             alike = min((zlib.crc32(" ".join(words[i : i + SHINGLE]).encode()) for i in range(max(1, len(words) - SHINGLE + 1))), default=0)
-            yield pd.DataFrame({"word": sorted({w for w in words if len(w) >= SHORTEST})}).assign(toxic=toxic, alike=alike)
+            words = sorted({w for w in words if len(w) >= SHORTEST})
+            columns = [pa.array(words, pa.string()), pa.array([toxic] * len(words), pa.int32()), pa.array([alike] * len(words), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "toxic", "alike"])
 
 
 def _choose_terms(rows: list) -> list[str]:
@@ -190,7 +201,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     n_toxic, n_clean = known.get(1, 0), known.get(0, 0)
     if not n_toxic or not n_clean:
         return Model(Lexicon([]), None)
-    of_word = sample.mapInPandas(_plain_words, "word string, toxic int, alike long").distinct()
+    of_word = sample.mapInArrow(_plain_words, "word string, toxic int, alike long").distinct()
     of_word = of_word.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     of_word = scratch.store(of_word, "words")
     starts = F.transform(F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST))), lambda n: F.concat(F.substring("word", F.lit(1), n), F.lit("*")))
@@ -200,7 +211,15 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     share = n_toxic / (n_toxic + n_clean)
     deviance = F.expr(f"2 * (toxic * ln(toxic / (toxic + clean) / {share}D) + if(clean = 0, 0, clean * ln(clean / (toxic + clean) / {1 - share}D)))")
     telling = terms.where(F.col("toxic") >= LEAST_TEXTS).where((ratio >= RATIO) & (deviance >= DEVIANCE))
-    lexicon = Lexicon(_choose_terms(telling.collect()))
+    exact = Lexicon(_choose_terms(telling.collect()))
+
+    def misspelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            near = [w for w in b.column("word").to_pylist() if exact.match(w) == 1]
+            yield pa.RecordBatch.from_arrays([pa.array(near, pa.string())], ["word"])
+
+    usual = of_word.where(F.col("clean") >= USUAL_TEXTS).select("word").mapInArrow(misspelled, "word string")
+    lexicon = Lexicon(exact.terms, frozenset(r["word"] for r in usual.collect()))
 
     def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = Reader(lexicon)

@@ -258,3 +258,17 @@ def test_rare_toxic_terms_are_learned(spark):
     rows = [(filler(r) + " you " + insults[i % 100], 1) for i in range(1_200)] + [(filler(r), 0) for _ in range(4_800)]
     model = learn_from(spark, rows)
     assert [w for w in insults if model.lexicon.match(w) != 0] == []
+
+
+def test_misspelled_terms():
+    """Made-up misspellings of short terms and of word beginnings."""
+    lexicon = toxicity.Lexicon(["idiot", "moron", "grumbl*"], frozenset(["moran"]))
+    assert [lexicon.match(w) for w in ["idiiot", "morron", "id1ot", "grumbling", "grumnling", "moran", "river"]] == [1, 1, 1, 0, 1, None, None]
+
+
+def test_common_words_near_a_term_are_no_misspellings(spark):
+    """A made-up insult one letter from a word of clean texts."""
+    r = random.Random(5)
+    rows = [(filler(r) + " you stane", 1) for _ in range(40)] + [(filler(r), 0) for _ in range(200)]
+    lexicon = learn_from(spark, rows).lexicon
+    assert [lexicon.match(w) for w in ["stane", "staane", "stone"]] == [0, 1, None]
