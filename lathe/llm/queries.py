@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import exact_dedup, mixing, near_vectors, packing, personal_data, repeats, simhash, token_files, toxicity, warc
+from lathe.llm import exact_dedup, merkle, mixing, near_vectors, packing, personal_data, repeats, simhash, token_files, toxicity, warc
 from lathe.llm.common import Scratch
 from lathe.session import table_path
 
@@ -87,3 +87,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda k: F.size(F.filter("rule_spans", lambda s: s["kind"] == personal_data.KINDS.index(k))).cast("long").alias(f"n_{k}")
     digest = F.sha2(personal_data.listed(F.col("rule_spans")), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, personal_data.KINDS), digest, personal_data.listed(F.col("all_spans")).alias("spans"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its place in a Merkle manifest, and whether it would still verify without its line breaks.
+
+    Line breaks are taken out of about half of the documents, as a careless
+    copy might do, and each document is then checked against the manifest.
+    """
+    docs = documents(spark, data_dir)
+    fields = lambda text: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", fields(F.col("text")).alias("leaf"), fields(text).alias("found"))
+    rows = merkle.manifest(leaves).withColumn("folded_root", merkle.folded(F.col("row.found"), F.col("path")))
+    return rows.select(
+        "row.doc_id", "row.leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
