@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm import exact_dedup, mixing, near_vectors, packing, personal_data, repeats, simhash, token_files, toxicity, warc
+from lathe.llm import exact_dedup, language_model, mixing, near_vectors, packing, personal_data, repeats, simhash, token_files, toxicity, warc
 from lathe.llm.common import Scratch
 from lathe.session import table_path
 
@@ -87,3 +87,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda k: F.size(F.filter("rule_spans", lambda s: s["kind"] == personal_data.KINDS.index(k))).cast("long").alias(f"n_{k}")
     digest = F.sha2(personal_data.listed(F.col("rule_spans")), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, personal_data.KINDS), digest, personal_data.listed(F.col("all_spans")).alias("spans"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability by single words and by word pairs; a seventh of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score(documents(spark, data_dir), ~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
