@@ -39,7 +39,7 @@ from lathe.llm.common import Scratch
 
 #: Words that the unigram probability counts for when followers are rare.
 PRIOR = 50.0
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 SHARD_WORDS = 1_000_000
 #: Steps of a quantised probability, and the powers of ten that they cover.
 STEPS, POWERS = 65_534, 16
