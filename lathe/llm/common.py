@@ -122,10 +122,13 @@ def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
     return F.xxhash64(docs[id_col], docs[text_col])
 
 
+def as_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one, so that columns put beside them cannot clash with their names."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
 def take_rows(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row of ``docs`` for each row of ``wanted`` (``row_key``, ``repeats``: rows that share the key)."""
-    rows = docs.withColumn("_row_key", row_key(docs, id_col, text_col))
-    wanted = wanted.select(F.col("row_key").alias("_row_key"), F.col("repeats").alias("_repeats"))
-    kept = rows.join(wanted, "_row_key")
-    kept = kept.where("_repeats = 1").unionByName(kept.where("_repeats > 1").dropDuplicates(["_row_key"]))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(as_row(docs), row_key(docs, id_col, text_col).alias("row_key"))
+    kept = rows.join(wanted.select("row_key", "repeats"), "row_key")
+    return kept.where("repeats = 1").unionByName(kept.where("repeats > 1").dropDuplicates(["row_key"])).select("row.*")

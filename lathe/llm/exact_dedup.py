@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm.common import Scratch
+from lathe.llm.common import Scratch, as_row
 
 
 def text_digest(text: Column) -> Column:
@@ -102,11 +102,7 @@ def label_duplicates(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id"
 
 def drop_duplicates(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents whose text is new, one row per text, with the columns of ``docs``."""
-    wanted = index.add(docs, id_col, text_col).where("NOT known").select(
-        F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep_id"), F.col("repeats").alias("_repeats")
-    )
-    rows = docs.withColumn("_digest", text_digest(docs[text_col]))
-    kept = rows.join(wanted, "_digest").where(rows[id_col].eqNullSafe(F.col("_keep_id")))
-    once = kept.where("_repeats = 1")
-    several = kept.where("_repeats > 1").dropDuplicates(["_digest"])
-    return once.unionByName(several).select(*[F.col(f"`{c}`") for c in docs.columns])
+    wanted = index.add(docs, id_col, text_col).where("NOT known").select("digest", "keep_id", "repeats")
+    rows = docs.select(as_row(docs), docs[id_col].alias("id"), text_digest(docs[text_col]).alias("digest"))
+    kept = rows.join(wanted, "digest").where(F.col("id").eqNullSafe(F.col("keep_id")))
+    return kept.where("repeats = 1").unionByName(kept.where("repeats > 1").dropDuplicates(["digest"])).select("row.*")

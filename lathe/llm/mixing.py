@@ -5,8 +5,10 @@ and some once more. Which ones is drawn so that the source's words and
 documents both come out as planned: inclusion probabilities move along the
 null space of these two constraints until they are 0 or 1. Groups of a
 thousand documents are moved at a time; each leaves two undecided, which meet
-in the next round, until a source has a handful left. Larger documents are
-decided first, so that the rest, settled one constraint short, is small.
+in the next round, until a source has a handful left. These land on whole
+numbers one constraint short. What that leaves a source above or below its
+target is then mended by taking a few documents once more or less, the largest
+that fit first, so that what remains is smaller than most documents.
 
 Defined results: a null source is a source of its own; empty documents count
 as documents of size 0; rows repeated whole are taken together; draws depend
@@ -19,14 +21,16 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lathe.llm.common import Scratch, row_key, word_count
+from lathe.llm.common import Scratch, as_row, row_key, word_count
 from lathe.llm.rounds import settle
 
 GROUP_ROWS = 1_000
 EDGE = 1e-9
+#: How often a document is taken at most.
+MOST = 2.0
 
 
-def source_targets(scratch: Scratch, sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
+def source_targets(scratch: Scratch, sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = MOST) -> DataFrame:
     """(source, part, source_size, target) from rows of (source, size).
 
     Sources in code-point order, null last, get ``weights`` in turn and share
@@ -77,8 +81,9 @@ def balance(mass: np.ndarray, chance: np.ndarray, draw: np.ndarray, land: bool)
     The last two stay between unless ``land`` is set; then they are settled
     keeping the weighted sum as long as two are left.
     """
-    p, x, u = chance.tolist(), mass.astype(float).tolist(), draw.tolist()
-    waiting = [i for i in np.argsort(mass, kind="stable").tolist() if EDGE < p[i] < 1 - EDGE]
+    settled = (chance <= EDGE) | (chance >= 1 - EDGE)
+    p, x, u = np.where(settled, np.rint(chance), chance).tolist(), mass.astype(float).tolist(), draw.tolist()
+    waiting = [i for i in np.argsort(mass, kind="stable").tolist() if not settled[i]]
     held: list[int] = []
     while True:
         while waiting and len(held) < 3:
@@ -97,6 +102,17 @@ def balance(mass: np.ndarray, chance: np.ndarray, draw: np.ndarray, land: bool)
     return np.array(p)
 
 
+def mend(mass: np.ndarray, more: np.ndarray, planned: float, least: float, most: float) -> np.ndarray:
+    """``more`` with single steps between ``least`` and ``most`` that bring the mass taken close to ``planned``."""
+    more, over = more.copy(), float((more * mass).sum()) - planned
+    for i in np.argsort(-mass, kind="stable").tolist():
+        step = -1 if over > 0 else 1
+        if 2 * abs(over) > mass[i] > 0 and least <= more[i] + step <= most:
+            more[i] += step
+            over += step * float(mass[i])
+    return more
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 1, **shares) -> DataFrame:
     """(doc_id, row_key, size, source_size, target, copies) per document.
 
@@ -110,15 +126,21 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     plan = scratch.store(source_targets(scratch, rows, **shares), "targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     sized = rows.join(plan, rows["source"].eqNullSafe(plan["source"])).drop("source").withColumn("ratio", ratio)
-    units = sized.groupBy("part", F.col("row_key").alias("spread")).agg(F.sum("size").alias("mass"), F.first(F.col("ratio") - F.floor("ratio")).alias("chance"))
+    units = sized.groupBy("part", F.col("row_key").alias("spread")).agg(F.sum("size").alias("mass"), F.first("ratio").alias("ratio"))
+    units = units.select("part", "spread", "mass", F.floor("ratio").alias("whole"), (F.col("ratio") - F.floor("ratio")).alias("chance"))
+    most = np.ceil(shares.get("most", MOST))
 
     def step(group: dict[str, np.ndarray], round_no: int, last: bool) -> dict[str, np.ndarray]:
         order = np.argsort(group["spread"])
         group = {k: v[order] for k, v in group.items() if k != "group"}
-        group["chance"] = balance(group["mass"], group["chance"], _uniform(group["spread"], seed), last)
+        mass, whole, planned = group["mass"], group["whole"], float((group["mass"] * group["chance"]).sum())
+        group["chance"] = balance(mass, group["chance"], _uniform(group["spread"], seed), last)
+        if last:
+            group["chance"] = mend(mass, group["chance"], planned, -whole[0], most - whole[0])
+            return group | {"open": np.zeros(len(mass), bool)}
         return group | {"open": (group["chance"] > 0) & (group["chance"] < 1)}
 
-    drawn = settle(scratch, units, step, "part long, spread long, mass long, chance double, open boolean", GROUP_ROWS)
+    drawn = settle(scratch, units, step, "part long, spread long, mass long, whole long, chance double, open boolean", GROUP_ROWS)
     drawn = drawn.select("part", F.col("spread").alias("row_key"), F.col("chance").cast("long").alias("more"))
     return sized.join(drawn, ["part", "row_key"]).select(
         "doc_id", "row_key", "size", "source_size", "target", (F.floor("ratio") + F.col("more")).alias("copies")
@@ -127,8 +149,6 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 1, **shares) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: each document as often as it is taken."""
-    copies = mix(docs, id_col, text_col, source_col, seed, **shares).where("copies > 0")
-    copies = copies.groupBy(F.col("row_key").alias("_row_key")).agg(F.max("copies").alias("_copies"))
-    rows = docs.withColumn("_row_key", row_key(docs, id_col, text_col)).join(copies, "_row_key")
-    taken = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-    return taken.select(*[F.col(f"`{c}`") for c in docs.columns])
+    copies = mix(docs, id_col, text_col, source_col, seed, **shares).where("copies > 0").groupBy("row_key").agg(F.max("copies").alias("copies"))
+    rows = docs.select(as_row(docs), row_key(docs, id_col, text_col).alias("row_key")).join(copies, "row_key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
