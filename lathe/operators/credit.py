@@ -86,6 +86,19 @@ def classify_rows(raw: DataFrame) -> DataFrame:
     return raw.select(F.inline(F.array(parsed)))
 
 
+def open_applications(raw: DataFrame) -> DataFrame:
+    """Rows whose label is missing or not numeric, classified by their features alone.
+
+    A repeated header row is none of them: its cells are the column names.
+    """
+    label = raw.columns[0]
+    header = F.lit(True)
+    for name, cell in zip(TYPED, raw.columns):
+        header = header & F.col(cell).eqNullSafe(F.lit(name))
+    waiting = raw.where(~matches(F.trim(F.col(label), F.lit(" ")), SIGNED_DECIMAL_RE) & ~header)
+    return classify_rows(waiting.withColumn(label, F.lit("0"))).drop(LABEL)
+
+
 def good_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("bad_column").isNull()).select(*ALL_COLUMNS)
 

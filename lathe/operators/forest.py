@@ -1,14 +1,23 @@
 """Random-forest classification, k-fold cross-validation and resumable grid search.
 
-Forests are Spark ML ``RandomForestClassifier`` models. Labels are indexed by
-falling frequency (most frequent value -> 0.0, ties by ascending value), the
-index being fitted on all rows before any split. Folds and splits are keyed
-hashes, so they do not move when the data is repartitioned.
-
-Grid search evaluates every candidate with k-fold cross-validation; candidates
-run concurrently from a small thread pool (Spark schedules their jobs side by
-side), and each finished candidate is written to ``<resume_dir>/<id>`` so
-that a restarted search skips it.
+Trees grow level by level, all trees of a forest (and of all folds of a
+cross-validation) together: every task counts the classes of its rows per open
+node, candidate feature and bin, the counts are added up per tree, and the best
+split of each node is chosen from them. Only splits reach the driver.
+
+How often a tree draws a row is a function of the row's content, the tree and
+the seed, and so is a node's choice of features. Counts are whole numbers, so
+the same rows and seed give the same trees however the rows are laid out and
+however many tasks (``partitions``) take part.
+
+A tree cut off at a smaller depth is the tree of that depth, and the first
+trees of a forest are a smaller forest. A grid search therefore grows one
+forest for each number of bins and impurity, and reads all other settings off
+it. Finished candidates are written to ``<resume_dir>/<id>``, so that a
+restarted search skips them.
+
+Labels are indexed by falling frequency (most frequent value -> 0.0, ties by
+ascending value), the index being fitted on all rows before any split.
 """
 
 from __future__ import annotations
@@ -16,18 +25,18 @@ from __future__ import annotations
 import hashlib
 import itertools
 import json
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.operators.evaluation import confusion_list, f1_from_counts, weighted_f1_value
+from lathe.operators.evaluation import f1_from_counts
 from lathe.operators.tables import path_exists
-from lathe.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -36,7 +45,7 @@ class ForestParams:
     max_depth: int = 3
     impurity: str = "gini"
     max_bins: int = 32
-    feature_subset: str = "5"
+    feature_subset: int = 5
     seed: int = 55043
 
 
@@ -48,6 +57,11 @@ GRID_NUM_TREES = [20, 60]
 GRID_MAX_DEPTH = [5, 10]
 GRID_IMPURITY = ["entropy", "gini"]
 
+#: Rows, drawn by a hash of their content, from which split points are taken.
+SPLIT_SAMPLE = 20_000
+#: Counts that a task holds at a time; with more open nodes, a level takes several passes.
+HELD_COUNTS = 16_000_000
+
 
 def default_grid(base: ForestParams = BASELINE) -> list[ForestParams]:
     return [
@@ -56,19 +70,6 @@ def default_grid(base: ForestParams = BASELINE) -> list[ForestParams]:
     ]
 
 
-# Partitions of a training set. Tree learners draw their samples per partition,
-# so the number is fixed: the same rows and seed give the same trees however the
-# input was laid out. Raise it for training sets of more than some 100 GB.
-TRAIN_PARTITIONS = 8
-
-
-def training_rows(df: DataFrame, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
-    """``df`` dealt by row hash into a fixed number of partitions, in a fixed order within each."""
-    columns = [c for c, kind in df.dtypes if kind != "vector"]
-    place = F.xxhash64(*columns)
-    return df.repartition(partitions, place).sortWithinPartitions(place, *columns)
-
-
 def label_index(df: DataFrame, column: str) -> DataFrame:
     """(value, n, label): label 0.0 for the most frequent value, ties by ascending value."""
     counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
@@ -90,51 +91,304 @@ def with_label(df: DataFrame, column: str, mapping: dict[float, float]) -> DataF
     return df.withColumn("label", F.try_element_at(lookup, F.col(column).cast("double")))
 
 
-def assemble(df: DataFrame, features: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=features, outputCol="features").transform(df)
+def training_rows(df: DataFrame, features: list[str], fold_col: str | None = None, partitions: int | None = None) -> DataFrame:
+    """(x, label, fold, n, key): distinct examples with their number, dealt to ``partitions`` tasks.
 
-
-def classifier(p: ForestParams) -> RandomForestClassifier:
-    """Spark ML forest with these settings.
-
-    Node ids are cached per row between levels (``cacheNodeIds``), which saves
-    walking every tree from the root at each level of deep trees; the fitted
-    model is the same. The cache is checkpointed to the session's checkpoint
-    folder every 10 levels.
+    ``df`` has ``label`` and ``features``; ``key`` names an example by its content.
     """
-    return RandomForestClassifier(
-        cacheNodeIds=True,
-        checkpointInterval=10,
-        featuresCol="features",
-        labelCol="label",
-        numTrees=p.num_trees,
-        maxDepth=p.max_depth,
-        impurity=p.impurity,
-        maxBins=p.max_bins,
-        featureSubsetStrategy=p.feature_subset,
-        seed=p.seed,
-    )
+    fold = F.col(fold_col) if fold_col else F.lit(0)
+    rows = df.select(F.array(*[F.col(f).cast("double") for f in features]).alias("x"), F.col("label").cast("int"), fold.cast("int").alias("fold"))
+    rows = rows.groupBy("x", "label", "fold").agg(F.count(F.lit(1)).alias("n")).withColumn("key", F.xxhash64("x", "label"))
+    return rows.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism, "key")
+
+
+def _hashed(*parts: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of whole numbers, element by element."""
+    h = np.uint64(0x243F6A8885A308D3)
+    with np.errstate(over="ignore"):
+        for p in parts:
+            h = (h ^ np.asarray(p).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            h = h ^ (h >> np.uint64(32))
+    return h
+
+
+def _unit(h: np.ndarray) -> np.ndarray:
+    return ((h >> np.uint64(11)).astype(float) + 0.5) / 2.0**53
+
+
+def draws(key: np.ndarray, n: np.ndarray, tree: int, seed: int) -> np.ndarray:
+    """How often a tree draws each example: Poisson with mean ``n``, the example's number of copies."""
+    u = _unit(_hashed(key, tree, seed))
+    out = np.zeros(len(key), np.int64)
+    many = n > 30
+    if many.any():  # nearly normal
+        z = np.sqrt(-2 * np.log(u[many])) * np.cos(2 * np.pi * _unit(_hashed(key[many], tree, seed, 1)))
+        out[many] = np.maximum(0, np.rint(n[many] + np.sqrt(n[many]) * z)).astype(np.int64)
+    few = np.flatnonzero(~many)
+    chance = np.exp(-n[few].astype(float))
+    total, k = chance.copy(), 0
+    while len(few := few[keep := u[few] >= total]) and k < 200:
+        k += 1
+        chance = chance[keep] * n[few] / k
+        total = total[keep] + chance
+        out[few] = k
+    return out
+
+
+def candidates(nodes: np.ndarray, tree: int, seed: int, features: int, subset: int) -> np.ndarray:
+    """The features that each node may split on, one row per node."""
+    h = _hashed(nodes[:, None], np.arange(features)[None, :], tree, seed, 2)
+    return np.argsort(h, axis=1, kind="stable")[:, : min(subset, features)]
+
+
+def split_points(rows: DataFrame, n_rows: int, max_bins: list[int]) -> dict[int, list[np.ndarray]]:
+    """For each number of bins, the ascending values between which each feature may be cut."""
+    share = min(1.0, SPLIT_SAMPLE / max(1, n_rows))
+    drawn = rows.where(F.pmod(F.xxhash64("key", F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    counts = drawn.select("n", F.posexplode("x").alias("feature", "value")).groupBy("feature", "value").agg(F.sum("n").alias("n"))
+    counts = counts.toPandas().sort_values(["feature", "value"])  # at most SPLIT_SAMPLE values per feature
+    out: dict[int, list[np.ndarray]] = {b: [] for b in max_bins}
+    for f in range(int(counts["feature"].max()) + 1 if len(counts) else 0):
+        own = counts[counts["feature"] == f]
+        values, n = own["value"].to_numpy(float), own["n"].to_numpy()
+        between = (values[:-1] + values[1:]) / 2
+        for b in max_bins:
+            if len(between) >= b:
+                at = np.searchsorted(np.cumsum(n), n.sum() * np.arange(1, b) / b)
+                out[b].append(between[np.unique(np.minimum(at, len(between) - 1))])
+            else:
+                out[b].append(between)
+    return out
+
+
+def _examples(batch: pa.RecordBatch, cuts: list[np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The bins of a batch's feature values, and its other columns."""
+    cols = {n: batch.column(i) for i, n in enumerate(batch.schema.names)}
+    x = cols.pop("x").flatten().to_numpy().reshape(batch.num_rows, -1)
+    bins = np.stack([np.searchsorted(c, x[:, f]) for f, c in enumerate(cuts)], axis=1)
+    return bins, {n: c.to_numpy() for n, c in cols.items()}
+
+
+def _impurity(counts: np.ndarray, kind: str) -> np.ndarray:
+    """Impurity of class counts along the last axis."""
+    total = counts.sum(axis=-1, keepdims=True)
+    p = counts / np.maximum(total, 1)
+    if kind == "gini":
+        return 1 - (p * p).sum(axis=-1)
+    return -(p * np.log2(np.where(p > 0, p, 1))).sum(axis=-1)
 
 
-def fit(df: DataFrame, p: ForestParams = BASELINE):
-    checkpoint_root(df.sparkSession)  # the node-id cache checkpoints there
-    return classifier(p).fit(df)
+@dataclass
+class Forest:
+    """Trees as arrays by tree and node; node 1 is the root, nodes 2i and 2i + 1 are below node i.
 
+    ``feature`` is -1 at a leaf; values up to ``cut`` go to node 2i. ``counts``
+    holds the drawn examples of each class that reached a node, and ``gain``
+    the impurity that its split removes times their number.
+    """
 
-def predict(model, df: DataFrame) -> DataFrame:
-    """Adds probability_0, probability_1 and prediction (ties to 0.0)."""
-    out = model.transform(df)
-    prob = vector_to_array(F.col("probability"))
-    return (
-        out.withColumn("probability_0", prob[0])
-        .withColumn("probability_1", prob[1])
-        .withColumn("prediction", F.when(F.col("probability_1") > F.col("probability_0"), 1.0).otherwise(0.0))
-        .drop("rawPrediction", "probability")
-    )
+    feature: np.ndarray
+    cut: np.ndarray
+    counts: np.ndarray
+    gain: np.ndarray
+
+    def walk(self, x: np.ndarray, tree: int, steps: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each step of the rows ``x`` down a tree: the features decided on (-1: none) and the nodes reached."""
+        node = np.ones(len(x), np.int64)
+        for _ in range(self.feature.shape[1].bit_length() - 2 if steps is None else steps):
+            f = self.feature[tree, node]
+            below = 2 * node + (x[np.arange(len(x)), f] > self.cut[tree, node])
+            node = np.where(f >= 0, below, node)
+            yield f, node
+
+    def shares(self) -> np.ndarray:
+        """The classes' shares at each node."""
+        return self.counts / np.maximum(self.counts.sum(axis=-1, keepdims=True), 1)
+
+    def importances(self, features: int) -> np.ndarray:
+        """Each feature's part of the impurity removed, averaged over the trees that split at all."""
+        gains = np.stack([np.bincount(f[f >= 0], g[f >= 0], features) for f, g in zip(self.feature, self.gain)])
+        gains = gains[gains.sum(axis=1) > 0]
+        return (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0) if len(gains) else np.zeros(features)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the forest as a table, one row per node."""
+        reached = self.counts.sum(axis=-1) > 0
+        reached[:, 1] = True
+        tree, node = np.nonzero(reached)
+        columns = {"tree": tree, "node": node, "feature": self.feature[tree, node], "cut": self.cut[tree, node], "counts": self.counts[tree, node].tolist(), "gain": self.gain[tree, node]}
+        ddl = "tree long, node long, feature long, cut double, counts array<long>, gain double"
+        spark.createDataFrame(pd.DataFrame(columns), ddl).withColumns({"trees": F.lit(len(self.feature)), "nodes": F.lit(self.feature.shape[1])}).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Forest:
+        """Read a forest that ``save`` wrote."""
+        rows = spark.read.parquet(path).toPandas()
+        shape = (int(rows["trees"][0]), int(rows["nodes"][0]))
+        out = cls(np.full(shape, -1), np.zeros(shape), np.zeros((*shape, len(rows["counts"][0])), np.int64), np.zeros(shape))
+        at = rows["tree"].to_numpy(), rows["node"].to_numpy()
+        out.feature[at], out.cut[at], out.gain[at], out.counts[at] = rows["feature"], rows["cut"], rows["gain"], np.stack(rows["counts"])
+        return out
+
+
+def _total(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct cells and their summed counts."""
+    cells, at = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+    return cells, np.bincount(at, np.concatenate([n for _, n in parts]), len(cells)).astype(np.int64)
+
+
+def grow(rows: DataFrame, p: ForestParams, cuts: list[np.ndarray], n_rows: int, classes: int, folds: list[int]) -> dict[int, Forest]:
+    """A forest for each of ``folds``, grown without that fold's rows (-1: on all rows).
+
+    ``cut`` of the forests returned is a bin number; see ``in_values``.
+    """
+    spark, n_trees, features, bins = rows.sparkSession, p.num_trees * len(folds), len(cuts), max(map(len, cuts), default=0) + 1
+    shape = (n_trees, 2 << p.max_depth)
+    forest = Forest(np.full(shape, -1), np.zeros(shape, np.int64), np.zeros((*shape, classes), np.int64), np.zeros(shape))
+    subset = min(p.feature_subset, features)
+    waiting = {t: np.array([1]) for t in range(n_trees)}
+
+    def level(trees: list[int], depth: int) -> None:
+        shared = spark.sparkContext.broadcast((forest.feature[:, : 1 << depth], forest.cut[:, : 1 << depth], {t: waiting[t] for t in trees}))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            feature, cut, nodes = shared.value
+            above = Forest(feature, cut, feature, feature)
+            found: dict[int, list] = {t: [] for t in nodes}
+            tried = {t: candidates(own, t % p.num_trees, p.seed, features, subset) for t, own in nodes.items()}
+            for b in batches:
+                x, row = _examples(b, cuts)
+                drawn = {i: draws(row["key"], row["n"], i, p.seed) for i in {t % p.num_trees for t in nodes}}
+                for t, own in nodes.items():
+                    times = drawn[t % p.num_trees]
+                    taken = np.flatnonzero((times > 0) & (row["fold"] != folds[t // p.num_trees]))
+                    at = np.ones(len(taken), np.int64)
+                    for _, at in above.walk(x[taken], t, depth):
+                        pass
+                    place = np.minimum(np.searchsorted(own, at), len(own) - 1)
+                    here = own[place] == at
+                    taken, place = taken[here], place[here]
+                    cell = (place[:, None] * subset + np.arange(subset)) * bins + x[taken[:, None], tried[t][place]]
+                    cell = (cell * classes + row["label"][taken][:, None]).ravel()
+                    found[t].append((cell, np.repeat(times[taken], subset)))
+                    if len(found[t]) > 8:
+                        found[t] = [_total(found[t])]
+            for t, parts in found.items():
+                if parts:
+                    cells, n = _total(parts)
+                    yield pa.RecordBatch.from_arrays([pa.array([t]), pa.array([cells.astype(np.int64).tobytes()]), pa.array([n.tobytes()])], ["tree", "cells", "n"])
+
+        def choose(key: tuple, table: pa.Table) -> pa.Table:
+            t, own = key[0].as_py(), shared.value[2][key[0].as_py()]
+            parts = [(np.frombuffer(c, np.int64), np.frombuffer(n, np.int64)) for c, n in zip(table["cells"].to_pylist(), table["n"].to_pylist())]
+            cells, n = _total(parts)
+            counts = np.zeros(len(own) * subset * bins * classes, np.int64)
+            counts[cells] = n
+            counts = counts.reshape(len(own), subset, bins, classes)
+            left = counts.cumsum(axis=2)
+            whole = left[:, :1, -1:, :]
+            right = whole - left
+            n_left, n_right = left.sum(axis=-1), right.sum(axis=-1)
+            gain = (n_left + n_right) * _impurity(whole, p.impurity) - n_left * _impurity(left, p.impurity) - n_right * _impurity(right, p.impurity)
+            gain = np.where((n_left > 0) & (n_right > 0), gain, 0).reshape(len(own), -1)
+            best = gain.argmax(axis=1)
+            node = np.arange(len(own))
+            slot, cut = np.divmod(best, bins)
+            top = gain[node, best]
+            feature = np.where(top > 1e-9, candidates(own, t % p.num_trees, p.seed, features, subset)[node, slot], -1)
+            columns = [np.full(len(own), t), own, feature, cut, top]
+            return pa.table([*map(pa.array, columns), pa.array(whole[:, 0, 0].tolist()), pa.array(left[node, slot, cut].tolist())], names=["tree", "node", "feature", "cut", "gain", "whole", "left"])
+
+        counted = rows.mapInArrow(count, "tree long, cells binary, n binary")
+        splits = counted.groupBy("tree").applyInArrow(choose, "tree long, node long, feature long, cut long, gain double, whole array<long>, left array<long>").toPandas()
+        for t in trees:
+            waiting.pop(t)
+        if not len(splits):
+            return
+        at = splits["tree"].to_numpy(), splits["node"].to_numpy()
+        whole, left = (np.stack(splits[c]) for c in ("whole", "left"))
+        forest.counts[at] = whole
+        split = splits["feature"].to_numpy() >= 0
+        tree, node, whole, left = at[0][split], at[1][split], whole[split], left[split]
+        forest.feature[tree, node], forest.cut[tree, node], forest.gain[tree, node] = (splits[c].to_numpy()[split] for c in ("feature", "cut", "gain"))
+        forest.counts[tree, 2 * node], forest.counts[tree, 2 * node + 1] = left, whole - left
+        if depth + 1 < p.max_depth:
+            below, counts = np.concatenate([2 * node, 2 * node + 1]), np.concatenate([left, whole - left])
+            tree = np.concatenate([tree, tree])
+            mixed = (counts > 0).sum(axis=1) > 1
+            for t in np.unique(tree[mixed]).tolist():
+                waiting[t] = np.sort(below[mixed & (tree == t)])
+
+    tasks = rows.rdd.getNumPartitions()
+    for depth in range(p.max_depth):
+        cells = min((1 << depth) * bins * classes, 2 * n_rows // tasks + 1) * subset
+        at_once, trees = max(1, HELD_COUNTS // cells), sorted(waiting)
+        for i in range(0, len(trees), at_once):
+            level(trees[i : i + at_once], depth)
+    own = [slice(i * p.num_trees, (i + 1) * p.num_trees) for i in range(len(folds))]
+    return {fold: Forest(forest.feature[s], forest.cut[s], forest.counts[s], forest.gain[s]) for fold, s in zip(folds, own)}
+
+
+def in_values(forest: Forest, cuts: list[np.ndarray]) -> Forest:
+    """The forest with feature values for bin numbers, to score new rows."""
+    longest = max(map(len, cuts), default=0) + 1
+    table = np.stack([np.pad(c, (0, longest - len(c)), constant_values=np.inf) for c in cuts]) if cuts else np.zeros((1, 1))
+    return replace(forest, cut=np.where(forest.feature >= 0, table[forest.feature, forest.cut], 0.0))
+
+
+def _sizes(rows: DataFrame) -> tuple[int, int]:
+    """Distinct examples and classes."""
+    n, top = rows.agg(F.count(F.lit(1)), F.max("label")).first()
+    return n, max(2, (top or 0) + 1)
+
+
+def fit(rows: DataFrame, p: ForestParams = BASELINE) -> Forest:
+    """The forest grown on all of ``rows`` (see ``training_rows``)."""
+    n_rows, classes = _sizes(rows)
+    cuts = split_points(rows, n_rows, [p.max_bins])[p.max_bins]
+    return in_values(grow(rows, p, cuts, n_rows, classes, [-1])[-1], cuts)
+
+
+def predict(forest: Forest, df: DataFrame, features: list[str]) -> DataFrame:
+    """``df`` with ``probabilities`` (the mean of the trees' class shares) and ``prediction`` (ties: the smaller label)."""
+    shared = df.sparkSession.sparkContext.broadcast(forest)
+
+    @F.pandas_udf("array<double>")
+    def probabilities(x: pd.Series) -> pd.Series:
+        forest, x = shared.value, np.stack(x) if len(x) else np.zeros((0, 1))
+        shares, total = forest.shares(), 0.0
+        for t in range(len(shares)):
+            *_, (_, node) = forest.walk(x, t)
+            total = total + shares[t][node]
+        return pd.Series(list(total / len(shares)))
+
+    scored = df.withColumn("probabilities", probabilities(F.array(*[F.col(f).cast("double") for f in features])))
+    return scored.withColumn("prediction", (F.array_position("probabilities", F.array_max("probabilities")) - 1).cast("double"))
+
+
+def contributions(forest: Forest, df: DataFrame, features: list[str], label: int) -> DataFrame:
+    """``df`` with ``base``, the mean share of ``label`` at the roots, and ``contributions``, what each feature adds to it.
+
+    On a row's way down a tree each step changes the share; the change is
+    credited to the feature decided on. Base and contributions add up to the
+    forest's probability of ``label``.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(forest)
 
+    @F.pandas_udf("array<double>")
+    def credited(x: pd.Series) -> pd.Series:
+        forest, x = shared.value, np.stack(x) if len(x) else np.zeros((0, len(features)))
+        shares, out, row = forest.shares()[:, :, label], np.zeros((len(x), len(features))), np.arange(len(x))
+        for t in range(len(shares)):
+            before = np.full(len(x), shares[t, 1])
+            for f, node in forest.walk(x, t):
+                out[row, f] += shares[t][node] - before  # no change where no feature decides
+                before = shares[t][node]
+        return pd.Series(list(out / len(shares)))
 
-def score(model, df: DataFrame) -> float:
-    return weighted_f1_value(predict(model, df), "label", "prediction")
+    base = float(forest.shares()[:, 1, label].mean())
+    return df.withColumn("base", F.lit(base)).withColumn("contributions", credited(F.array(*[F.col(f).cast("double") for f in features])))
 
 
 def accepted_at(scored: DataFrame, cutoffs: range) -> DataFrame:
@@ -165,22 +419,48 @@ class FoldResult:
     f1: float
 
 
-def cross_validate(df: DataFrame, fold_col: str, k: int, p: ForestParams, parallelism: int = 8) -> list[FoldResult]:
-    """Fit on k-1 folds and score the held-out fold, for every fold.
+def evaluate(rows: DataFrame, k: int, settings: list[ForestParams], cuts: list[np.ndarray], n_rows: int, classes: int) -> list[list[FoldResult]]:
+    """Cross-validation of ``settings`` that share bins, impurity, features and seed; ``rows`` have folds 0 to k - 1.
 
-    Each fold costs the forest fit plus one aggregation of confusion counts;
-    fold sizes come from those counts and one count of all rows.
+    The largest forest is grown once per fold, and one pass scores each fold's
+    rows with all settings.
     """
-    total = df.count()
-
-    def one(fold: int) -> FoldResult:
-        model = fit(df.where(F.col(fold_col) != fold), p)
-        pairs = confusion_list(predict(model, df.where(F.col(fold_col) == fold)), "label", "prediction")
-        n_validate, _, f1 = f1_from_counts(pairs)
-        return FoldResult(fold, total - n_validate, n_validate, f1)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, range(k)))
+    largest = replace(settings[0], num_trees=max(s.num_trees for s in settings), max_depth=max(s.max_depth for s in settings))
+    shared = rows.sparkSession.sparkContext.broadcast(grow(rows, largest, cuts, n_rows, classes, list(range(k))))
+    sizes, depths = {s.num_trees for s in settings}, sorted({s.max_depth for s in settings})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x, row = _examples(b, cuts)
+            for fold in np.unique(row["fold"]).tolist():
+                own, forest = np.flatnonzero(row["fold"] == fold), shared.value[fold]
+                shares, totals = forest.shares(), dict.fromkeys(depths, 0.0)
+                for t in range(largest.num_trees):
+                    for step, (_, node) in enumerate(forest.walk(x[own], t, depths[-1]), 1):
+                        if step in totals:
+                            totals[step] = totals[step] + shares[t][node]
+                    for i, s in enumerate(settings if t + 1 in sizes else []):
+                        if s.num_trees == t + 1:
+                            pair, at = np.unique(row["label"][own] * classes + np.argmax(totals[s.max_depth], axis=1), return_inverse=True)
+                            n = np.bincount(at, row["n"][own], len(pair)).astype(np.int64)
+                            columns = [np.full(len(pair), i), np.full(len(pair), fold), *np.divmod(pair, classes), n]
+                            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["setting", "fold", "label", "prediction", "n"])
+
+    pairs = rows.mapInArrow(score, "setting long, fold long, label long, prediction long, n long")
+    pairs = pairs.groupBy("setting", "fold", "label", "prediction").agg(F.sum("n").alias("n")).collect()  # classes squared per setting and fold
+    out = []
+    for i in range(len(settings)):
+        counts = [[(r["label"], r["prediction"], r["n"]) for r in pairs if (r["setting"], r["fold"]) == (i, fold)] for fold in range(k)]
+        total = sum(n for c in counts for *_, n in c)
+        scored = [f1_from_counts(c) for c in counts]
+        out.append([FoldResult(fold, total - n, n, f1) for fold, (n, _, f1) in enumerate(scored)])
+    return out
+
+
+def cross_validate(rows: DataFrame, k: int, p: ForestParams) -> list[FoldResult]:
+    """Fit on k-1 folds and score the held-out fold, for every fold."""
+    n_rows, classes = _sizes(rows)
+    return evaluate(rows, k, [p], split_points(rows, n_rows, [p.max_bins])[p.max_bins], n_rows, classes)[0]
 
 
 def fingerprint(df: DataFrame, columns: list[str]) -> str:
@@ -200,38 +480,34 @@ def candidate_id(p: ForestParams, tag: str) -> str:
     return hashlib.sha1(json.dumps([asdict(p), tag], sort_keys=True).encode()).hexdigest()[:16]
 
 
-def grid_search(
-    spark: SparkSession,
-    df: DataFrame,
-    fold_col: str,
-    k: int,
-    grid: list[ForestParams],
-    resume_dir: str,
-    tag: str = "",
-    parallelism: int = 4,
-) -> list[tuple[ForestParams, float]]:
-    """Mean fold F1 per candidate, in grid order; finished candidates are saved and reused."""
-
-    def evaluate(p: ForestParams) -> float:
-        path = f"{resume_dir}/{candidate_id(p, tag)}"
-        if path_exists(spark, f"{path}/_SUCCESS"):
-            return float(spark.read.parquet(path).first()["avg_f1"])
-        folds = cross_validate(df, fold_col, k, p, parallelism=1)
-        avg = sum(r.f1 for r in folds) / len(folds)
-        spark.createDataFrame([(json.dumps(asdict(p)), avg)], "params string, avg_f1 double").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(path)
-        return avg
+def grid_search(rows: DataFrame, k: int, grid: list[ForestParams], resume_dir: str, tag: str = "", parallelism: int = 4) -> list[tuple[ForestParams, float]]:
+    """Mean fold F1 per candidate, in grid order; finished candidates are saved and reused.
+
+    Candidates that differ in depth and number of trees alone are evaluated
+    together, and ``parallelism`` such groups at a time.
+    """
+    spark = rows.sparkSession
+    paths = {p: f"{resume_dir}/{candidate_id(p, tag)}" for p in grid}
+    scores = {p: float(spark.read.parquet(path).first()["avg_f1"]) for p, path in paths.items() if path_exists(spark, f"{path}/_SUCCESS")}
+    groups: dict[ForestParams, list[ForestParams]] = {}
+    for p in grid:
+        if p not in scores:
+            groups.setdefault(replace(p, num_trees=0, max_depth=0), []).append(p)
+    if groups:
+        n_rows, classes = _sizes(rows)
+        cuts = split_points(rows, n_rows, sorted({p.max_bins for p in groups}))
+
+    def one(group: list[ForestParams]) -> None:
+        for p, folds in zip(group, evaluate(rows, k, group, cuts[group[0].max_bins], n_rows, classes)):
+            scores[p] = sum(r.f1 for r in folds) / len(folds)
+            row = spark.createDataFrame([(json.dumps(asdict(p)), scores[p])], "params string, avg_f1 double")
+            row.coalesce(1).write.mode("overwrite").parquet(paths[p])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(evaluate, grid))
-    return list(zip(grid, scores))
+        list(pool.map(one, groups.values()))
+    return [(p, scores[p]) for p in grid]
 
 
 def best_candidate(results: list[tuple[ForestParams, float]]) -> ForestParams:
     """Highest mean F1; ties go to the first in grid order."""
-    best, best_score = None, None
-    for p, s in results:
-        if best_score is None or s > best_score:
-            best, best_score = p, s
-    return best
+    return max(results, key=lambda r: r[1])[0]

@@ -10,15 +10,18 @@ no unique key, and exact copies then always land on the same side.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.operators import credit as C
 from lathe.operators import forest as RF
-from lathe.operators.evaluation import classification_summary, majority_baseline
+from lathe.operators.evaluation import classification_summary, confusion_list, f1_from_counts, majority_baseline
 from lathe.operators.split import content_key, fold_column, unit_hash
-from lathe.operators.tables import write_table
+from lathe.operators.tables import write_by_status, write_table
 from lathe.session import checkpoint_root, fresh_dir
 from lathe.sources.readers import read_table, string_schema
 
@@ -109,131 +112,168 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ forests
+# ``partitions`` is the number of tasks that a fit uses (default: the session's
+# parallelism); it does not change the trees.
 
 
-def examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows with label, side, fold and the assembled feature vector."""
+def class_values(spark: SparkSession, data_dir: str) -> list[float]:
+    """The values of creditability by label; the first is the most frequent."""
+    mapping = RF.label_mapping(RF.label_index(typed_rows(spark, data_dir), C.LABEL), C.LABEL)
+    return sorted(mapping, key=mapping.get)
+
+
+def examples(spark: SparkSession, data_dir: str, values: list[float] | None = None) -> DataFrame:
+    """Typed rows with label, side and fold."""
     typed = typed_rows(spark, data_dir)
-    mapping = RF.label_mapping(RF.label_index(typed, C.LABEL), C.LABEL)
+    mapping = {v: float(i) for i, v in enumerate(values or class_values(spark, data_dir))}
     labelled = RF.with_label(typed, C.LABEL, mapping).withColumn("_key", content_key(typed, C.ALL_COLUMNS))
-    sided = labelled.withColumn(
+    return labelled.withColumn(
         "side", F.when(unit_hash(SPLIT_SEED, ["_key"]) < TRAIN_WEIGHT, "train").otherwise("test")
     ).withColumn("fold", fold_column(FOLD_SEED, ["_key"], FOLDS))
-    return RF.assemble(sided, C.FEATURES)
 
 
-def fit_baseline(ex: DataFrame):
-    """The baseline forest fitted on the train side (cached only while fitting)."""
-    train = RF.training_rows(ex.where(F.col("side") == "train")).cache()
+@contextmanager
+def training(ex: DataFrame, partitions: int | None = None) -> Iterator[DataFrame]:
+    """The training side as input of a fit, cached meanwhile."""
+    rows = RF.training_rows(ex.where(F.col("side") == "train"), C.FEATURES, "fold", partitions).persist()
     try:
-        return RF.fit(train, RF.BASELINE)
+        yield rows
     finally:
-        train.unpersist()
+        rows.unpersist()
+
+
+def fit_baseline(ex: DataFrame, partitions: int | None = None) -> RF.Forest:
+    """The baseline forest fitted on the train side."""
+    with training(ex, partitions) as rows:
+        return RF.fit(rows, RF.BASELINE)
 
 
-def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_predict(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Baseline forest fitted on the train side, applied to the test side."""
     ex = examples(spark, data_dir)
-    model = fit_baseline(ex)
-    scored = RF.predict(model, ex.where(F.col("side") == "test"))
-    return scored.select(C.REF, C.LABEL, "label", "probability_0", "probability_1", "prediction")
-
-
-def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline forest's trees: size, depth, weight and split structure."""
-    model = fit_baseline(examples(spark, data_dir))
-    weights = list(model.treeWeights)
-    rows = [
-        (i, int(t.numNodes), int(t.depth), float(weights[i]), t.toDebugString)
-        for i, t in enumerate(model.trees)
-    ]
-    return spark.createDataFrame(rows, "tree int, num_nodes int, depth int, weight double, structure string")
+    scored = RF.predict(fit_baseline(ex, partitions), ex.where(F.col("side") == "test"), C.FEATURES)
+    chance = [F.col("probabilities")[i].alias(f"probability_{i}") for i in range(2)]
+    return scored.select(C.REF, C.LABEL, "label", *chance, "prediction")
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """10-fold cross-validated weighted F1 of the baseline forest on the train side."""
-    train = RF.training_rows(examples(spark, data_dir).where(F.col("side") == "train")).cache()
-    try:
-        folds = RF.cross_validate(train, "fold", FOLDS, RF.BASELINE)
-    finally:
-        train.unpersist()
-    rows = [(r.fold, r.n_fit, r.n_validate, r.f1) for r in folds]
-    return spark.createDataFrame(rows, "fold int, n_fit bigint, n_validate bigint, f1 double")
+def forest_fit(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """The baseline forest's trees: size, depth and every node's rule, by node number."""
+    forest = fit_baseline(examples(spark, data_dir), partitions)
+    rows = []
+    for t, (features, cuts, counts) in enumerate(zip(forest.feature, forest.cut, forest.counts)):
+        nodes = np.flatnonzero(counts.sum(axis=1)).tolist()
+        rule = lambda i: f"{C.FEATURES[features[i]]} <= {cuts[i]:g} ? {2 * i} : {2 * i + 1}" if features[i] >= 0 else f"counts {counts[i].tolist()}"
+        rows.append((t, len(nodes), max(nodes, default=1).bit_length() - 1, "\n".join(f"{i}: {rule(i)}" for i in nodes)))
+    return spark.createDataFrame(rows, "tree int, num_nodes int, depth int, structure string")
 
 
-def _resume_dir(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(f"{data_dir}|{SPLIT_SEED}|{FOLD_SEED}|{FOLDS}".encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/credit-grid-{digest}"
+def cross_validate(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """10-fold cross-validated weighted F1 of the baseline forest on the train side."""
+    with training(examples(spark, data_dir), partitions) as rows:
+        folds = RF.cross_validate(rows, FOLDS, RF.BASELINE)
+    return spark.createDataFrame([(r.fold, r.n_fit, r.n_validate, r.f1) for r in folds], "fold int, n_fit bigint, n_validate bigint, f1 double")
 
 
-def _search(spark: SparkSession, data_dir: str, train: DataFrame):
-    grid = RF.default_grid()
-    tag = RF.fingerprint(train, [*C.ALL_COLUMNS, "fold"])
-    return RF.grid_search(spark, train, "fold", FOLDS, grid, _resume_dir(spark, data_dir), tag=tag, parallelism=8)
+def _search(spark: SparkSession, data_dir: str, rows: DataFrame) -> list[tuple[RF.ForestParams, float]]:
+    digest = hashlib.sha1(f"{data_dir}|{SPLIT_SEED}|{FOLD_SEED}|{FOLDS}".encode()).hexdigest()[:12]
+    tag = RF.fingerprint(rows, ["key", "fold", "n"])
+    return RF.grid_search(rows, FOLDS, RF.default_grid(), f"{checkpoint_root(spark)}/credit-grid-{digest}", tag=tag)
 
 
-def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Mean 10-fold weighted F1 of the 16 grid settings; the winner is marked.
 
     Finished candidates are saved under the checkpoint folder, so a restarted
     search skips them; the winner is refitted on the whole train side and the
     model saved next to them.
     """
-    train = RF.training_rows(examples(spark, data_dir).where(F.col("side") == "train")).cache()
-    try:
-        results = _search(spark, data_dir, train)
+    with training(examples(spark, data_dir), partitions) as rows:
+        results = _search(spark, data_dir, rows)
         best = RF.best_candidate(results)
-        RF.fit(train, best).write().overwrite().save(fresh_dir(spark, "credit-best-forest"))
-    finally:
-        train.unpersist()
+        RF.fit(rows, best).save(spark, fresh_dir(spark, "credit-best-forest"))
     rows = [(p.max_bins, p.num_trees, p.max_depth, p.impurity, s, p == best) for p, s in results]
     return spark.createDataFrame(
         rows, "max_bins int, num_trees int, max_depth int, impurity string, avg_f1 double, is_best boolean"
     )
 
 
-def fit_tuned(spark: SparkSession, data_dir: str, ex: DataFrame):
+def fit_tuned(spark: SparkSession, data_dir: str, ex: DataFrame, partitions: int | None = None) -> RF.Forest:
     """The forest with the best grid settings, fitted on the whole train side."""
-    train = RF.training_rows(ex.where(F.col("side") == "train")).cache()
-    try:
-        return RF.fit(train, RF.best_candidate(_search(spark, data_dir, train)))
-    finally:
-        train.unpersist()
+    with training(ex, partitions) as rows:
+        return RF.fit(rows, RF.best_candidate(_search(spark, data_dir, rows)))
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """How much each feature contributes to the tuned forest's decisions; shares of 1."""
-    model = fit_tuned(spark, data_dir, examples(spark, data_dir))
-    rows = list(zip(C.FEATURES, model.featureImportances.toArray().tolist()))
+    forest = fit_tuned(spark, data_dir, examples(spark, data_dir), partitions)
+    rows = list(zip(C.FEATURES, forest.importances(len(C.FEATURES)).tolist()))
     return spark.createDataFrame(rows, "feature string, importance double")
 
 
 CUTOFFS = range(0, 101, 5)
 
 
-def credit_cutoff_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _good_chance(values: list[float]) -> Column:
+    """The forest's probability that creditability is 1; 0 where no application had that value."""
+    return F.col("probabilities")[values.index(1.0)] if 1.0 in values else F.lit(0.0)
+
+
+def credit_cutoff_table(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Good and bad held-out applications accepted and declined at each probability cut-off, in percent."""
-    ex = examples(spark, data_dir)
-    test = ex.where(F.col("side") == "test")
-    scored = RF.predict(fit_tuned(spark, data_dir, ex), test)
-    labels = RF.label_mapping(RF.label_index(typed_rows(spark, data_dir), C.LABEL), C.LABEL)
-    good, p = F.col(C.LABEL) == 1, F.col(f"probability_{int(labels[1.0])}")
-    return RF.accepted_at(scored.select(good.alias("good"), p.alias("p")), CUTOFFS)
+    values = class_values(spark, data_dir)
+    ex = examples(spark, data_dir, values)
+    scored = RF.predict(fit_tuned(spark, data_dir, ex, partitions), ex.where(F.col("side") == "test"), C.FEATURES)
+    return RF.accepted_at(scored.select((F.col(C.LABEL) == 1).alias("good"), _good_chance(values).alias("p")), CUTOFFS)
+
+
+def credit_decline_reasons_job(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """For every held-out application that the tuned forest declines: how much each feature moved its decision."""
+    values = class_values(spark, data_dir)
+    ex = examples(spark, data_dir, values)
+    forest = fit_tuned(spark, data_dir, ex, partitions)
+    scored = RF.predict(forest, ex.where(F.col("side") == "test"), C.FEATURES)
+    declined = scored.where(F.col("prediction") != (values.index(1.0) if 1.0 in values else -1))
+    if 1.0 in values:
+        explained = RF.contributions(forest, declined, C.FEATURES, values.index(1.0))
+    else:
+        explained = declined.withColumns({"base": F.lit(0.0), "contributions": F.array(*[F.lit(0.0)] * len(C.FEATURES))})
+    least = F.array_min("contributions")
+    reason = F.when(least < 0, F.element_at(F.array(*map(F.lit, C.FEATURES)), F.array_position("contributions", least).cast("int")))
+    return explained.select(C.REF, _good_chance(values).alias("probability"), "base", "contributions", reason.alias("main_reason"))
+
+
+def credit_open_applications_job(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """Applications whose outcome is unknown, scored by a tuned forest that learned from all known ones.
+
+    The fitted forest is saved and read back for scoring, so later applications
+    can be scored with the same model. Open applications with unusable features
+    are set aside in a table of their own.
+    """
+    values, out = class_values(spark, data_dir), fresh_dir(spark, "credit-open")
+    ex = examples(spark, data_dir, values)
+    with training(ex, partitions) as rows:
+        best = RF.best_candidate(_search(spark, data_dir, rows))
+    known = RF.training_rows(ex, C.FEATURES, partitions=partitions).persist()
+    try:
+        RF.fit(known, best).save(spark, f"{out}/model")
+    finally:
+        known.unpersist()
+    waiting = C.open_applications(raw_rows(spark, data_dir))
+    usable, _ = write_by_status(spark, waiting, F.col("bad_column").isNull(), f"{out}/applications")
+    scored = RF.predict(RF.Forest.load(spark, f"{out}/model"), usable, C.FEATURES)
+    value = F.element_at(F.array(*map(F.lit, values)), F.col("prediction").cast("int") + 1)
+    return scored.select(C.REF, value.alias("prediction"), F.array_max("probabilities").alias("probability"))
 
 
-def credit_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_forest_job(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Baseline and grid-tuned forests scored by weighted F1 on one held-out side."""
     ex = examples(spark, data_dir)
-    train = RF.training_rows(ex.where(F.col("side") == "train")).cache()
     test = ex.where(F.col("side") == "test")
-    try:
-        baseline = RF.score(RF.fit(train, RF.BASELINE), test)
-        results = _search(spark, data_dir, train)
-        best = RF.best_candidate(results)
-        tuned = RF.score(RF.fit(train, best), test)
-        n_train, n_test = train.count(), test.count()
-    finally:
-        train.unpersist()
+    with training(ex, partitions) as rows:
+        best = RF.best_candidate(_search(spark, data_dir, rows))
+        n_train = rows.agg(F.sum("n")).first()[0] or 0
+        pairs = [confusion_list(RF.predict(RF.fit(rows, p), test, C.FEATURES)) for p in (RF.BASELINE, best)]
+    (n_test, _, baseline), (_, _, tuned) = map(f1_from_counts, pairs)
     row = (n_train, n_test, baseline, tuned, best.max_bins, best.num_trees, best.max_depth, best.impurity)
     return spark.createDataFrame(
         [row],

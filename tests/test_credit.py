@@ -1,5 +1,6 @@
 """Credit typing, quarantine, evaluation and forests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,23 +93,107 @@ def test_forest_predictions_are_probabilities(spark, sf01):
     assert ex.where("side = 'test'").count() == pred.count()
 
 
+def side(ex, name):
+    return ex.where(F.col("side") == name)
+
+
+def same_trees(a, b):
+    return all(np.array_equal(getattr(a, k), getattr(b, k)) for k in ("feature", "cut", "counts", "gain"))
+
+
 def test_deeper_forest_beats_majority_class(spark, sf01):
     ex = P.examples(spark, sf01)
-    train, test = ex.where("side = 'train'"), ex.where("side = 'test'")
-    model = RF.fit(train, RF.ForestParams(num_trees=60, max_depth=10, max_bins=31))
-    f1 = classification_summary(RF.predict(model, test), "label", "prediction").first()["weighted_f1"]
-    assert f1 > majority_baseline(test, "label").first()["weighted_f1"]
+    model = RF.fit(RF.training_rows(side(ex, "train"), C.FEATURES), RF.ForestParams(num_trees=60, max_depth=10, max_bins=31))
+    f1 = classification_summary(RF.predict(model, side(ex, "test"), C.FEATURES), "label", "prediction").first()["weighted_f1"]
+    assert f1 > majority_baseline(side(ex, "test"), "label").first()["weighted_f1"]
+
 
+def test_forest_scores_like_spark_ml(spark, sf01):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
 
-def test_grid_search_resumes_from_saved_candidates(spark, sf001):
-    train = P.examples(spark, sf001).where("side = 'train'").cache()
+    ex = VectorAssembler(inputCols=C.FEATURES, outputCol="features").transform(P.examples(spark, sf01))
+    other = RandomForestClassifier(numTrees=40, maxDepth=6, maxBins=32, featureSubsetStrategy="5", seed=1).fit(side(ex, "train"))
+    ours = RF.fit(RF.training_rows(side(ex, "train"), C.FEATURES), RF.ForestParams(num_trees=40, max_depth=6))
+    scores = [
+        classification_summary(df, "label", "prediction").first()["accuracy"]
+        for df in (other.transform(side(ex, "test")), RF.predict(ours, side(ex, "test"), C.FEATURES))
+    ]
+    assert abs(scores[0] - scores[1]) < 0.03
+
+
+def test_trees_depend_on_neither_layout_nor_tasks(spark, sf001):
+    train = side(P.examples(spark, sf001), "train")
+    fits = [RF.fit(RF.training_rows(train.repartition(n), C.FEATURES, partitions=tasks), RF.ForestParams(max_depth=5)) for n, tasks in ((1, 3), (5, 7))]
+    assert same_trees(*fits)
+
+
+def test_passes_over_few_trees_give_the_same_forest(spark, sf001, monkeypatch):
+    rows = RF.training_rows(side(P.examples(spark, sf001), "train"), C.FEATURES, partitions=2).cache()
+    whole = RF.fit(rows, RF.BASELINE)
+    monkeypatch.setattr(RF, "HELD_COUNTS", 1)  # one tree at a time
+    assert same_trees(whole, RF.fit(rows, RF.BASELINE))
+    rows.unpersist()
+
+
+def test_splits_are_the_best_ones(spark):
+    """Every node of a small tree against all splits tried one by one."""
+    r = np.random.default_rng(5)
+    x = r.integers(0, 6, (200, 3)).astype(float)
+    y = ((x[:, 0] > 2) ^ (r.random(200) < 0.2)).astype(int)
+    df = spark.createDataFrame([(*map(float, row), float(label)) for row, label in zip(x, y)], "a double, b double, c double, label double")
+    for impurity in ("gini", "entropy"):
+        p = RF.ForestParams(num_trees=2, max_depth=3, impurity=impurity, feature_subset=3)
+        rows = RF.training_rows(df, ["a", "b", "c"], partitions=3)
+        forest, drawn = RF.fit(rows, p), rows.toPandas()
+        x, y = np.stack(drawn["x"]), drawn["label"].to_numpy()
+
+        def loss(w):
+            share = np.bincount(y, w, 2) / max(1, w.sum())
+            return w.sum() * (1 - (share**2).sum() if impurity == "gini" else -sum(s * np.log2(s) for s in share if s))
+
+        for t in range(2):
+            reached = {1: RF.draws(drawn["key"].to_numpy(), drawn["n"].to_numpy(), t, p.seed)}
+            for node in range(1, 8):
+                if node not in reached:
+                    continue
+                w = reached[node]
+                assert forest.counts[t, node].tolist() == np.bincount(y, w, 2).astype(int).tolist()
+                tried = [(loss(w) - loss(w * (x[:, f] <= v)) - loss(w * (x[:, f] > v))) for f in range(3) for v in np.arange(0.5, 5)]
+                f = forest.feature[t, node]
+                assert forest.gain[t, node] == pytest.approx(max(0, *tried), abs=1e-6)
+                if f >= 0:
+                    left = x[:, f] <= forest.cut[t, node]
+                    reached[2 * node], reached[2 * node + 1] = w * left, w * ~left
+
+
+def test_draws_are_poisson():
+    keys = np.arange(200_000)
+    for n in (1, 7, 400):
+        got = RF.draws(keys, np.full(len(keys), n), 3, 1)
+        assert got.mean() == pytest.approx(n, rel=0.02) and got.var() == pytest.approx(n, rel=0.03)
+
+
+def test_saved_forest_scores_the_same(spark, sf001):
+    ex = P.examples(spark, sf001)
+    model = RF.fit(RF.training_rows(side(ex, "train"), C.FEATURES))
+    folder = fresh_dir(spark, "saved-forest")
+    model.save(spark, folder)
+    assert same_trees(model, RF.Forest.load(spark, folder))
+
+
+def test_grid_search_resumes_from_saved_candidates(spark, sf001, monkeypatch):
+    rows = RF.training_rows(side(P.examples(spark, sf001), "train"), C.FEATURES, "fold").cache()
     grid = [RF.ForestParams(num_trees=3, max_depth=2), RF.ForestParams(num_trees=4, max_depth=3)]
     folder = fresh_dir(spark, "grid-test")
-    first = RF.grid_search(spark, train, "fold", 3, grid, folder, parallelism=2)
-    saved = spark.read.parquet(f"{folder}/*").count()
-    again = RF.grid_search(spark, train, "fold", 3, grid, folder, parallelism=2)
-    train.unpersist()
-    assert saved == 2 and [s for _, s in first] == [s for _, s in again]
+    first = RF.grid_search(rows, P.FOLDS, grid, folder)
+    # Settings read off a larger forest score like a forest of their own.
+    alone = RF.cross_validate(rows, P.FOLDS, grid[0])
+    assert first[0][1] == pytest.approx(sum(r.f1 for r in alone) / P.FOLDS)
+    monkeypatch.setattr(RF, "evaluate", None)  # nothing is evaluated again
+    assert RF.grid_search(rows, P.FOLDS, grid, folder) == first
+    rows.unpersist()
+    assert spark.read.parquet(f"{folder}/*").count() == 2
     assert RF.best_candidate([(grid[0], 0.5), (grid[1], 0.5)]) == grid[0]
 
 
@@ -170,7 +255,35 @@ def test_grid_and_tuned_job_laws(spark, sf001):
     assert job["n_train"] + job["n_test"] == P.typed_rows(spark, sf001).count()
 
 
-def test_trees_do_not_depend_on_partitions(spark, sf001):
-    train = P.examples(spark, sf001).where("side = 'train'")
-    fits = [RF.fit(RF.training_rows(train.repartition(n)), RF.BASELINE) for n in (1, 5)]
-    assert fits[0].toDebugString.split("\n")[1:] == fits[1].toDebugString.split("\n")[1:]
+def test_tuned_forest_reports(spark, sf001):
+    importance = {r["feature"]: r["importance"] for r in P.forest_feature_importance(spark, sf001).collect()}
+    assert list(importance) == C.FEATURES and min(importance.values()) >= 0 and sum(importance.values()) == pytest.approx(1)
+    ex = P.examples(spark, sf001)
+    n_test, n_good = side(ex, "test").count(), side(ex, "test").where("creditability = 1").count()
+    cutoffs = P.credit_cutoff_table(spark, sf001).orderBy("cutoff_pct").collect()
+    assert [r["cutoff_pct"] for r in cutoffs] == list(range(0, 101, 5))
+    assert all(sum(r[1:]) == n_test and r["good_accepted"] + r["good_declined"] == n_good for r in cutoffs)
+    assert cutoffs[0]["good_declined"] == cutoffs[0]["bad_declined"] == 0
+    for name in ("good_accepted", "bad_accepted"):
+        assert [r[name] for r in cutoffs] == sorted((r[name] for r in cutoffs), reverse=True)
+    for r in P.credit_decline_reasons_job(spark, sf001).collect():
+        assert r["base"] + sum(r["contributions"]) == pytest.approx(r["probability"])
+        assert r["main_reason"] == C.FEATURES[r["contributions"].index(min(r["contributions"]))]
+
+
+def test_a_deciding_feature_is_the_most_important(spark):
+    rows = [(float(i % 2), float(i % 7), float(i % 2)) for i in range(300)]
+    df = spark.createDataFrame(rows, "decides double, noise double, label double")
+    forest = RF.fit(RF.training_rows(df, ["decides", "noise"]), RF.BASELINE)
+    assert forest.importances(2)[0] > 0.9
+
+
+def test_open_applications(spark, sf01, tmp_path):
+    # Made-up applications: the outcome is unknown, and one of them lacks a feature.
+    known = spark.read.parquet(f"{sf01}/credit_rows.parquet").limit(300).select(*C.ALL_COLUMNS)
+    waiting = [[None, *GOOD[1:], "W1"], ["?", *GOOD[1:], "W2"], [None, None, *GOOD[2:], "W3"], C.ALL_COLUMNS]
+    known = known.where(F.col(C.LABEL).rlike("^ *[01](\\.0)? *$"))
+    known.unionByName(spark.createDataFrame(waiting, string_schema(C.ALL_COLUMNS))).write.parquet(f"{tmp_path}/credit_rows.parquet")
+    got = {r[C.REF]: (r["prediction"], r["probability"]) for r in P.credit_open_applications_job(spark, str(tmp_path)).collect()}
+    assert set(got) == {"W1", "W2"} and got["W1"] == got["W2"]
+    assert got["W1"][0] in (0.0, 1.0) and 0.5 <= got["W1"][1] <= 1
