@@ -6,9 +6,12 @@ types of a job do not depend on what a sample of the data looks like.
 
 from __future__ import annotations
 
+import csv
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,8 +89,7 @@ def read_csv(spark: SparkSession, path: str, names: list[str] | None = None, n_c
         if n_columns is None:
             raise ValueError("give the column names or their number")
         names = [f"_c{i}" for i in range(n_columns)]
-    df = spark.read.options(**CSV_OPTIONS).option("header", "false").schema(string_schema(names)).csv(path)
-    return _restore_empty(df)
+    return _restore_empty(_read_cells(spark, path, names, header=False))
 
 
 def read_csv_with_header(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
@@ -96,14 +98,75 @@ def read_csv_with_header(spark: SparkSession, path: str, names: list[str]) -> Da
     The first line of each file is the header and is skipped; later rows equal
     to the header are data. ``names`` is the expected header, in order.
     """
-    df = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .schema(string_schema(names))
-        .csv(path)
-    )
-    return _restore_empty(df)
+    return _restore_empty(_read_cells(spark, path, names, header=True))
+
+
+def _read_cells(spark: SparkSession, path: str, names: list[str], header: bool) -> DataFrame:
+    """The cells of all files; a file larger than one scan task is split among several."""
+    sizes = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(path).select("length")
+    task_bytes = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    if sizes.where(F.col("length") > task_bytes).isEmpty():  # lists the files without reading them
+        options = {**CSV_OPTIONS, "header": str(header).lower(), "enforceSchema": "false"}
+        return spark.read.options(**options).schema(string_schema(names)).csv(path)
+    records = _split_records(spark, path, names if header else None)
+    cells = F.from_csv("record", string_schema(names).simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "), CSV_OPTIONS)
+    return records.where("record <> ''").select(cells.alias("cells")).select("cells.*")
+
+
+def _split_records(spark: SparkSession, path: str, header: list[str] | None) -> DataFrame:
+    """(record) of CSV files read in splits, although quoted cells may span lines.
+
+    A line begins a record if an even number of quotes stands before it in its
+    file. Quotes are first counted per split; their running total tells which
+    splits begin inside a cell. With that, each split finds its own records.
+    Only what a split boundary cuts in two is put together afterwards.
+    Quotes must stand in quoted cells alone, as the dialect demands.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select("value", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    splits = lines.groupBy("file", "start").agg(F.sum(quotes).alias("quotes"))
+    before = F.sum("quotes").over(Window.partitionBy("file").orderBy("start")) - F.col("quotes")
+    inside = splits.withColumn("before", before).where(F.col("before") % 2 == 1).select(F.xxhash64("file", "start").alias("split"))
+    cut = frozenset(r["split"] for r in inside.collect())  # 8 bytes for each split that begins inside a cell
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, held, is_open, first, place = None, [], False, False, ()
+
+        def out(rows: list[tuple]) -> pa.RecordBatch:
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["record", "file", "start", "whole", "begins"])
+
+        for b in batches:
+            rows = []
+            for value, file, start, key in zip(*(c.to_pylist() for c in b.columns)):
+                if key != split:
+                    if held:
+                        rows.append(("\n".join(held), *place, False, begins))
+                    split, held, place, is_open, first = key, [], (file, start), key in cut, start == 0
+                    begins = not is_open
+                held.append(value)
+                is_open ^= value.count('"') % 2 == 1
+                if not is_open:
+                    record, held = "\n".join(held).removesuffix("\r"), []
+                    if first and header is not None:
+                        if next(csv.reader([record])) != header:
+                            raise ValueError(f"the file's header is not {header}: {record[:200]}")
+                    else:
+                        rows.append((record, *place, begins, begins))
+                    first, begins = False, True
+            if rows:
+                yield out(rows)
+        if held:
+            yield out([("\n".join(held), *place, False, begins)])
+
+    found = lines.withColumn("split", F.xxhash64("file", "start")).mapInArrow(run, "record string, file long, start long, whole boolean, begins boolean")
+    if not cut:
+        return found.select("record")
+    # At most two parts per split; a part that begins a record is followed by those that go on with it.
+    in_file = Window.partitionBy("file").orderBy("start", "begins")
+    parts = found.where("NOT whole").withColumn("number", F.sum(F.col("begins").cast("int")).over(in_file))
+    parts = parts.groupBy("file", "number").agg(F.array_sort(F.collect_list(F.struct("start", "begins", "record"))).alias("parts"))
+    return found.where("whole").select("record").unionByName(parts.select(F.array_join("parts.record", "\n").alias("record")))
 
 
 def rename_columns(df: DataFrame, names: list[str]) -> DataFrame:

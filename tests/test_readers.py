@@ -1,5 +1,6 @@
 """Text and CSV readers: exact round trips of awkward cells and lines."""
 
+import random
 import tempfile
 
 from lathe.sources.readers import read_csv, read_csv_with_header, read_text, rename_columns
@@ -44,3 +45,37 @@ def test_rename_requires_matching_count(spark):
     assert rename_columns(df, ["p", "q"]).columns == ["p", "q"]
     with pytest.raises(ValueError):
         rename_columns(df, ["p"])
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Scan tasks of a few bytes, so that a small file is split as a large one would be."""
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    yield
+    for k, v in kept.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("header", [False, True])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path, small_splits, header, end):
+    r = random.Random(4)
+    # Made-up cells: line breaks, quotes, commas, nulls and empty text, some far longer than a split.
+    cells = ["plain", " spaced ", "a,b", 'say ""hi""', "two\nlines", "x\n\n\ny", "", None, "long\n" * 60, "E\u0301", "\n"]
+    rows = [tuple(r.choice(cells) for _ in range(3)) for _ in range(300)]
+    text = lambda c: "" if c is None else '"' + c.replace('"', '""') + '"' if c == "" or set(c) & set(',"\n') else c
+    for name, part in (("a", rows[:200]), ("b", rows[200:])):
+        with open(f"{tmp_path}/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write("".join(",".join(map(text, row)) + end for row in [("p", "q", "r")] * header + part))
+    read = read_csv_with_header if header else read_csv
+    df = read(spark, str(tmp_path), ["p", "q", "r"])
+    assert df.rdd.getNumPartitions() > 20
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_split_csv_needs_the_expected_header(spark, tmp_path, small_splits):
+    (tmp_path / "a.csv").write_text("p,other\n" + "1,2\n" * 50)
+    with pytest.raises(Exception, match="header"):
+        read_csv_with_header(spark, str(tmp_path), ["p", "q"]).collect()
