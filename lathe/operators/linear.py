@@ -177,3 +177,33 @@ def fit_elastic_net_by_group(
     key_types = ", ".join(f"{g} {dict(stats.dtypes)[g]}" for g in group_cols)
     schema = f"{key_types}, n_records bigint, term string, coefficient double"
     return stats.groupBy(*group_cols).applyInPandas(solve, schema)
+
+
+def backtest(df: DataFrame, period: str, features: list[str], label: str, reg: float = 0.3, alpha: float = 0.8) -> DataFrame:
+    """Errors in each period of a model fitted on all earlier periods.
+
+    Columns: ``period``, n_train, n_test, mean_label, mean_prediction, rmse and
+    mae; the first period has nothing to learn from and no row. Sums are taken
+    once per period, and their running totals give every fit, so the data are
+    read twice however many periods there are. One row of sums per period
+    reaches the driver.
+    """
+    sums = sorted((r.asDict() for r in moments(df.where(F.col(period).isNotNull()), features, label, [period]).collect()), key=lambda r: r[period])
+    models, total = [], None
+    for row in sums:
+        if total is not None:
+            b, w = solve_elastic_net(total, len(features), reg, alpha)
+            models.append((row[period], total["n"], float(b), [float(v) for v in w]))
+        total = {k: v if total is None else total[k] + v for k, v in row.items() if k != period}
+    kind = dict(df.dtypes)[period]
+    fitted = df.sparkSession.createDataFrame(models, f"{period} {kind}, n_train bigint, _b double, _w array<double>")
+    prediction = sum((F.col("_w")[j] * F.col(f).cast("double") for j, f in enumerate(features)), F.col("_b"))
+    scored = df.join(F.broadcast(fitted), period).select(period, "n_train", F.col(label).cast("double").alias("y"), prediction.alias("p"))
+    error = F.col("y") - F.col("p")
+    return scored.groupBy(period, "n_train").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg("y").alias("mean_label"),
+        F.avg("p").alias("mean_prediction"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+    )

@@ -34,7 +34,12 @@ def _derivatives(table: DataFrame, features: list[str], label: str, beta: np.nda
     pairs = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
     sums = [F.sum(w * gain), *[F.sum(w * (y - p) * F.col(f)) for f in features]]
     sums += [F.sum(w * p * (1 - p) * F.col(features[i]) * F.col(features[j])) for i, j in pairs]
-    found = [v or 0.0 for v in table.withColumn("_m", margin(features, beta)).agg(*sums).first()]
+    # The weights come as a one-row table, so that every step runs the same compiled code.
+    names = [f"_w{i}" for i in range(len(features))]
+    row = ", ".join(f":{n}" for n in names)
+    weights = table.sparkSession.sql(f"SELECT * FROM VALUES ({row}) AS t({', '.join(names)})", args=dict(zip(names, map(float, beta))))
+    m = sum((F.col(n) * F.col(f) for n, f in zip(names, features)), F.lit(0.0))
+    found = [v or 0.0 for v in table.crossJoin(F.broadcast(weights)).withColumn("_m", m).agg(*sums).first()]
     hessian = np.zeros((len(features), len(features)))
     for (i, j), v in zip(pairs, found[1 + len(features) :]):
         hessian[i, j] = hessian[j, i] = v

@@ -21,7 +21,7 @@ from lathe.operators import rental as R
 from lathe.operators.dictionary import distinct_values
 from lathe.operators.evaluation import regression_errors
 from lathe.operators.gradient import gradient_descent, gram_stats, predict_slots
-from lathe.operators.linear import fit_elastic_net, fit_elastic_net_by_group, fit_elastic_net_path
+from lathe.operators.linear import backtest, fit_elastic_net, fit_elastic_net_by_group, fit_elastic_net_path
 from lathe.operators.onehot import (
     block_layout,
     category_dictionary as build_category_dictionary,
@@ -348,6 +348,13 @@ def forecast_day_ahead(spark: SparkSession, data_dir: str, out_dir: str, cutoff:
     return test.select(*R.KEY, F.col("y").alias("cnt"), "cnt_day_before", "prediction")
 
 
+def demand_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the demand model in each month, fitted on all records before that month."""
+    examples = stored_current(spark, data_dir).withColumn("y", F.col("cnt").cast("double"))
+    examples = examples.withColumn("month", F.trunc("dteday", "month"))
+    return backtest(examples, "month", R.NUMERIC_FEATURES, "y", REG_PARAM, ELASTIC_NET_PARAM).withColumnRenamed("mean_label", "mean_cnt")
+
+
 def elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the demand model for a range of penalty strengths."""
     fits = fit_elastic_net_path(demand_examples(spark, data_dir), R.NUMERIC_FEATURES, "y", PATH_REG_PARAMS, ELASTIC_NET_PARAM)

@@ -19,14 +19,14 @@ from lathe.session import table_path
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal out a scan that is a single partition, which one task would parse alone.
+    """Deal out a scan of fewer tasks than the session runs at a time.
 
-    Such a scan holds ``spark.sql.files.maxPartitionBytes`` at most, or one row
-    group. Inputs of several partitions are left as they are.
+    Spark makes as many scan tasks as it can run unless the input is small
+    (under ``spark.sql.files.openCostInBytes`` for each), and then a single
+    row group may hold all rows. Larger inputs are left as they are.
     """
-    if df.rdd.getNumPartitions() == 1:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(tasks) if df.rdd.getNumPartitions() < tasks else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lathe.operators import rental as R
 from lathe.operators.gradient import gradient_descent, gram_stats, predict_slots
-from lathe.operators.linear import fit_elastic_net, fit_elastic_net_by_group, fit_elastic_net_path, moments, solve_elastic_net
+from lathe.operators.linear import backtest, fit_elastic_net, fit_elastic_net_by_group, fit_elastic_net_path, moments, solve_elastic_net
 from lathe.plans import rental as P
 
 
@@ -173,3 +173,22 @@ def test_metrics_sides_cover_all_records(spark, sf001):
     n = P.current(spark, sf001).count()
     assert r["n_train"] + r["n_test"] == n
     assert r["rmse"] >= r["mae"] >= 0
+
+
+def test_backtest_equals_separate_fits(spark):
+    df = synthetic(spark).withColumn("period", (F.col("g") * 10).cast("int")).cache()
+    got = {r["period"]: r for r in backtest(df, "period", FEATURES, "y").collect()}
+    assert set(got) == {10, 20}
+    for period, r in got.items():
+        earlier, now = df.where(F.col("period") < period), df.where(F.col("period") == period)
+        scored = now.select("y", fit_elastic_net(earlier, FEATURES, "y").predict().alias("p")).toPandas()
+        error = scored["y"] - scored["p"]
+        assert (r["n_train"], r["n_test"]) == (earlier.count(), len(scored))
+        want = (scored["y"].mean(), scored["p"].mean(), np.sqrt((error**2).mean()), error.abs().mean())
+        assert (r["mean_label"], r["mean_prediction"], r["rmse"], r["mae"]) == pytest.approx(want)
+
+
+def test_monthly_backtest_uses_all_earlier_months(spark, odd):
+    rows = sorted(P.demand_monthly_backtest(spark, odd).collect(), key=lambda r: r["month"])
+    assert all(r["rmse"] >= r["mae"] >= abs(r["mean_cnt"] - r["mean_prediction"]) - 1e-9 for r in rows)
+    assert all(b["n_train"] == a["n_train"] + a["n_test"] for a, b in zip(rows, rows[1:]))
