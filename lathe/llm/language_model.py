@@ -122,7 +122,7 @@ class Trie:
 
 def _planes(numbers: np.ndarray) -> bytes:
     """Little-endian numbers by byte position, compressed."""
-    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T), "zstd", asbytes=True)
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T), "zstd", asbytes=True)
 
 
 def _numbers(planes: bytes, n: int, kind: type) -> np.ndarray:

@@ -95,6 +95,44 @@ def test_mixing(docs, rows, empty):
     assert mixing.mix(empty).count() == 0
 
 
+@pytest.mark.parametrize("sizes,weights", [((70, 20, 10), (0.7, 0.2, 0.1)), ((30, 60, 10), (0.3, 0.6, 0.1))])
+def test_natural_proportions_keep_every_document(spark, sizes, weights):
+    made = [(1_000 * k + i, "w " * 5, f"s{k}", 1, "x") for k, n in enumerate(sizes) for i in range(n)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string, _row_key int, _copies string")
+    got = mixing.take_mix(docs, weights=weights, share=1.0)
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == sorted(made)
+
+
+def test_sources_land_near_their_targets(spark):
+    r = random.Random(8)
+    made = [(i, "w " * int(r.paretovariate(0.8) * 5 % 4_000 + 1), r.choice([None, "a", "b", "c", "d"])) for i in range(600)]
+    size = {}
+    for _, t, s in made:
+        size[s] = size.get(s, 0) + len(t) // 2
+    order = [*sorted(s for s in size if s is not None), None]
+    weight = dict(zip(order, [5, 2, 1, 5, 2]))
+    total, capped = 1.5 * sum(size.values()), {}
+    while True:  # sources above twice their size stop there, and the rest is shared again
+        level = (total - sum(capped.values())) / sum(w for s, w in weight.items() if s not in capped)
+        above = {s: 2 * size[s] for s in order if s not in capped and weight[s] * level > 2 * size[s]}
+        if not above:
+            break
+        capped |= above
+    rows = mixing.mix(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    source, taken = {i: s for i, _, s in made}, dict.fromkeys(order, 0)
+    for row in rows:
+        s = source[row["doc_id"]]
+        assert row["source_size"] == size[s] and row["target"] == pytest.approx(capped.get(s, weight[s] * level)) and 0 <= row["copies"] <= 2
+        taken[s] += row["size"] * row["copies"]
+    assert all(abs(taken[s] - capped.get(s, weight[s] * level)) <= 0.01 * taken[s] for s in order)
+
+
+def test_dedup_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a", "p", "q"), (2, "a", "r", "s")], "doc_id long, text string, _digest string, keep_id string")
+    kept = exact_dedup.drop_duplicates(exact_dedup.DigestIndex.temporary(spark, 4), docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(2, "a", "r", "s")]
+
+
 def test_balance_keeps_both_totals():
     r = np.random.default_rng(2)
     mass = r.integers(1, 500, 900)
