@@ -210,6 +210,24 @@ def test_near_vectors(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(len(x), len(x) + 5))
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    r = np.random.default_rng(7)
+    rows = []
+    for length in (3, 8, 20):
+        base = r.normal(size=(40, length))
+        rows += [*base.tolist(), *(2 * base + 1e-3).tolist()]
+    got = {r.vec_id: r for r in near_vectors.near_duplicates(spark.createDataFrame([*enumerate(rows)], "vec_id long, embedding array<double>"), 0.99).collect()}
+    for at in range(0, 240, 80):
+        unit = np.array(rows[at : at + 80])
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        reached = unit @ unit.T >= 0.99
+        for _ in range(8):
+            reached = reached @ reached
+        links = [got[at + i].n_links for i in range(80)]
+        assert sum(links) >= 0.9 * ((unit @ unit.T >= 0.99).sum() - 80)
+        assert sum(got[at + i].component_id == at + int(np.argmax(reached[i])) for i in range(80)) >= 72
+
+
 def test_warc(spark):
     """Made-up pages, one of them larger than a chunk."""
     large = "ö" * 1_500_000
