@@ -138,6 +138,7 @@ def near_duplicates(vectors: DataFrame, threshold: float, id_col: str = "vec_id"
     entries = scratch.store(entries, "entries")
     listed = scratch.store(_listed(entries, _pivots(entries, threshold)), "lists")
     long = listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PAGE_ROWS).alias("pages")).where("pages > 1")
+    long = scratch.store(long, "long-lists")  # as a table of known size, seldom with any rows
     paged = listed.join(long, "list", "left").withColumn("pages", F.coalesce("pages", F.lit(1).cast("long"))).withColumn("page", F.pmod("node", "pages"))
     paged = paged.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pages") - 1)))
     paged = paged.withColumn("low", F.least("page", "other")).withColumn("high", F.greatest("page", "other")).drop("other", "pages")
