@@ -182,18 +182,38 @@ def test_block_round_trip(largest):
     assert np.array_equal(back, ids)
 
 
-def test_repeats(docs, rows, empty):
+@pytest.mark.parametrize("window", [35, 6, 1])
+def test_repeats(docs, rows, empty, window):
     split = [words(t) for _, t, *_ in rows]
     seen = {}
     for w in split:
-        for i in range(len(w) - 34):
-            seen[tuple(w[i : i + 35])] = seen.get(tuple(w[i : i + 35]), 0) + 1
+        for i in range(len(w) - window + 1):
+            seen[tuple(w[i : i + window])] = seen.get(tuple(w[i : i + window]), 0) + 1
     want = []
     for (doc_id, *_), w in zip(rows, split):
-        gone = {j for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for j in range(i, i + 35)}
+        gone = {j for i in range(len(w) - window + 1) if seen[tuple(w[i : i + window])] > 1 for j in range(i, i + window)}
         want.append((doc_id, len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone)))
-    assert sorted(map(repr, want)) == sorted(repr(tuple(r)) for r in repeats.without_repeats(docs, 35).collect())
-    assert repeats.without_repeats(empty, 35).count() == 0
+    assert sorted(map(repr, want)) == sorted(repr(tuple(r)) for r in repeats.without_repeats(docs, window).collect())
+    assert repeats.without_repeats(empty, window).count() == 0
+
+
+def test_contexts_that_agree_in_part(spark):
+    """Passages cut from one text at many places, between words that occur once; some stand there a hundred times."""
+    r, fresh = random.Random(9), iter(range(10**6))
+    source = [r.choice("abcdefghijklmnop") * r.randint(1, 4) for _ in range(300)]
+    alone = lambda: [f"u{next(fresh)}" for _ in range(r.randint(1, 9))]
+    texts = []
+    for _ in range(150):
+        at = r.randrange(260)
+        texts.append(" ".join([*alone(), *source[at : at + r.randint(20, 60)], *alone()]))
+    texts += [" ".join(source[40:90])] * 100
+    split, seen = [t.split() for t in texts], {}
+    for w in split:
+        for i in range(len(w) - 34):
+            seen[tuple(w[i : i + 35])] = seen.get(tuple(w[i : i + 35]), 0) + 1
+    want = {k: len({j for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for j in range(i, i + 35)}) for k, w in enumerate(split)}
+    got = repeats.without_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 35)
+    assert dict(got.select("doc_id", "n_removed").collect()) == want
 
 
 def test_near_vectors(spark):
