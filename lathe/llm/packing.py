@@ -1,10 +1,10 @@
 """Packing documents into training sequences of a fixed length (sum-of-squares rule).
 
 A document is its token ids and an end id. Documents longer than a sequence
-are cut into full pieces, with the shorter one first. Each shorter piece goes
-to the open sequence, or a new one, for which the squared numbers of open
-sequences per remaining gap add up to the least. That keeps many different
-gaps on offer, so almost all sequences fill up. Pieces are packed in groups;
+are cut into full pieces, with the shorter one first. Longest first, each shorter
+piece goes to the open sequence for which the squared numbers of open sequences
+per remaining gap add up to the least, and to a new one only where none has room.
+That keeps many different gaps on offer, so almost all sequences fill up. Pieces are packed in groups;
 what lies in sequences that stayed open is packed again with that of other
 groups.
 
@@ -60,13 +60,12 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     for i in np.argsort(-lengths, kind="stable").tolist():
         size = int(lengths[i])
-        # Change of the sum of squares: a bin of gap g becomes one of gap g - size.
-        change = counts[: capacity + 1 - size] - counts[size:] + 1
-        change[0] -= counts[0] + 1
-        change = np.where(counts[size:] > 0, change, np.iinfo(np.int64).max)
-        best = int(change.argmin())
-        fresh = counts[capacity - size] if size < capacity else 0
-        if counts[best + size] and change[best] <= fresh:
+        fits = counts[size:] > 0
+        if fits.any():
+            # Change of the sum of squares: a bin of gap g becomes one of gap g - size.
+            change = counts[: capacity + 1 - size] - counts[size:] + 1
+            change[0] -= counts[0] + 1
+            best = int(np.where(fits, change, np.iinfo(np.int64).max).argmin())
             chosen = open_bins[best + size].pop()
             counts[best + size] -= 1
         else:

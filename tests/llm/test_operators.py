@@ -163,6 +163,28 @@ def test_packing(docs, rows, empty):
     assert packing.pack(packing.cut(empty, TOKENIZER, 64, 2), 64).count() == 0
 
 
+def best_fit_decreasing(lengths, capacity):
+    open_ones = np.zeros(capacity + 1, np.int64)
+    opened = 0
+    for n in sorted(lengths, reverse=True):
+        fits = np.flatnonzero(open_ones[n:])
+        gap = n + int(fits[0]) if len(fits) else capacity
+        opened += not len(fits)
+        open_ones[gap] -= len(fits) > 0
+        open_ones[gap - n] += 1
+    return opened
+
+
+@pytest.mark.parametrize("low,high,n", [(1, 1_023, 900), (200, 500, 900), (300, 400, 900), (20, 90, 2_000), (1, 1_023, 12_000)])
+def test_packing_takes_few_sequences(spark, low, high, n):
+    """At most 1 % more than best-fit decreasing over all pieces at once, also when they are packed in several groups."""
+    lengths = np.random.default_rng(n).integers(low, high, n, endpoint=True).tolist()
+    pieces = spark.createDataFrame([(i, 0, 0, k, i) for i, k in enumerate(lengths)], packing.PIECES)
+    packed = packing.pack(pieces, 1_024)
+    assert packed.count() == n
+    assert packed.select("sequence_id").distinct().count() <= 1.01 * best_fit_decreasing(lengths, 1_024) + 1
+
+
 def test_token_files(spark, docs, rows):
     path, tokenizer, at = Scratch(spark, "test").path("tokens"), Tokenizer.from_file(TOKENIZER), 0
     token_files.write_tokens(docs, path, TOKENIZER, 0)
