@@ -1,11 +1,12 @@
 """Web pages as WARC archives, with repeated payloads stored once.
 
-Pages become a table of chunks: a payload larger than ``CHUNK`` is streamed as
-a first record and continuation records with segment numbers, and its SHA-1 is
-carried from chunk to chunk, so no copy of a whole payload is made. Reading
-streams the archive in the same way. Among equal payloads of ``least`` bytes
-or more the page with the largest id holds the payload; others are revisit
-records that refer to it.
+Pages first become a table of chunks: each row holds a record's identifier, the
+chunk's number, at most ``CHUNK`` bytes, and the SHA-1 of the payload up to
+there. A large payload is thus handled row by row and never copied whole, and its
+last chunk names it. Each chunk is then written as a record of its own (a first
+one and continuations with segment numbers), and reading streams the archive in
+the same way. Among equal payloads of ``least`` bytes or more the page with the
+largest id holds the payload; others are revisit records that refer to it.
 
 Archives are gzip files written by Spark's text writer, on any file system:
 a record ends with an empty line, whose last line feed is the writer's.
@@ -25,11 +26,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lathe.llm.common import Scratch
 
 CHUNK = 1 << 20
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+CHUNKS = "record long, number int, page_id long, url string, last boolean, size long, digest string, data binary"
 RESULT = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
@@ -38,49 +42,79 @@ def _header(kind: str, name: str, length: int, *fields: str) -> bytes:
     return ("\r\n".join(lines) + "\r\n\r\n").encode()
 
 
-def page_records(page_id: int | None, url: str | None, payload: memoryview, digest: str, refers_to: int | None, date: str) -> Iterator[bytes]:
-    """The records of a page, each without its last line feed."""
+def chunk_record(page_id: int | None, url: str | None, number: int, last: bool, data: memoryview, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
+    """The record of a chunk, without its last line feed; ``size`` and ``digest`` are those of the whole payload."""
     name = "" if page_id is None else str(page_id)
+    if number > 1:
+        end = (f"WARC-Segment-Total-Length: {len(HTTP) + size}",) if last else ()
+        fields = (f"WARC-Date: {date}", f"WARC-Segment-Number: {number}", f"WARC-Segment-Origin-ID: <urn:page:{name}>", *end)
+        return b"".join((_header("continuation", f"{name}:{number}", len(data), *fields), data, b"\r\n\r"))
     address = re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url or "")
     about = (f"WARC-Date: {date}", f"WARC-Target-URI: {address}", f"WARC-Payload-Digest: sha1:{digest}")
     if refers_to is not None:
         profile = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        yield _header("revisit", name, 0, *about, profile, f"WARC-Refers-To: <urn:page:{refers_to}>", f"X-Payload-Length: {len(payload)}") + b"\r\n\r"
-        return
-    whole = len(payload) <= CHUNK
-    first = payload[:CHUNK]
-    yield b"".join((_header("response", name, len(HTTP) + len(first), *about, "Content-Type: application/http;msgtype=response", *(() if whole else ("WARC-Segment-Number: 1",))), HTTP, first, b"\r\n\r"))
-    for number, at in enumerate(range(CHUNK, len(payload), CHUNK), 2):
-        part = payload[at : at + CHUNK]
-        end = (f"WARC-Segment-Total-Length: {len(HTTP) + len(payload)}",) if at + CHUNK >= len(payload) else ()
-        yield b"".join((_header("continuation", f"{name}:{number}", len(part), about[0], f"WARC-Segment-Number: {number}", f"WARC-Segment-Origin-ID: <urn:page:{name}>", *end), part, b"\r\n\r"))
+        return _header("revisit", name, 0, *about, profile, f"WARC-Refers-To: <urn:page:{refers_to}>", f"X-Payload-Length: {size}") + b"\r\n\r"
+    segment = () if last else ("WARC-Segment-Number: 1",)
+    return b"".join((_header("response", name, len(HTTP) + len(data), *about, "Content-Type: application/http;msgtype=response", *segment), HTTP, data, b"\r\n\r"))
+
+
+def chunk_table(pages: DataFrame) -> DataFrame:
+    """One row per chunk of each page; ``size`` and ``digest`` cover the payload up to the chunk's end.
+
+    Records are numbered anew each time, so store the table before using it twice.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(CHUNKS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            held, waiting = [], 0
+            for record, page_id, url, html in zip(*(b.column(i).to_pylist() for i in range(3)), b.column(3)):
+                payload, digest = memoryview(html.as_buffer()), hashlib.sha1()
+                for number, at in enumerate(range(0, len(payload) or 1, CHUNK), 1):
+                    data = payload[at : at + CHUNK]
+                    digest.update(data)
+                    size = at + len(data)
+                    held.append((record, number, page_id, url, size == len(payload), size, digest.hexdigest(), data))
+                    waiting += len(data)
+                    if waiting > 8 * CHUNK:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), arrow)], schema=arrow)
+                        held, waiting = [], 0
+            if held:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), arrow)], schema=arrow)
+
+    html = F.coalesce(pages["html"], F.lit(""))
+    return pages.select(F.monotonically_increasing_id(), pages["page_id"].cast("long"), pages["url"], html).mapInArrow(run, CHUNKS)
 
 
 def write_archives(pages: DataFrame, path: str, least: int = 1_000, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write ``pages`` (page_id, url, html) as gzip-compressed WARC files under ``path``."""
     scratch = Scratch(pages.sparkSession, "warc")
-    html = F.coalesce(F.col("html"), F.lit(""))
-    rows = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha1(html).alias("digest"))
-    holders = rows.where(F.octet_length("html") >= least).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n"))
+    chunks = scratch.store(chunk_table(pages), "chunks")
+    payloads = chunks.where("last").select("record", "page_id", "size", "digest")
+    holders = payloads.where(F.col("size") >= least).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n"))
     holders = scratch.store(holders.where("n > 1 AND holder IS NOT NULL").drop("n"), "holders")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder"))
-    rows = rows.join(holders, "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
+    payloads = payloads.join(holders, "digest", "left").select("record", "size", "digest", refers_to.alias("refers_to"))
+    rows = chunks.drop("size", "digest").join(payloads, "record").where("refers_to IS NULL OR number = 1")
+    # A record's chunks follow each other in one file.
+    rows = rows.repartition("record").sortWithinPartitions("record", "number")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            held, size = [], 0
-            ids, urls, digests, refers = (b.column(i).to_pylist() for i in (0, 1, 3, 4))
-            for page_id, url, payload, digest, refer in zip(ids, urls, b.column(2), digests, refers):
-                for record in page_records(page_id, url, memoryview(payload.as_buffer()), digest, refer, date):
-                    held.append(record)
-                    size += len(record)
-                    if size > 8 * CHUNK:
-                        yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["record"])
-                        held, size = [], 0
+            held, waiting = [], 0
+            page, url, number, last, size, digest, refers = (b.column(i).to_pylist() for i in range(7))
+            for *about, data in zip(page, url, number, last, size, digest, refers, b.column(7)):
+                held.append(chunk_record(*about[:4], memoryview(data.as_buffer()), *about[4:], date))
+                waiting += len(held[-1])
+                if waiting > 8 * CHUNK:
+                    yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["record"])
+                    held, waiting = [], 0
             if held:
                 yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["record"])
 
-    rows.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.option("compression", "gzip").text(path)
+    records = rows.select("page_id", "url", "number", "last", "size", "digest", "refers_to", "data").mapInArrow(run, "record binary")
+    records.select(F.col("record").cast("string")).write.option("compression", "gzip").text(path)
+    scratch.drop(chunks)
 
 
 class Stream:

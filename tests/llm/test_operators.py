@@ -279,7 +279,26 @@ def test_warc(spark):
     refers = {1: 2, 5: 6}
     want = [(i, len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest(), "revisit" if i in refers else "response", refers.get(i)) for i, _, h in pages]
     assert sorted(map(repr, want)) == sorted(repr(tuple(r)) for r in warc.read_archives(spark, path).collect())
-    assert len(list(warc.page_records(5, "u", memoryview(large.encode()), "", None, "d"))) == 3
+    assert warc.read_archives(spark, path).columns == ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+
+
+def test_chunks_carry_the_digest_so_far(spark):
+    """Made-up payloads of no, one and several chunks."""
+    payloads = [None, "a" * warc.CHUNK, "ab" * warc.CHUNK + "é"]
+    pages = spark.createDataFrame([*enumerate(payloads)], "page_id long, html string").selectExpr("*", "'u' AS url", "1 AS record", "'x' AS digest")
+    got = sorted(map(tuple, warc.chunk_table(pages).select("page_id", "number", "last", "size", "digest", "data").collect()))
+    want = []
+    for i, payload in enumerate(payloads):
+        raw = (payload or "").encode()
+        for number, end in enumerate([*range(warc.CHUNK, len(raw), warc.CHUNK), len(raw)], 1):
+            want.append((i, number, end == len(raw), end, hashlib.sha1(raw[:end]).hexdigest(), raw[(number - 1) * warc.CHUNK : end]))
+    assert got == want and len(got) == 5
+
+
+def test_warc_of_no_pages(spark):
+    path = Scratch(spark, "test").path("warc")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.read_archives(spark, path).count() == 0
 
 
 def test_personal_data(spark, empty):
