@@ -37,9 +37,10 @@ class Scratch:
         self.made += 1
         return f"{self.root}/{self.made:04d}-{name}"
 
-    def store(self, df: DataFrame, name: str) -> DataFrame:
+    def store(self, df: DataFrame, name: str, **options: str) -> DataFrame:
+        """``df`` written as Parquet with the writer's ``options``, and read again."""
         path = self.path(name)
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, df: DataFrame) -> None:

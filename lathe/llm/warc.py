@@ -89,7 +89,7 @@ def chunk_table(pages: DataFrame) -> DataFrame:
 def write_archives(pages: DataFrame, path: str, least: int = 1_000, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write ``pages`` (page_id, url, html) as gzip-compressed WARC files under ``path``."""
     scratch = Scratch(pages.sparkSession, "warc")
-    chunks = scratch.store(chunk_table(pages), "chunks")
+    chunks = scratch.store(chunk_table(pages), "chunks", compression="zstd")
     payloads = chunks.where("last").select("record", "page_id", "size", "digest")
     holders = payloads.where(F.col("size") >= least).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n"))
     holders = scratch.store(holders.where("n > 1 AND holder IS NOT NULL").drop("n"), "holders")
