@@ -14,8 +14,9 @@ covariances. These come from one aggregation of plain sums and sums of
 products (merged map-side), optionally per group, so a fit reads the data
 once whatever the number of solver rounds, and a group holding a large share
 of the rows costs no more than its partial sums. The exact minimiser is
-then found by cyclic coordinate descent on the standardised problem, which is
-a small dense problem (features x features). Per-group fits run that solve in
+then found on the standardised problem, a small dense one (features x
+features): cyclic coordinate descent finds the signs of the weights, and a
+linear system the weights. Per-group fits run that solve in
 ``applyInPandas`` over the moments table (one row per group).
 """
 
@@ -77,6 +78,19 @@ def moments(df: DataFrame, features: list[str], label: str, group_cols: list[str
 _CONSTANT_RTOL = 1e-10
 
 
+def _exact_weights(corr: np.ndarray, r: np.ndarray, v: np.ndarray, l1: float, l2: float) -> np.ndarray | None:
+    """The minimiser, if its weights have the signs of ``v``; else None.
+
+    With the signs known, the weights solve a linear system. Correlated features
+    settle their signs long before coordinate descent settles their weights.
+    """
+    on = v != 0.0
+    signs, out = np.sign(v[on]), np.zeros_like(v)
+    out[on] = np.linalg.solve(corr[np.ix_(on, on)] + l2 * np.eye(signs.size), r[on] - l1 * signs)
+    rest = np.abs(r - corr @ out)[~on]
+    return out if (np.sign(out[on]) == signs).all() and (rest <= l1).all() else None
+
+
 def solve_elastic_net(
     stats: dict,
     p: int,
@@ -118,7 +132,7 @@ def solve_elastic_net(
         l2 = reg * (1.0 - alpha) / sd_y
         v = np.zeros(active.size)
         scale = max(np.abs(r).max(), 1e-300)
-        for _ in range(max_sweeps):
+        for sweep in range(1, max_sweeps + 1):
             largest = 0.0
             for j in range(active.size):
                 rho = r[j] - corr[j] @ v + v[j]
@@ -127,6 +141,9 @@ def solve_elastic_net(
                 v[j] = new
             if largest <= tol * scale:
                 break
+            if sweep % 10 == 0 and l2 > 0.0 and (exact := _exact_weights(corr, r, v, l1, l2)) is not None:
+                v = exact
+                break
         else:
             raise RuntimeError(f"the elastic net did not converge in {max_sweeps} sweeps")
         w[active] = v / s
@@ -162,7 +179,11 @@ def fit_elastic_net_by_group(
     alpha: float = 0.8,
 ) -> DataFrame:
     """One model per group: (group cols..., n_records, term, coefficient)."""
-    stats = moments(df, features, label, group_cols)
+    return solve_by_group(moments(df, features, label, group_cols), group_cols, features, reg, alpha)
+
+
+def solve_by_group(stats: DataFrame, group_cols: list[str], features: list[str], reg: float = 0.3, alpha: float = 0.8) -> DataFrame:
+    """One model per row of sums, as ``moments`` gives them for groups."""
     p = len(features)
     terms = ["intercept"] + list(features)
 

@@ -90,14 +90,22 @@ class UpsertTable:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
-    def read(self) -> DataFrame | None:
-        """The current table: base merged with the changes written after it."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame | None:
+        """The current table: base merged with the changes written after it.
+
+        With ``keys`` (distinct rows of the key columns), only their rows are
+        read, and only those are merged.
+        """
         bases = self._complete("base")
         upto = max(bases, default=-1)
         folders = [*[bases[upto] for _ in bases][:1], *[f for i, f in self._complete("changes").items() if i > upto]]
         if not folders:
             return None
         rows = self.spark.read.parquet(*folders)
+        if keys is not None:
+            wanted = keys.toDF(*[f"_{c}" for c in keys.columns])
+            same = [rows[c].eqNullSafe(wanted[f"_{c}"]) for c in keys.columns]
+            rows = rows.join(wanted, same, "left_semi")
         return rows if len(folders) == 1 else self.resolve(rows)
 
     def compact(self, upto: int) -> None:

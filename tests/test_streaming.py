@@ -1,12 +1,15 @@
 """Stream jobs: resume after a stop, idempotent replays, same result as batch."""
 
 import datetime as dt
+import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lathe.operators import rental as R
 from lathe.operators import ratings as RT
+from lathe.operators.linear import fit_elastic_net
 from lathe.operators.logistic import margin, predicted_class
 from lathe.session import fresh_dir
 from lathe.streaming import jobs as S
@@ -63,6 +66,53 @@ def test_replayed_batch_changes_nothing(spark):
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
 
 
+def made_up_days():
+    """Made-up feed of eight days, in order of delivery: new records, corrections and junk; two days span two batches."""
+    r = random.Random(8)
+    rows = []
+    for minute in sorted(r.sample(range(8 * 1440), 150)):
+        instant, n = r.randint(1, 60), r.randint(2, 400)
+        text = f"{instant},2025-03-01,{r.randint(1, 4)},0,3,{n % 24},0,{n % 7},{n % 2},1,0.{n},0.3,0.5,0.1,1,{n - 1},{n}"
+        rows.append((r.randint(1, 2), None, T0 + dt.timedelta(minutes=minute), text if minute % 9 else "#junk"))
+    return [rows[:30], rows[30:90], rows[90:]]
+
+
+def models_of(spark, out):
+    got = {}
+    for r in S.daily_models(spark, out).collect():
+        got.setdefault((r["as_of"], r["n_records"]), {})[r["term"]] = r["coefficient"]
+    return got
+
+
+def test_daily_refits_equal_fits_on_the_records_of_each_day(spark):
+    landing, out = fresh_dir(spark, "landing"), fresh_dir(spark, "refit")
+    features, batches = ["hr", "weekday", "temp", "season"], made_up_days()
+    handler = lambda: S.demand_refit_handler(spark, features, "cnt", 0.3, 0.8, out)
+    for b in batches:  # each run resumes where the last one stopped
+        land(spark, landing, b)
+        S.start(S.file_stream(spark, landing, R.RAW_SCHEMA), handler(), f"{out}/checkpoint").awaitTermination()
+    got = models_of(spark, out)
+    lines = [x for b in batches for x in b]
+    days = sorted({x[2].date() for x in lines if x[3] != "#junk"})
+    assert sorted(day for day, _ in got) == days
+    for day in days:
+        current = R.current_records(spark.createDataFrame([x for x in lines if x[2].date() <= day], R.RAW_SCHEMA)).persist()
+        want = dict(fit_elastic_net(current, features, "cnt").terms())
+        assert got[day, current.count()] == pytest.approx(want, rel=1e-6, abs=1e-6)
+        current.unpersist()
+    assert spark.read.parquet(f"{out}/quarantine").count() == sum(x[3] == "#junk" for x in lines)
+    # A batch repeated after a crash, and an old line that comes late.
+    handler()(spark.createDataFrame(batches[2], R.RAW_SCHEMA), 2)
+    assert models_of(spark, out) == got
+    handler()(spark.createDataFrame([(3, None, T0, line(1, 5))], R.RAW_SCHEMA), 3)
+    later = models_of(spark, out)
+    assert {k: v for k, v in later.items() if k[0] < days[-1]} == {k: v for k, v in got.items() if k[0] < days[-1]}
+    assert max(later)[1] == max(got)[1] + 1
+    # A batch without a good line adds no model.
+    handler()(spark.createDataFrame([(3, None, T0, "#junk")], R.RAW_SCHEMA), 4)
+    assert models_of(spark, out) == later
+
+
 def test_bankruptcy_stream_equals_batch_scores(spark):
     landing, out = fresh_dir(spark, "landing-r"), fresh_dir(spark, "scores-r")
     rows = [(i, ",".join("PAN"[(i + k) % 3] for k in range(6)) + ("," + ("NB" if i % 2 else "B"))) for i in range(40)]
