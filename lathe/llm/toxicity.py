@@ -87,17 +87,21 @@ class Lexicon:
         return Lexicon, (self.terms, self.usual)  # the trie of a long word is too deep to be pickled
 
     def match(self, word: str) -> int | None:
-        """Edits between ``word`` and the nearest term (0 or 1), or None."""
+        """Edits between ``word`` and the nearest term (0 or 1), or None.
+
+        An edit inserts, deletes or replaces a letter, or swaps two neighbours.
+        Word beginnings keep their first letter, as they would meet other words.
+        """
         best = None
-        # A state of the word's Levenshtein automaton: characters read, edits made.
-        todo = [(self.trie, 0, 0)]
+        # A state of the word's Levenshtein automaton: characters read, edits made, whether at the first letter.
+        todo = [(self.trie, 0, 0, False)]
         n = len(word)
         while todo:
-            node, i, edits = todo.pop()
+            node, i, edits, first = todo.pop()
             if "*" in node:
                 if not edits:
                     return 0
-                if node["*"] >= FUZZY_LENGTH:
+                if node["*"] >= FUZZY_LENGTH and not first:
                     best = 1
             if "" in node:
                 total = edits + n - i
@@ -106,14 +110,18 @@ class Lexicon:
                 if total == 1:
                     best = 1
             if i < n and (child := node.get(word[i])):
-                todo.append((child, i + 1, edits))
-            if not edits and i:  # the first letter stays
-                todo.append((node, i + 1, 1)) if i < n else None
+                todo.append((child, i + 1, edits, first))
+            if not edits:
+                first = not i
+                if i < n:
+                    todo.append((node, i + 1, 1, first))
+                if i + 1 < n and word[i] != word[i + 1] and (swapped := node.get(word[i + 1], {}).get(word[i])):
+                    todo.append((swapped, i + 2, 1, first))
                 for c, child in node.items():
                     if len(c) == 1 and c != "*":
-                        todo.append((child, i, 1))
+                        todo.append((child, i, 1, first))
                         if i < n and c != word[i]:
-                            todo.append((child, i + 1, 1))
+                            todo.append((child, i + 1, 1, first))
         return None if word in self.usual else best
 
 

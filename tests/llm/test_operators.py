@@ -383,6 +383,33 @@ def test_misspelled_terms():
     assert [lexicon.match(w) for w in ["idiiot", "morron", "id1ot", "grumbling", "grumnling", "moran", "river"]] == [1, 1, 1, 0, 1, None, None]
 
 
+def edits_between(a, b):
+    """Insertions, deletions, replacements and swaps of neighbours that turn ``a`` into ``b``."""
+    d = {(i, j): i + j for i in range(len(a) + 1) for j in range(len(b) + 1) if not i or not j}
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            d[i, j] = min(d[i - 1, j] + 1, d[i, j - 1] + 1, d[i - 1, j - 1] + (a[i - 1] != b[j - 1]))
+            if i > 1 and j > 1 and a[i - 2 : i] == b[j - 1] + b[j - 2]:
+                d[i, j] = min(d[i, j], d[i - 2, j - 2] + 1)
+    return d[len(a), len(b)]
+
+
+def test_term_matches_equal_plain_edit_distance():
+    r = random.Random(6)
+    word = lambda: "".join(r.choice("abc") for _ in range(r.randint(4, 8)))
+    terms = sorted({word() for _ in range(8)} | {word() + "*" for _ in range(4)})
+    lexicon, found = toxicity.Lexicon(terms), set()
+    for w in {word() for _ in range(3_000)}:
+        near = [edits_between(t, w) for t in terms if t[-1] != "*"]
+        for t in (t[:-1] for t in terms if t[-1] == "*"):
+            edits = min(edits_between(t[1:], w[1:i]) for i in range(1, len(w) + 1)) if w[0] == t[0] else 2
+            near.append(edits if not edits or len(t) >= toxicity.FUZZY_LENGTH else 2)
+        assert lexicon.match(w) == (min(near) if min(near) < 2 else None), w
+        found.add(lexicon.match(w))
+    assert found == {0, 1, None}
+    assert [toxicity.Lexicon(["idiot"]).match(w) for w in ["idoit", "1diot", "ediot", "diot", "river"]] == [1, 1, 1, 1, None]
+
+
 def test_common_words_near_a_term_are_no_misspellings(spark):
     """A made-up insult one letter from a word of clean texts."""
     r = random.Random(5)
