@@ -61,6 +61,8 @@ GRID_IMPURITY = ["entropy", "gini"]
 SPLIT_SAMPLE = 20_000
 #: Counts that a task holds at a time; with more open nodes, a level takes several passes.
 HELD_COUNTS = 16_000_000
+#: Rows that a task works on at a time.
+BLOCK_ROWS = 32_768
 
 
 def default_grid(base: ForestParams = BASELINE) -> list[ForestParams]:
@@ -162,21 +164,33 @@ def split_points(rows: DataFrame, n_rows: int, max_bins: list[int]) -> dict[int,
     return out
 
 
-def _examples(batch: pa.RecordBatch, cuts: list[np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The bins of a batch's feature values, and its other columns."""
-    cols = {n: batch.column(i) for i, n in enumerate(batch.schema.names)}
-    x = cols.pop("x").flatten().to_numpy().reshape(batch.num_rows, -1)
-    bins = np.stack([np.searchsorted(c, x[:, f]) for f, c in enumerate(cuts)], axis=1)
-    return bins, {n: c.to_numpy() for n, c in cols.items()}
+def _examples(batches: Iterator[pa.RecordBatch], cuts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    """The bins of the rows' feature values, and their other columns, a block of rows at a time."""
+    small = np.min_scalar_type(max(map(len, cuts), default=0) + 1)
+    held: list[pa.RecordBatch] = []
+
+    def block() -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        x = table["x"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        bins = np.stack([np.searchsorted(c, x[:, f]).astype(small) for f, c in enumerate(cuts)], axis=1)
+        return bins, {n: table[n].to_numpy() for n in table.column_names if n != "x"}
+
+    for b in batches:
+        for start in range(0, b.num_rows, BLOCK_ROWS):
+            held.append(b.slice(start, BLOCK_ROWS))
+            if sum(h.num_rows for h in held) >= BLOCK_ROWS:
+                yield block()
+                held.clear()
+    if held:
+        yield block()
 
 
 def _impurity(counts: np.ndarray, kind: str) -> np.ndarray:
-    """Impurity of class counts along the last axis."""
-    total = counts.sum(axis=-1, keepdims=True)
-    p = counts / np.maximum(total, 1)
+    """Impurity of class counts along the first axis."""
+    p = counts / np.maximum(counts.sum(axis=0), 1)
     if kind == "gini":
-        return 1 - (p * p).sum(axis=-1)
-    return -(p * np.log2(np.where(p > 0, p, 1))).sum(axis=-1)
+        return 1 - (p * p).sum(axis=0)
+    return -(p * np.log2(np.where(p > 0, p, 1))).sum(axis=0)
 
 
 @dataclass
@@ -232,75 +246,114 @@ class Forest:
         return out
 
 
-def _total(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct cells and their summed counts."""
-    cells, at = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
-    return cells, np.bincount(at, np.concatenate([n for _, n in parts]), len(cells)).astype(np.int64)
+@dataclass
+class OpenNodes:
+    """The nodes of a tree that wait for a split, and the layout of their counts.
+
+    Counts stand by node, tried feature, bin and class; a feature takes as many
+    places as it has bins.
+    """
+
+    nodes: np.ndarray
+    tried: np.ndarray
+    widths: np.ndarray
+    classes: int
+
+    def starts(self) -> np.ndarray:
+        """Where the counts of each node and tried feature begin."""
+        sizes = self.widths[self.tried] * self.classes
+        return (np.cumsum(sizes) - sizes.ravel()).reshape(sizes.shape)
+
+    def size(self) -> int:
+        return int(self.widths[self.tried].sum()) * self.classes
+
+    def table(self, counts: np.ndarray) -> np.ndarray:
+        """The counts as an array by class, node, tried feature and bin."""
+        filled = np.arange(self.widths.max()) < self.widths[self.tried][..., None]
+        out = np.zeros((self.classes, *filled.shape), np.int64)
+        for one, n in zip(out, counts.reshape(-1, self.classes).T):
+            one[filled] = n
+        return out
+
+
+def _reached(x: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
+    """The node at ``depth`` that each row of bins comes to; rows that stop above it come to a node that nobody opens."""
+    row, flat = np.arange(len(x)) * x.shape[1], x.ravel()
+    cut = np.where(feature < 0, np.iinfo(x.dtype).max, cut).astype(x.dtype)
+    feature, node = np.maximum(feature, 0), np.ones(len(x), np.int64)
+    for _ in range(depth):
+        right = flat.take(feature.take(node) + row) > cut.take(node)
+        node <<= 1
+        node += right
+    return node
 
 
-def grow(rows: DataFrame, p: ForestParams, cuts: list[np.ndarray], n_rows: int, classes: int, folds: list[int]) -> dict[int, Forest]:
+def grow(rows: DataFrame, p: ForestParams, cuts: list[np.ndarray], classes: int, folds: list[int]) -> dict[int, Forest]:
     """A forest for each of ``folds``, grown without that fold's rows (-1: on all rows).
 
     ``cut`` of the forests returned is a bin number; see ``in_values``.
     """
-    spark, n_trees, features, bins = rows.sparkSession, p.num_trees * len(folds), len(cuts), max(map(len, cuts), default=0) + 1
-    shape = (n_trees, 2 << p.max_depth)
+    spark, n_trees, features = rows.sparkSession, p.num_trees * len(folds), len(cuts)
+    widths = np.array([len(c) + 1 for c in cuts] or [1])
+    bins, shape = int(widths.max()), (n_trees, 2 << p.max_depth)
     forest = Forest(np.full(shape, -1), np.zeros(shape, np.int64), np.zeros((*shape, classes), np.int64), np.zeros(shape))
     subset = min(p.feature_subset, features)
     waiting = {t: np.array([1]) for t in range(n_trees)}
 
+    def opened(t: int, nodes: np.ndarray) -> OpenNodes:
+        return OpenNodes(nodes, candidates(nodes, t % p.num_trees, p.seed, features, subset), widths, classes)
+
     def level(trees: list[int], depth: int) -> None:
-        shared = spark.sparkContext.broadcast((forest.feature[:, : 1 << depth], forest.cut[:, : 1 << depth], {t: waiting[t] for t in trees}))
+        shared = spark.sparkContext.broadcast((forest.feature[trees, : 1 << depth], forest.cut[trees, : 1 << depth], {t: waiting[t] for t in trees}))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             feature, cut, nodes = shared.value
-            above = Forest(feature, cut, feature, feature)
-            found: dict[int, list] = {t: [] for t in nodes}
-            tried = {t: candidates(own, t % p.num_trees, p.seed, features, subset) for t, own in nodes.items()}
-            for b in batches:
-                x, row = _examples(b, cuts)
-                drawn = {i: draws(row["key"], row["n"], i, p.seed) for i in {t % p.num_trees for t in nodes}}
-                for t, own in nodes.items():
-                    times = drawn[t % p.num_trees]
-                    taken = np.flatnonzero((times > 0) & (row["fold"] != folds[t // p.num_trees]))
-                    at = np.ones(len(taken), np.int64)
-                    for _, at in above.walk(x[taken], t, depth):
-                        pass
-                    place = np.minimum(np.searchsorted(own, at), len(own) - 1)
-                    here = own[place] == at
-                    taken, place = taken[here], place[here]
-                    cell = (place[:, None] * subset + np.arange(subset)) * bins + x[taken[:, None], tried[t][place]]
-                    cell = (cell * classes + row["label"][taken][:, None]).ravel()
-                    found[t].append((cell, np.repeat(times[taken], subset)))
-                    if len(found[t]) > 8:
-                        found[t] = [_total(found[t])]
-            for t, parts in found.items():
-                if parts:
-                    cells, n = _total(parts)
-                    yield pa.RecordBatch.from_arrays([pa.array([t]), pa.array([cells.astype(np.int64).tobytes()]), pa.array([n.tobytes()])], ["tree", "cells", "n"])
+            layouts, found = {t: opened(t, own) for t, own in nodes.items()}, {}
+            starts, places = {t: o.starts() for t, o in layouts.items()}, {}
+            for t, own in nodes.items():
+                places[t] = np.full(2 << depth, -1)
+                places[t][own] = np.arange(len(own))
+            for x, row in _examples(batches, cuts):
+                drawn_by = None
+                for at, t in enumerate(nodes):
+                    if drawn_by != t % p.num_trees:  # trees of different folds draw alike and stand together
+                        drawn_by = t % p.num_trees
+                        times = draws(row["key"], row["n"], drawn_by, p.seed)
+                        taken = np.flatnonzero(times)
+                        drawn, times, fold = x[taken], times[taken].astype(float), row["fold"][taken]
+                        cells = (drawn.astype(np.int32) * classes + row["label"][taken][:, None]).ravel()
+                    place = places[t].take(_reached(drawn, feature[at], cut[at], depth))
+                    here = np.flatnonzero((place >= 0) & (fold != folds[t // p.num_trees]))
+                    place = place.take(here)
+                    cell = cells.take(layouts[t].tried.take(place, axis=0) + (here * features)[:, None]) + starts[t].take(place, axis=0)
+                    n = np.bincount(cell.ravel(), np.repeat(times.take(here), subset), layouts[t].size())
+                    found[t] = found[t] + n if t in found else n
+            for t in list(found):
+                n = found.pop(t)
+                small = n.astype(np.min_scalar_type(int(n.max())))
+                yield pa.RecordBatch.from_arrays([pa.array([t]), pa.array([small.tobytes()])], ["tree", "counts"])
 
         def choose(key: tuple, table: pa.Table) -> pa.Table:
             t, own = key[0].as_py(), shared.value[2][key[0].as_py()]
-            parts = [(np.frombuffer(c, np.int64), np.frombuffer(n, np.int64)) for c, n in zip(table["cells"].to_pylist(), table["n"].to_pylist())]
-            cells, n = _total(parts)
-            counts = np.zeros(len(own) * subset * bins * classes, np.int64)
-            counts[cells] = n
-            counts = counts.reshape(len(own), subset, bins, classes)
-            left = counts.cumsum(axis=2)
-            whole = left[:, :1, -1:, :]
+            layout = opened(t, own)
+            total = np.zeros(layout.size(), np.int64)
+            for c in (c.as_buffer() for c in table["counts"]):
+                total += np.frombuffer(c, f"u{c.size // len(total)}").astype(np.int64)
+            left = layout.table(total).cumsum(axis=3)
+            whole = left[:, :, :1, -1:]
             right = whole - left
-            n_left, n_right = left.sum(axis=-1), right.sum(axis=-1)
+            n_left, n_right = left.sum(axis=0), right.sum(axis=0)
             gain = (n_left + n_right) * _impurity(whole, p.impurity) - n_left * _impurity(left, p.impurity) - n_right * _impurity(right, p.impurity)
             gain = np.where((n_left > 0) & (n_right > 0), gain, 0).reshape(len(own), -1)
             best = gain.argmax(axis=1)
             node = np.arange(len(own))
             slot, cut = np.divmod(best, bins)
             top = gain[node, best]
-            feature = np.where(top > 1e-9, candidates(own, t % p.num_trees, p.seed, features, subset)[node, slot], -1)
+            feature = np.where(top > 1e-9, layout.tried[node, slot], -1)
             columns = [np.full(len(own), t), own, feature, cut, top]
-            return pa.table([*map(pa.array, columns), pa.array(whole[:, 0, 0].tolist()), pa.array(left[node, slot, cut].tolist())], names=["tree", "node", "feature", "cut", "gain", "whole", "left"])
+            return pa.table([*map(pa.array, columns), pa.array(whole[:, :, 0, 0].T.tolist()), pa.array(left[:, node, slot, cut].T.tolist())], names=["tree", "node", "feature", "cut", "gain", "whole", "left"])
 
-        counted = rows.mapInArrow(count, "tree long, cells binary, n binary")
+        counted = rows.mapInArrow(count, "tree long, counts binary")
         splits = counted.groupBy("tree").applyInArrow(choose, "tree long, node long, feature long, cut long, gain double, whole array<long>, left array<long>").toPandas()
         for t in trees:
             waiting.pop(t)
@@ -320,12 +373,14 @@ def grow(rows: DataFrame, p: ForestParams, cuts: list[np.ndarray], n_rows: int,
             for t in np.unique(tree[mixed]).tolist():
                 waiting[t] = np.sort(below[mixed & (tree == t)])
 
-    tasks = rows.rdd.getNumPartitions()
+    widest = int(np.sort(widths)[::-1][:subset].sum()) * classes
     for depth in range(p.max_depth):
-        cells = min((1 << depth) * bins * classes, 2 * n_rows // tasks + 1) * subset
-        at_once, trees = max(1, HELD_COUNTS // cells), sorted(waiting)
-        for i in range(0, len(trees), at_once):
-            level(trees[i : i + at_once], depth)
+        trees = sorted(waiting, key=lambda t: (t % p.num_trees, t))
+        while trees:
+            held = np.cumsum([len(waiting[t]) * widest for t in trees])
+            n = max(1, int(np.searchsorted(held, HELD_COUNTS, "right")))
+            level(trees[:n], depth)
+            trees = trees[n:]
     own = [slice(i * p.num_trees, (i + 1) * p.num_trees) for i in range(len(folds))]
     return {fold: Forest(forest.feature[s], forest.cut[s], forest.counts[s], forest.gain[s]) for fold, s in zip(folds, own)}
 
@@ -347,7 +402,7 @@ def fit(rows: DataFrame, p: ForestParams = BASELINE) -> Forest:
     """The forest grown on all of ``rows`` (see ``training_rows``)."""
     n_rows, classes = _sizes(rows)
     cuts = split_points(rows, n_rows, [p.max_bins])[p.max_bins]
-    return in_values(grow(rows, p, cuts, n_rows, classes, [-1])[-1], cuts)
+    return in_values(grow(rows, p, cuts, classes, [-1])[-1], cuts)
 
 
 def predict(forest: Forest, df: DataFrame, features: list[str]) -> DataFrame:
@@ -419,19 +474,18 @@ class FoldResult:
     f1: float
 
 
-def evaluate(rows: DataFrame, k: int, settings: list[ForestParams], cuts: list[np.ndarray], n_rows: int, classes: int) -> list[list[FoldResult]]:
+def evaluate(rows: DataFrame, k: int, settings: list[ForestParams], cuts: list[np.ndarray], classes: int) -> list[list[FoldResult]]:
     """Cross-validation of ``settings`` that share bins, impurity, features and seed; ``rows`` have folds 0 to k - 1.
 
     The largest forest is grown once per fold, and one pass scores each fold's
     rows with all settings.
     """
     largest = replace(settings[0], num_trees=max(s.num_trees for s in settings), max_depth=max(s.max_depth for s in settings))
-    shared = rows.sparkSession.sparkContext.broadcast(grow(rows, largest, cuts, n_rows, classes, list(range(k))))
+    shared = rows.sparkSession.sparkContext.broadcast(grow(rows, largest, cuts, classes, list(range(k))))
     sizes, depths = {s.num_trees for s in settings}, sorted({s.max_depth for s in settings})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            x, row = _examples(b, cuts)
+        for x, row in _examples(batches, cuts):
             for fold in np.unique(row["fold"]).tolist():
                 own, forest = np.flatnonzero(row["fold"] == fold), shared.value[fold]
                 shares, totals = forest.shares(), dict.fromkeys(depths, 0.0)
@@ -460,7 +514,7 @@ def evaluate(rows: DataFrame, k: int, settings: list[ForestParams], cuts: list[n
 def cross_validate(rows: DataFrame, k: int, p: ForestParams) -> list[FoldResult]:
     """Fit on k-1 folds and score the held-out fold, for every fold."""
     n_rows, classes = _sizes(rows)
-    return evaluate(rows, k, [p], split_points(rows, n_rows, [p.max_bins])[p.max_bins], n_rows, classes)[0]
+    return evaluate(rows, k, [p], split_points(rows, n_rows, [p.max_bins])[p.max_bins], classes)[0]
 
 
 def fingerprint(df: DataFrame, columns: list[str]) -> str:
@@ -498,7 +552,7 @@ def grid_search(rows: DataFrame, k: int, grid: list[ForestParams], resume_dir: s
         cuts = split_points(rows, n_rows, sorted({p.max_bins for p in groups}))
 
     def one(group: list[ForestParams]) -> None:
-        for p, folds in zip(group, evaluate(rows, k, group, cuts[group[0].max_bins], n_rows, classes)):
+        for p, folds in zip(group, evaluate(rows, k, group, cuts[group[0].max_bins], classes)):
             scores[p] = sum(r.f1 for r in folds) / len(folds)
             row = spark.createDataFrame([(json.dumps(asdict(p)), scores[p])], "params string, avg_f1 double")
             row.coalesce(1).write.mode("overwrite").parquet(paths[p])

@@ -1,6 +1,7 @@
 """Credit typing, quarantine, evaluation and forests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,17 @@ def test_trees_depend_on_neither_layout_nor_tasks(spark, sf001):
     assert same_trees(*fits)
 
 
+def test_tasks_hold_few_rows_at_a_time(spark, sf001, monkeypatch):
+    rows = RF.training_rows(side(P.examples(spark, sf001), "train"), C.FEATURES, partitions=2).cache()
+    whole = RF.fit(rows, RF.BASELINE)
+    monkeypatch.setattr(RF, "BLOCK_ROWS", 50)
+    batches = pa.Table.from_pandas(rows.toPandas(), preserve_index=False).to_batches()
+    sizes = [len(x) for x, _ in RF._examples(iter(batches), [np.array([0.5])] * len(C.FEATURES))]
+    assert sum(sizes) == rows.count() and max(sizes) < 100
+    assert same_trees(whole, RF.fit(rows, RF.BASELINE))
+    rows.unpersist()
+
+
 def test_passes_over_few_trees_give_the_same_forest(spark, sf001, monkeypatch):
     rows = RF.training_rows(side(P.examples(spark, sf001), "train"), C.FEATURES, partitions=2).cache()
     whole = RF.fit(rows, RF.BASELINE)
