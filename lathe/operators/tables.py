@@ -129,7 +129,7 @@ def write_by_status(spark: SparkSession, df: DataFrame, good: Column, path: str)
 
     One scan of the input serves both the typed table and its quarantine.
     """
-    status = F.when(good, F.lit("good")).otherwise(F.lit("rejected"))
-    df.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
-    stored = spark.read.parquet(path)
+    rows = df.withColumn("status", F.when(good, F.lit("good")).otherwise(F.lit("rejected")))
+    rows.write.mode("overwrite").partitionBy("status").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)  # no row, no file to take the schema from
     return stored.where(F.col("status") == "good").drop("status"), stored.where(F.col("status") == "rejected").drop("status")

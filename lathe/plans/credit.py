@@ -52,8 +52,9 @@ def ingest(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Good rows; the 'rejected' part of ``<out>/rows`` keeps bad rows with their original cells."""
     classified = C.classify_rows(raw_rows(spark, data_dir))
     status = F.when(F.col("bad_column").isNull(), F.lit("good")).otherwise(F.lit("rejected"))
-    write_table(classified.withColumn("status", status), f"{out}/rows", ["status"])
-    stored = spark.read.parquet(f"{out}/rows")
+    rows = classified.withColumn("status", status)
+    write_table(rows, f"{out}/rows", ["status"])
+    stored = spark.read.schema(rows.schema).parquet(f"{out}/rows")
     return stored.where(F.col("status") == "good").select(*C.ALL_COLUMNS)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lathe.operators import credit as C
 from lathe.operators import forest as RF
 from lathe.operators.evaluation import classification_summary, majority_baseline
+from lathe.operators.tables import write_by_status
 from lathe.plans import credit as P
 from lathe.plans import credit_sql as SQL
 from lathe.session import fresh_dir
@@ -140,6 +141,12 @@ def test_tasks_hold_few_rows_at_a_time(spark, sf001, monkeypatch):
     rows.unpersist()
 
 
+def test_no_open_applications_give_no_rows(spark, sf001):
+    none = P.raw_rows(spark, sf001).limit(0)
+    for part in write_by_status(spark, none, F.col("age").isNull(), fresh_dir(spark, "no-rows")):
+        assert part.columns == none.columns and part.count() == 0
+
+
 def test_passes_over_few_trees_give_the_same_forest(spark, sf001, monkeypatch):
     rows = RF.training_rows(side(P.examples(spark, sf001), "train"), C.FEATURES, partitions=2).cache()
     whole = RF.fit(rows, RF.BASELINE)
