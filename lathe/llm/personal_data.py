@@ -71,8 +71,6 @@ HINTS = {"phone_hint": "tel|phone|call|mobil|fax", "mail_hint": "mail|contact|wr
 FEATURES = ["kind", "digits", "others", "groups", "longest", "letters", *HINTS]
 CONTEXT = 30
 NO_SPANS = "CAST(array() AS array<struct<start: int, end: int, value: string, before: string>>)"
-#: Spans of each sort, personal or other, that the trees learn from, at most about.
-TRAINING_SPANS = 10_000
 PRECISION = 0.95
 
 
@@ -140,7 +138,8 @@ def _spans(kind: str, pattern: str, wanted: Callable[[str, Column], Column]) ->
     return F.transform(spans, lambda s: F.struct(s["start"], F.lit(KINDS.index(kind)).alias("kind"), s["end"], s["value"], s["before"]))
 
 
-def _with_features(spans: DataFrame) -> DataFrame:
+def _measured(spans: DataFrame) -> DataFrame:
+    """The spans with the columns ``FEATURES``."""
     value = _plain(F.col("value"))
     groups = F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0))
     out = spans.withColumn("digits", F.length(_digits(value))).withColumn("others", F.length(F.regexp_replace(value, "[0-9A-Za-z]", "")))
@@ -148,7 +147,7 @@ def _with_features(spans: DataFrame) -> DataFrame:
     out = out.withColumn("letters", F.length(F.regexp_replace(value, "[^A-Za-z]", "")))
     for name, words in HINTS.items():
         out = out.withColumn(name, F.lower("before").rlike(words).cast("int"))
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(out)
+    return out
 
 
 def _threshold(bins: list) -> int | None:
@@ -162,33 +161,33 @@ def _threshold(bins: list) -> int | None:
 
 
 def _select_proposals(scratch: Scratch, proposed: DataFrame, by_rule: DataFrame) -> DataFrame | None:
-    """The open proposals that the trees accept, or None where there is nothing to learn from."""
+    """The open proposals that the trees accept, or None where there is nothing to learn from.
+
+    All known spans count, both for the trees and for the thresholds. Those
+    with equal features stand as one row with their summed weight.
+    """
     proposed = proposed.withColumn("other", _known_other(F.col("kind"), F.col("value")))
     usual = scratch.spark.range(1).select(F.explode(F.array(*map(F.lit, OTHERS))).alias("value"), F.lit("").alias("before"), F.lit(KINDS.index("phone")).alias("kind"))
     others = proposed.where("other").drop("other")
     both = by_rule.withColumn("label", F.lit(1.0)).unionByName(others.withColumn("label", F.lit(0.0)))
-    counts = {r["label"]: r["count"] for r in both.groupBy("label").count().collect()}
-    if 1.0 not in counts:
-        return None
-    part = {label: min(1.0, TRAINING_SPANS / n) for label, n in counts.items()}
-    part = F.when(F.col("label") == 1, part[1.0]).otherwise(part.get(0.0, 1.0))
-    place = F.pmod(F.xxhash64("row_key", "start", "kind"), F.lit(1_000_000))
     # One in ten numbers has a right check digit by chance: nine wrong ones stand for one that looks right.
     chance = F.when((F.col("label") == 0) & (F.col("kind") == KINDS.index("card")), 1 / 9).otherwise(1.0)
-    known = both.where(place < part * 1_000_000).select("value", "before", "kind", "label", (chance / part).alias("weight"))
+    known = both.select("value", "before", "kind", "label", chance.alias("weight"))
     known = known.unionByName(usual.withColumn("label", F.lit(0.0)).withColumn("weight", F.lit(1.0)))
-    known = scratch.store(known.coalesce(1), "known-spans")  # 2 * TRAINING_SPANS rows
     held_out = F.pmod(F.xxhash64("value"), F.lit(4)) == 0
-    train, rest = known.where(~held_out), known.where(held_out)
+    known = _measured(known.withColumn("held_out", held_out)).groupBy("held_out", "label", *FEATURES).agg(F.sum("weight").alias("weight"))
+    known = scratch.store(known.coalesce(scratch.spark.sparkContext.defaultParallelism), "known-spans")
+    with_features = VectorAssembler(inputCols=FEATURES, outputCol="features").transform
+    train, rest = with_features(known.where("NOT held_out")), with_features(known.where("held_out"))
     if train.select("label").distinct().count() < 2:
         return None
-    trees = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=1).fit(_with_features(train))
+    trees = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=1).fit(train)
     score = F.floor(vector_to_array("probability")[1] * 100)
-    bins = trees.transform(_with_features(rest)).groupBy("kind", score.alias("score"))
+    bins = trees.transform(rest).groupBy("kind", score.alias("score"))
     bins = bins.agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect()  # at most 101 rows a kind
     least = {kind: _threshold([r for r in bins if r["kind"] == kind]) for kind in range(len(KINDS))}
     accepted = [(F.col("kind") == kind) & (score >= at) for kind, at in least.items() if at is not None]
-    return trees.transform(_with_features(proposed.where("NOT other"))).where(reduce(or_, accepted)) if accepted else None
+    return trees.transform(with_features(_measured(proposed.where("NOT other")))).where(reduce(or_, accepted)) if accepted else None
 
 
 def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -310,6 +310,15 @@ def test_personal_data(spark, empty):
     assert personal_data.find(empty).count() == 0
 
 
+def test_personal_data_learns_from_every_known_span(spark, monkeypatch):
+    """Made-up addresses, far more than one kind of format needs."""
+    stored, store = {}, personal_data.Scratch.store
+    monkeypatch.setattr(personal_data.Scratch, "store", lambda self, df, name, **o: stored.setdefault(name, store(self, df, name, **o)))
+    texts = [" ".join(f"ann{i}x{j}@host.example.com" for j in range(100)) for i in range(150)]
+    personal_data.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert stored["known-spans"].agg(F.sum("weight")).first()[0] == 15_000 + len(personal_data.OTHERS)
+
+
 def test_personal_data_without_the_marks_of_rules(spark):
     """Made-up addresses and numbers; most phone numbers lack the country code."""
     r = random.Random(2)
