@@ -28,6 +28,7 @@ import json
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -59,10 +60,12 @@ GRID_IMPURITY = ["entropy", "gini"]
 
 #: Rows, drawn by a hash of their content, from which split points are taken.
 SPLIT_SAMPLE = 20_000
-#: Counts that a task holds at a time; with more open nodes, a level takes several passes.
+#: About how many counts a task holds at a time; with more open nodes, a level takes several passes.
 HELD_COUNTS = 16_000_000
 #: Rows that a task works on at a time.
 BLOCK_ROWS = 32_768
+#: Steps down a tree that look at all rows for each node; with more nodes it is faster to look up each row's node.
+WHOLE_STEPS = 6
 
 
 def default_grid(base: ForestParams = BASELINE) -> list[ForestParams]:
@@ -119,6 +122,17 @@ def _unit(h: np.ndarray) -> np.ndarray:
     return ((h >> np.uint64(11)).astype(float) + 0.5) / 2.0**53
 
 
+@cache
+def _poisson(mean: float) -> np.ndarray:
+    """The chances of drawing at most 0, 1, 2, ... times."""
+    chance = np.exp(np.array([-mean]))
+    total = [chance]
+    for k in range(1, 200):
+        chance = chance * mean / k
+        total.append(total[-1] + chance)
+    return np.concatenate(total)
+
+
 def draws(key: np.ndarray, n: np.ndarray, tree: int, seed: int) -> np.ndarray:
     """How often a tree draws each example: Poisson with mean ``n``, the example's number of copies."""
     u = _unit(_hashed(key, tree, seed))
@@ -127,14 +141,16 @@ def draws(key: np.ndarray, n: np.ndarray, tree: int, seed: int) -> np.ndarray:
     if many.any():  # nearly normal
         z = np.sqrt(-2 * np.log(u[many])) * np.cos(2 * np.pi * _unit(_hashed(key[many], tree, seed, 1)))
         out[many] = np.maximum(0, np.rint(n[many] + np.sqrt(n[many]) * z)).astype(np.int64)
-    few = np.flatnonzero(~many)
-    chance = np.exp(-n[few].astype(float))
-    total, k = chance.copy(), 0
-    while len(few := few[keep := u[few] >= total]) and k < 200:
-        k += 1
-        chance = chance[keep] * n[few] / k
-        total = total[keep] + chance
-        out[few] = k
+    for copies in np.flatnonzero(np.bincount(n[~many])):
+        few = np.flatnonzero(n == copies)
+        chances = _poisson(float(copies))
+        own = u.take(few)
+        times = np.zeros(len(few), np.int64)
+        for c in chances[:6]:  # a search for each row takes longer
+            times += own >= c
+        rare = np.flatnonzero(times == 6)
+        times[rare] = np.searchsorted(chances, own[rare], "right")
+        out[few] = times
     return out
 
 
@@ -185,6 +201,10 @@ def _examples(batches: Iterator[pa.RecordBatch], cuts: list[np.ndarray]) -> Iter
         yield block()
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
+
+
 def _impurity(counts: np.ndarray, kind: str) -> np.ndarray:
     """Impurity of class counts along the first axis."""
     p = counts / np.maximum(counts.sum(axis=0), 1)
@@ -248,9 +268,9 @@ class Forest:
 
 @dataclass
 class OpenNodes:
-    """The nodes of a tree that wait for a split, and the layout of their counts.
+    """Nodes that wait for a split, and the layout of their counts.
 
-    Counts stand by node, tried feature, bin and class; a feature takes as many
+    Counts stand by tried feature, node, bin and class; a feature takes as many
     places as it has bins.
     """
 
@@ -259,33 +279,92 @@ class OpenNodes:
     widths: np.ndarray
     classes: int
 
-    def starts(self) -> np.ndarray:
-        """Where the counts of each node and tried feature begin."""
-        sizes = self.widths[self.tried] * self.classes
-        return (np.cumsum(sizes) - sizes.ravel()).reshape(sizes.shape)
-
-    def size(self) -> int:
-        return int(self.widths[self.tried].sum()) * self.classes
+    def sizes(self) -> np.ndarray:
+        """The number of counts by tried feature and node."""
+        return self.widths[self.tried.T] * self.classes
 
     def table(self, counts: np.ndarray) -> np.ndarray:
         """The counts as an array by class, node, tried feature and bin."""
-        filled = np.arange(self.widths.max()) < self.widths[self.tried][..., None]
+        filled = np.arange(self.widths.max()) < self.widths[self.tried.T][..., None]
         out = np.zeros((self.classes, *filled.shape), np.int64)
         for one, n in zip(out, counts.reshape(-1, self.classes).T):
             one[filled] = n
-        return out
+        return out.swapaxes(1, 2)
+
 
+class Alike:
+    """Trees that draw alike but leave out different folds, with their nodes that are open at ``depth``.
 
-def _reached(x: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
-    """The node at ``depth`` that each row of bins comes to; rows that stop above it come to a node that nobody opens."""
-    row, flat = np.arange(len(x)) * x.shape[1], x.ravel()
-    cut = np.where(feature < 0, np.iinfo(x.dtype).max, cut).astype(x.dtype)
-    feature, node = np.maximum(feature, 0), np.ones(len(x), np.int64)
-    for _ in range(depth):
-        right = flat.take(feature.take(node) + row) > cut.take(node)
-        node <<= 1
-        node += right
-    return node
+    Such trees mostly begin with the same splits. Where all splits down to a node
+    are the same, so are its rows, but for the folds left out. These rows are
+    counted once, for the first of the trees: those of each fold that one of the
+    trees leaves out at a place of their own, all others together.
+    """
+
+    def __init__(self, feature: np.ndarray, cut: np.ndarray, nodes: list[np.ndarray], folds: list[int], depth: int):
+        self.feature, self.cut, self.depth = feature, cut, depth
+        group = np.zeros((len(nodes), 1), np.int64)
+        for d in range(depth):
+            level = slice(1 << d, 2 << d)
+            split = (group * (feature.max() + 2) + feature[:, level] + 1) * (cut.max() + 1) + cut[:, level]
+            same = np.unique(split, return_inverse=True)[1].reshape(split.shape)
+            group = np.stack([2 * same, 2 * same + 1], axis=2).reshape(len(nodes), -1)
+        tree, at = np.repeat(np.arange(len(nodes)), [len(own) for own in nodes]), np.concatenate(nodes) - (1 << depth)
+        _, first, group = np.unique(group[tree, at], return_index=True, return_inverse=True)
+        shared = np.bincount(group) > 1
+        apart = np.zeros((len(first), len(nodes) + 1), bool)
+        apart[group, tree] = shared[group]
+        apart[:, -1] = True
+        place = np.cumsum(apart).reshape(apart.shape) - 1
+        place = np.where(apart, place, place[:, -1:])
+        place[group[~shared[group]], tree[~shared[group]]] = -1
+        #: The node at each place, and the first place of each group of nodes with the same rows.
+        self.nodes = np.repeat(at[first] + (1 << depth), apart.sum(axis=1))
+        self.starts = np.cumsum(apart.sum(axis=1)) - apart.sum(axis=1)
+        self.own = [(group[tree == i], place[group[tree == i], i]) for i in range(len(nodes))]
+        #: For each tree, the places by node and fold; -1 where rows are counted for another tree, or not at all.
+        self.places = np.full((len(nodes), 1 << depth, len(nodes) + 1), -1)
+        self.places[tree[first], at[first]] = place
+        self.column = {f: i for i, f in enumerate(folds)}
+
+    def columns(self, fold: np.ndarray) -> np.ndarray:
+        """The last axis of ``places`` for rows of some folds."""
+        table = np.array([self.column.get(f, len(self.column)) for f in range(int(fold.max(initial=0)) + 1)])
+        return table.take(fold)
+
+    def reached(self, tree: int, cells: np.ndarray, classes: int) -> np.ndarray:
+        """The node at ``depth``, counted from 0, that each row comes to; of use only where ``places`` has one.
+
+        ``cells`` holds the rows' bins by feature, times ``classes``, plus the label.
+        """
+        needed = [(self.places[tree] >= 0).any(axis=1)]
+        for _ in range(self.depth):
+            needed.insert(0, needed[0].reshape(-1, 2).any(axis=1))
+        feature, top = self.feature[tree], (self.cut[tree] * classes + classes - 1).astype(cells.dtype)
+        node = np.zeros(cells.shape[1], np.uint8)
+        for d in range(min(self.depth, WHOLE_STEPS)):
+            right = np.zeros(len(node), bool)
+            for i in np.flatnonzero(needed[d]).tolist():
+                right |= (node == i) & (cells[feature[i + (1 << d)]] > top[i + (1 << d)])
+            node = 2 * node + right
+        node, row = node.astype(np.int64), np.arange(len(node))
+        start, flat = np.maximum(feature, 0) * len(row), cells.ravel()
+        for d in range(WHOLE_STEPS, self.depth):
+            level = slice(1 << d, 2 << d)
+            cell = start[level].take(node)
+            cell += row
+            right = flat.take(cell) > top[level].take(node)
+            node <<= 1
+            node += right
+        return node
+
+    def of_trees(self, counts: np.ndarray) -> Iterator[np.ndarray]:
+        """The counts at each tree's open nodes, from those at all places (second axis)."""
+        whole = np.add.reduceat(counts, self.starts, axis=1)
+        for group, left_out in self.own:
+            own = whole[:, group]
+            own[:, left_out >= 0] -= counts[:, left_out[left_out >= 0]]
+            yield own
 
 
 def grow(rows: DataFrame, p: ForestParams, cuts: list[np.ndarray], classes: int, folds: list[int]) -> dict[int, Forest]:
@@ -303,64 +382,81 @@ def grow(rows: DataFrame, p: ForestParams, cuts: list[np.ndarray], classes: int,
     def opened(t: int, nodes: np.ndarray) -> OpenNodes:
         return OpenNodes(nodes, candidates(nodes, t % p.num_trees, p.seed, features, subset), widths, classes)
 
+    def best_splits(t: int, own: np.ndarray, counts: np.ndarray) -> pa.Table:
+        tried = candidates(own, t % p.num_trees, p.seed, features, subset)
+        left = counts.cumsum(axis=3)
+        whole = left[:, :, :1, -1:]
+        right = whole - left
+        n_left, n_right = left.sum(axis=0), right.sum(axis=0)
+        gain = (n_left + n_right) * _impurity(whole, p.impurity) - n_left * _impurity(left, p.impurity) - n_right * _impurity(right, p.impurity)
+        gain = np.where((n_left > 0) & (n_right > 0), gain, 0).reshape(len(own), -1)
+        best = gain.argmax(axis=1)
+        node = np.arange(len(own))
+        slot, cut = np.divmod(best, bins)
+        top = gain[node, best]
+        feature = np.where(top > 1e-9, tried[node, slot], -1)
+        columns = [np.full(len(own), t), own, feature, cut, top]
+        return pa.table([*map(pa.array, columns), _lists(whole[:, :, 0, 0].T), _lists(left[:, node, slot, cut].T)], names=["tree", "node", "feature", "cut", "gain", "whole", "left"])
+
     def level(trees: list[int], depth: int) -> None:
         shared = spark.sparkContext.broadcast((forest.feature[trees, : 1 << depth], forest.cut[trees, : 1 << depth], {t: waiting[t] for t in trees}))
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def alike(number: int) -> tuple[list[int], Alike]:
+            """The trees with this number in the forests of all folds."""
             feature, cut, nodes = shared.value
-            layouts, found = {t: opened(t, own) for t, own in nodes.items()}, {}
-            starts, places = {t: o.starts() for t, o in layouts.items()}, {}
-            for t, own in nodes.items():
-                places[t] = np.full(2 << depth, -1)
-                places[t][own] = np.arange(len(own))
+            at, own = map(list, zip(*[(at, t) for at, t in enumerate(nodes) if t % p.num_trees == number]))
+            return own, Alike(feature[at], cut[at], [nodes[t] for t in own], [folds[t // p.num_trees] for t in own], depth)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            groups = {number: alike(number)[1] for number in {t % p.num_trees: None for t in shared.value[2]}}
+            layouts, found = {number: opened(number, g.nodes) for number, g in groups.items()}, {}
+            kind = np.min_scalar_type(bins * classes)
             for x, row in _examples(batches, cuts):
-                drawn_by = None
-                for at, t in enumerate(nodes):
-                    if drawn_by != t % p.num_trees:  # trees of different folds draw alike and stand together
-                        drawn_by = t % p.num_trees
-                        times = draws(row["key"], row["n"], drawn_by, p.seed)
-                        taken = np.flatnonzero(times)
-                        drawn, times, fold = x[taken], times[taken].astype(float), row["fold"][taken]
-                        cells = (drawn.astype(np.int32) * classes + row["label"][taken][:, None]).ravel()
-                    place = places[t].take(_reached(drawn, feature[at], cut[at], depth))
-                    here = np.flatnonzero((place >= 0) & (fold != folds[t // p.num_trees]))
-                    place = place.take(here)
-                    cell = cells.take(layouts[t].tried.take(place, axis=0) + (here * features)[:, None]) + starts[t].take(place, axis=0)
-                    n = np.bincount(cell.ravel(), np.repeat(times.take(here), subset), layouts[t].size())
-                    found[t] = found[t] + n if t in found else n
-            for t in list(found):
-                n = found.pop(t)
-                small = n.astype(np.min_scalar_type(int(n.max())))
-                yield pa.RecordBatch.from_arrays([pa.array([t]), pa.array([small.tobytes()])], ["tree", "counts"])
+                cells = x.astype(kind) * kind.type(classes) + row["label"].astype(kind)[:, None]
+                for number, group in groups.items():
+                    times = draws(row["key"], row["n"], number, p.seed)
+                    taken = np.flatnonzero(times)
+                    drawn, times, column = np.ascontiguousarray(cells[taken].T), times[taken].astype(float), group.columns(row["fold"][taken])
+                    sizes = layouts[number].sizes()
+                    starts, tried = np.cumsum(sizes, axis=1) - sizes, layouts[number].tried.T * len(taken)
+                    held = found.setdefault(number, [np.zeros(n) for n in sizes.sum(axis=1)])
+                    for tree, places in enumerate(group.places):
+                        if places.max(initial=-1) < 0:
+                            continue
+                        node = group.reached(tree, drawn, classes)
+                        node *= places.shape[1]
+                        node += column
+                        place = places.take(node)
+                        here = np.flatnonzero(place >= 0)
+                        place, weight = place.take(here), times.take(here)
+                        for total, start, feature in zip(held, starts, tried):
+                            cell = feature.take(place)
+                            cell += here
+                            at = start.take(place)
+                            at += drawn.take(cell)
+                            n = np.bincount(at, weight)
+                            total[: len(n)] += n
+            for number in list(found):
+                n = np.concatenate(found.pop(number))
+                small = n.astype(np.min_scalar_type(int(n.max(initial=0))))
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([small.tobytes()])], ["number", "counts"])
 
         def choose(key: tuple, table: pa.Table) -> pa.Table:
-            t, own = key[0].as_py(), shared.value[2][key[0].as_py()]
-            layout = opened(t, own)
-            total = np.zeros(layout.size(), np.int64)
+            trees, group = alike(key[0].as_py())
+            layout = opened(key[0].as_py(), group.nodes)
+            total = np.zeros(layout.sizes().sum(), np.int64)
             for c in (c.as_buffer() for c in table["counts"]):
                 total += np.frombuffer(c, f"u{c.size // len(total)}").astype(np.int64)
-            left = layout.table(total).cumsum(axis=3)
-            whole = left[:, :, :1, -1:]
-            right = whole - left
-            n_left, n_right = left.sum(axis=0), right.sum(axis=0)
-            gain = (n_left + n_right) * _impurity(whole, p.impurity) - n_left * _impurity(left, p.impurity) - n_right * _impurity(right, p.impurity)
-            gain = np.where((n_left > 0) & (n_right > 0), gain, 0).reshape(len(own), -1)
-            best = gain.argmax(axis=1)
-            node = np.arange(len(own))
-            slot, cut = np.divmod(best, bins)
-            top = gain[node, best]
-            feature = np.where(top > 1e-9, layout.tried[node, slot], -1)
-            columns = [np.full(len(own), t), own, feature, cut, top]
-            return pa.table([*map(pa.array, columns), pa.array(whole[:, :, 0, 0].T.tolist()), pa.array(left[:, node, slot, cut].T.tolist())], names=["tree", "node", "feature", "cut", "gain", "whole", "left"])
-
-        counted = rows.mapInArrow(count, "tree long, counts binary")
-        splits = counted.groupBy("tree").applyInArrow(choose, "tree long, node long, feature long, cut long, gain double, whole array<long>, left array<long>").toPandas()
+            return pa.concat_tables([best_splits(t, shared.value[2][t], n) for t, n in zip(trees, group.of_trees(layout.table(total)))])
+
+        counted = rows.mapInArrow(count, "number long, counts binary")
+        splits = counted.groupBy("number").applyInArrow(choose, "tree long, node long, feature long, cut long, gain double, whole array<long>, left array<long>").toArrow()
         for t in trees:
             waiting.pop(t)
-        if not len(splits):
+        if not splits.num_rows:
             return
         at = splits["tree"].to_numpy(), splits["node"].to_numpy()
-        whole, left = (np.stack(splits[c]) for c in ("whole", "left"))
+        whole, left = (splits[c].combine_chunks().flatten().to_numpy().reshape(-1, classes) for c in ("whole", "left"))
         forest.counts[at] = whole
         split = splits["feature"].to_numpy() >= 0
         tree, node, whole, left = at[0][split], at[1][split], whole[split], left[split]
@@ -370,14 +466,16 @@ def grow(rows: DataFrame, p: ForestParams, cuts: list[np.ndarray], classes: int,
             below, counts = np.concatenate([2 * node, 2 * node + 1]), np.concatenate([left, whole - left])
             tree = np.concatenate([tree, tree])
             mixed = (counts > 0).sum(axis=1) > 1
-            for t in np.unique(tree[mixed]).tolist():
-                waiting[t] = np.sort(below[mixed & (tree == t)])
+            tree, below = tree[mixed], below[mixed]
+            order = np.lexsort((below, tree))
+            names, first = np.unique(tree[order], return_index=True)
+            waiting.update(zip(names.tolist(), np.split(below[order], first[1:])))
 
-    widest = int(np.sort(widths)[::-1][:subset].sum()) * classes
+    usual = subset * classes * widths.mean()  # counts of a node; features are tried equally often
     for depth in range(p.max_depth):
         trees = sorted(waiting, key=lambda t: (t % p.num_trees, t))
         while trees:
-            held = np.cumsum([len(waiting[t]) * widest for t in trees])
+            held = np.cumsum([len(waiting[t]) * usual for t in trees])
             n = max(1, int(np.searchsorted(held, HELD_COUNTS, "right")))
             level(trees[:n], depth)
             trees = trees[n:]

@@ -186,6 +186,27 @@ def test_splits_are_the_best_ones(spark):
                     reached[2 * node], reached[2 * node + 1] = w * left, w * ~left
 
 
+def test_rows_that_trees_of_several_folds_share_are_counted_once():
+    feature, cut = np.array([[-1, 0, -1, -1]] * 3), np.array([[0, 1, 0, 0], [0, 1, 0, 0], [0, 2, 0, 0]])  # the third tree cuts elsewhere
+    group = RF.Alike(feature, cut, [np.array([2, 3])] * 3, [0, 1, 2], 1)
+    bins, fold = np.array([[0, 1, 2, 3] * 4]), np.repeat(np.arange(4), 4)
+    counts, counted = np.zeros((1, len(group.nodes)), int), []
+    for tree, places in enumerate(group.places):
+        place = places[group.reached(tree, bins, 1), group.columns(fold)]
+        counted.append(int((place >= 0).sum()))
+        np.add.at(counts[0], place[place >= 0], 1)
+    assert counted == [16, 0, 12]
+    assert [n[0].tolist() for n in group.of_trees(counts)] == [[6, 6], [6, 6], [9, 3]]
+
+
+def test_folds_grown_together_equal_folds_grown_alone(spark, sf001):
+    with P.training(P.examples(spark, sf001), 2) as rows:
+        cuts = RF.split_points(rows, 1, [8])[8]
+        together = RF.grow(rows, RF.ForestParams(2, 4), cuts, 2, [0, 1, 2])
+        for fold, forest in together.items():
+            assert same_trees(forest, RF.grow(rows, RF.ForestParams(2, 4), cuts, 2, [fold])[fold])
+
+
 def test_draws_are_poisson():
     keys = np.arange(200_000)
     for n in (1, 7, 400):
