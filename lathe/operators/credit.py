@@ -71,19 +71,22 @@ def classify_rows(raw: DataFrame) -> DataFrame:
     cells = raw.columns[: len(TYPED)]
     if len(cells) < len(TYPED):
         raise ValueError(f"need {len(TYPED)} columns, got {len(raw.columns)}")
-    trimmed = [F.trim(F.col(c), F.lit(" ")) for c in cells]
-    ok = [matches(t, SIGNED_DECIMAL_RE) for t in trimmed]
-    bad_column = F.lit(None).cast("string")
-    bad_value = F.lit(None).cast("string")
-    for name, cell, good in reversed(list(zip(TYPED, cells, ok))):
-        bad_column = F.when(~good, F.lit(name)).otherwise(bad_column)
-        bad_value = F.when(~good, F.col(cell)).otherwise(bad_value)
-    typed = [t.try_cast("double").alias(name) for name, t in zip(TYPED, trimmed)]
-    ref = F.col(REF) if REF in raw.columns else F.lit(None).cast("string")
-    cells = F.when(bad_column.isNotNull(), F.struct(*raw.columns)).alias("cells")
-    parsed = F.struct(*typed, ref.alias(REF), bad_column.alias("bad_column"), bad_value.alias("bad_value"), cells)
+    values = F.array(*[F.col(c) for c in cells])
+    number = r" *[+-]?[0-9]+(\.[0-9]+)? *"
+    # One pattern finds good rows; only the others look for their first bad cell.
+    good = F.array_join(values, ",", "-").rlike(f"^{number}(,{number}){{{len(cells) - 1}}}\\z")
+    numeric = F.transform(values, lambda c: matches(F.trim(c, F.lit(" ")), SIGNED_DECIMAL_RE))
+    bad = F.when(~good, F.array_position(numeric, False).cast("int") - 1)
     # One-row generator: filters on bad_column stay above the parse.
-    return raw.select(F.inline(F.array(parsed)))
+    parsed = raw.select("*", F.inline(F.array(F.struct(values.try_cast("array<double>").alias("_typed"), bad.alias("_bad")))))
+    at = F.col("_bad")
+    return parsed.select(
+        *[F.get("_typed", F.lit(i)).alias(name) for i, name in enumerate(TYPED)],
+        (F.col(REF) if REF in raw.columns else F.lit(None).cast("string")).alias(REF),
+        F.get(F.array(*map(F.lit, TYPED)), at).alias("bad_column"),
+        F.get(values, at).alias("bad_value"),
+        F.when(at.isNotNull(), F.struct(*raw.columns)).alias("cells"),
+    )
 
 
 def open_applications(raw: DataFrame) -> DataFrame:

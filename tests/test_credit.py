@@ -47,6 +47,15 @@ def test_classify_names_first_bad_column(spark):
     }
 
 
+def test_rows_are_checked_as_a_whole(spark):
+    # One pattern for a row and one for the cells of a bad row, not several for each of the 21 cells.
+    plan = C.classify_rows(made_up_rows(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 2
+    # A made-up row whose commas could pass for borders between cells.
+    moved = spark.createDataFrame([["1,2", *GOOD[2:20], "1", None, "A00-9"]], string_schema(C.ALL_COLUMNS))
+    assert C.rejected_rows(C.classify_rows(moved)).collect() == [("A00-9", "creditability", "1,2")]
+
+
 def test_binding_is_positional_and_needs_21_columns(spark):
     extra = spark.createDataFrame([GOOD + ["9", "A"]], string_schema([f"c{i}" for i in range(23)]))
     row = C.good_rows(C.classify_rows(extra.withColumnRenamed("c22", C.REF))).first()
