@@ -16,16 +16,17 @@ once whatever the number of solver rounds, and a group holding a large share
 of the rows costs no more than its partial sums. The exact minimiser is
 then found on the standardised problem, a small dense one (features x
 features): cyclic coordinate descent finds the signs of the weights, and a
-linear system the weights. Per-group fits run that solve in
-``applyInPandas`` over the moments table (one row per group).
+linear system the weights. Per-group fits run that solve in tasks over the
+moments table, one row per group and many rows at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -187,17 +188,18 @@ def solve_by_group(stats: DataFrame, group_cols: list[str], features: list[str],
     p = len(features)
     terms = ["intercept"] + list(features)
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for rec in pdf.to_dict("records"):
-            b, w = solve_elastic_net(rec, p, reg, alpha)
-            for term, value in zip(terms, [b, *w]):
-                rows.append({**{g: rec[g] for g in group_cols}, "n_records": rec["n"], "term": term, "coefficient": value})
-        return pd.DataFrame(rows, columns=[*group_cols, "n_records", "term", "coefficient"])
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for rec in batch.to_pylist():
+                b, w = solve_elastic_net(rec, p, reg, alpha)
+                for term, value in zip(terms, [b, *w]):
+                    rows.append({**{g: rec[g] for g in group_cols}, "n_records": rec["n"], "term": term, "coefficient": float(value)})
+            fields = [*[batch.schema.field(g) for g in group_cols], ("n_records", pa.int64()), ("term", pa.string()), ("coefficient", pa.float64())]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(fields))
 
     key_types = ", ".join(f"{g} {dict(stats.dtypes)[g]}" for g in group_cols)
-    schema = f"{key_types}, n_records bigint, term string, coefficient double"
-    return stats.groupBy(*group_cols).applyInPandas(solve, schema)
+    return stats.mapInArrow(solve, f"{key_types}, n_records bigint, term string, coefficient double")
 
 
 def backtest(df: DataFrame, period: str, features: list[str], label: str, reg: float = 0.3, alpha: float = 0.8) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lathe.operators import rental as R
 from lathe.operators.gradient import gradient_descent, gram_stats, predict_slots
-from lathe.operators.linear import backtest, fit_elastic_net, fit_elastic_net_by_group, fit_elastic_net_path, moments, solve_elastic_net
+from lathe.operators.linear import backtest, fit_elastic_net, fit_elastic_net_by_group, fit_elastic_net_path, moments, solve_by_group, solve_elastic_net
 from lathe.plans import rental as P
 
 
@@ -192,3 +192,16 @@ def test_monthly_backtest_uses_all_earlier_months(spark, odd):
     rows = sorted(P.demand_monthly_backtest(spark, odd).collect(), key=lambda r: r["month"])
     assert all(r["rmse"] >= r["mae"] >= abs(r["mean_cnt"] - r["mean_prediction"]) - 1e-9 for r in rows)
     assert all(b["n_train"] == a["n_train"] + a["n_test"] for a, b in zip(rows, rows[1:]))
+
+
+def test_many_models_are_solved_in_one_pass(spark):
+    rows = [(g, *[float((i * (j + 3) + g) % 11) for j in range(len(FEATURES))], float(i % 7 + g)) for g in range(30) for i in range(40)]
+    df = spark.createDataFrame(rows, f"g int, {', '.join(f'{f} double' for f in FEATURES)}, y double")
+    sums = spark.createDataFrame(moments(df, FEATURES, "y", ["g"]).toPandas())
+    models = solve_by_group(sums, ["g"], FEATURES)
+    # Each row of sums is a model of its own, so rows need not be grouped again.
+    assert "Exchange" not in models._jdf.queryExecution().executedPlan().toString()
+    got = {(r["g"], r["term"]): r["coefficient"] for r in models.collect()}
+    assert len(got) == 30 * (len(FEATURES) + 1)
+    alone = fit_elastic_net(df.where("g = 17"), FEATURES, "y")
+    assert all(got[17, term] == pytest.approx(value) for term, value in alone.terms())
