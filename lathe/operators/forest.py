@@ -157,7 +157,7 @@ def draws(key: np.ndarray, n: np.ndarray, tree: int, seed: int) -> np.ndarray:
 def candidates(nodes: np.ndarray, tree: int, seed: int, features: int, subset: int) -> np.ndarray:
     """The features that each node may split on, one row per node."""
     h = _hashed(nodes[:, None], np.arange(features)[None, :], tree, seed, 2)
-    return np.argsort(h, axis=1, kind="stable")[:, : min(subset, features)]
+    return np.argsort(h, axis=1, kind="stable")[:, : min(subset, features)].copy()  # else all features stay in memory
 
 
 def split_points(rows: DataFrame, n_rows: int, max_bins: list[int]) -> dict[int, list[np.ndarray]]:
@@ -266,6 +266,21 @@ class Forest:
         return out
 
 
+class Totals:
+    """Sums of counts, in 4 bytes each for as long as they fit."""
+
+    def __init__(self, sizes: np.ndarray):
+        self.parts, self.bound = [np.zeros(n, np.uint32) for n in sizes], 0
+
+    def add(self, counts: Iterator[np.ndarray], most: int) -> None:
+        """Add one array to the beginning of each part; ``most`` is the largest count that they can hold."""
+        self.bound += most
+        if self.bound >= 1 << 32 and self.parts[0].dtype == np.uint32:
+            self.parts = [part.astype(np.int64) for part in self.parts]
+        for part, n in zip(self.parts, counts):
+            part[: len(n)] += n.astype(part.dtype)
+
+
 @dataclass
 class OpenNodes:
     """Nodes that wait for a split, and the layout of their counts.
@@ -323,7 +338,7 @@ class Alike:
         self.starts = np.cumsum(apart.sum(axis=1)) - apart.sum(axis=1)
         self.own = [(group[tree == i], place[group[tree == i], i]) for i in range(len(nodes))]
         #: For each tree, the places by node and fold; -1 where rows are counted for another tree, or not at all.
-        self.places = np.full((len(nodes), 1 << depth, len(nodes) + 1), -1)
+        self.places = np.full((len(nodes), 1 << depth, len(nodes) + 1), -1, np.int32)
         self.places[tree[first], at[first]] = place
         self.column = {f: i for i, f in enumerate(folds)}
 
@@ -419,7 +434,7 @@ def grow(rows: DataFrame, p: ForestParams, cuts: list[np.ndarray], classes: int,
                     drawn, times, column = np.ascontiguousarray(cells[taken].T), times[taken].astype(float), group.columns(row["fold"][taken])
                     sizes = layouts[number].sizes()
                     starts, tried = np.cumsum(sizes, axis=1) - sizes, layouts[number].tried.T * len(taken)
-                    held = found.setdefault(number, [np.zeros(n) for n in sizes.sum(axis=1)])
+                    held = found.setdefault(number, Totals(sizes.sum(axis=1)))
                     for tree, places in enumerate(group.places):
                         if places.max(initial=-1) < 0:
                             continue
@@ -429,15 +444,18 @@ def grow(rows: DataFrame, p: ForestParams, cuts: list[np.ndarray], classes: int,
                         place = places.take(node)
                         here = np.flatnonzero(place >= 0)
                         place, weight = place.take(here), times.take(here)
-                        for total, start, feature in zip(held, starts, tried):
-                            cell = feature.take(place)
-                            cell += here
-                            at = start.take(place)
-                            at += drawn.take(cell)
-                            n = np.bincount(at, weight)
-                            total[: len(n)] += n
+
+                        def counts() -> Iterator[np.ndarray]:
+                            for start, feature in zip(starts, tried):
+                                cell = feature.take(place)
+                                cell += here
+                                at = start.take(place)
+                                at += drawn.take(cell)
+                                yield np.bincount(at, weight)
+
+                        held.add(counts(), int(weight.sum()))
             for number in list(found):
-                n = np.concatenate(found.pop(number))
+                n = np.concatenate(found.pop(number).parts)
                 small = n.astype(np.min_scalar_type(int(n.max(initial=0))))
                 yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([small.tobytes()])], ["number", "counts"])
 

@@ -208,6 +208,21 @@ def test_rows_that_trees_of_several_folds_share_are_counted_once():
     assert [n[0].tolist() for n in group.of_trees(counts)] == [[6, 6], [6, 6], [9, 3]]
 
 
+def test_counts_take_four_bytes_until_they_need_more():
+    totals = RF.Totals(np.array([3, 2]))
+    totals.add(iter([np.array([1.0, 2.0]), np.array([3.0])]), 3)
+    assert sum(part.nbytes for part in totals.parts) == 5 * 4
+    totals.add(iter([np.array([0.0, 2.0**32 - 1]), np.array([2.0**32 - 1])]), 2**32 - 1)
+    assert [part.tolist() for part in totals.parts] == [[1, 2**32 + 1, 0], [2**32 + 2, 0]]
+
+
+def test_nodes_keep_only_the_features_that_they_try():
+    tried = RF.candidates(np.arange(512, 1024), 0, 7, 20, 5)
+    assert tried.shape == (512, 5) and tried.base is None
+    same = RF.Alike(np.full((2, 2), -1), np.zeros((2, 2), int), [np.array([1])] * 2, [0, 1], 0)
+    assert same.places.itemsize == 4
+
+
 def test_folds_grown_together_equal_folds_grown_alone(spark, sf001):
     with P.training(P.examples(spark, sf001), 2) as rows:
         cuts = RF.split_points(rows, 1, [8])[8]
