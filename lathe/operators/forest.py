@@ -164,8 +164,9 @@ def split_points(rows: DataFrame, n_rows: int, max_bins: list[int]) -> dict[int,
     """For each number of bins, the ascending values between which each feature may be cut."""
     share = min(1.0, SPLIT_SAMPLE / max(1, n_rows))
     drawn = rows.where(F.pmod(F.xxhash64("key", F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30)))
-    counts = drawn.select("n", F.posexplode("x").alias("feature", "value")).groupBy("feature", "value").agg(F.sum("n").alias("n"))
-    counts = counts.toPandas().sort_values(["feature", "value"])  # at most SPLIT_SAMPLE values per feature
+    # The outer form adds no filter on the whole array, for which Spark's planning can take all memory.
+    counts = drawn.select("n", F.posexplode_outer("x").alias("feature", "value")).groupBy("feature", "value").agg(F.sum("n").alias("n"))
+    counts = counts.toPandas().dropna(subset=["feature"]).sort_values(["feature", "value"])  # at most SPLIT_SAMPLE values per feature
     out: dict[int, list[np.ndarray]] = {b: [] for b in max_bins}
     for f in range(int(counts["feature"].max()) + 1 if len(counts) else 0):
         own = counts[counts["feature"] == f]
@@ -597,7 +598,9 @@ def evaluate(rows: DataFrame, k: int, settings: list[ForestParams], cuts: list[n
     rows with all settings.
     """
     largest = replace(settings[0], num_trees=max(s.num_trees for s in settings), max_depth=max(s.max_depth for s in settings))
-    shared = rows.sparkSession.sparkContext.broadcast(grow(rows, largest, cuts, classes, list(range(k))))
+    grown = grow(rows, largest, cuts, classes, list(range(k)))
+    small = {fold: Forest(f.feature.astype(np.int32), f.cut.astype(np.int32), f.counts, np.zeros(0)) for fold, f in grown.items()}  # every task holds them all
+    shared = rows.sparkSession.sparkContext.broadcast(small)
     sizes, depths = {s.num_trees for s in settings}, sorted({s.max_depth for s in settings})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
